@@ -102,9 +102,12 @@ def stage_assets(raw_assets: DataFrame) -> DataFrame:
     ).distinct())
 
 
-def performance(staged: DataFrame) -> DataFrame:
-    """Performance shape: key, id, time, wind, power and theoretical power."""
+def performance(staged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Performance shape: key, id, time, wind, power and theoretical power.
+
+    ``carry`` appends extra columns (such as an arrival time) at the end.
+    """
     return staged.select(
         "telemetry_key", "turbine_id", "measurement_at", "wind_speed_ms", "power_output_kw",
-        theoretical_power("wind_speed_ms").alias("theoretical_power_mw"),
+        theoretical_power("wind_speed_ms").alias("theoretical_power_mw"), *carry,
     )

@@ -69,13 +69,17 @@ def fact_v1(perf: DataFrame, warn: bool = True) -> DataFrame:
     return perf.withColumn("power_output_mw", kw_to_mw("power_output_kw")).select(*FACT_V1_COLUMNS)
 
 
-def fact_v2(perf: DataFrame, factor: float = CORRECTION_FACTOR) -> DataFrame:
-    """Default fact: version 1 plus corrected power (rounded MW times factor)."""
+def fact_v2(perf: DataFrame, factor: float = CORRECTION_FACTOR, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Default fact: version 1 plus corrected power (rounded MW times factor).
+
+    ``carry`` appends extra columns of the input at the end.
+    """
     return perf.select(
         "telemetry_key", "turbine_id", "measurement_at", "wind_speed_ms", "power_output_kw",
         kw_to_mw("power_output_kw").alias("power_output_mw"),
         "theoretical_power_mw",
         corrected_power("power_output_kw", factor).alias("power_corrected_mw"),
+        *carry,
     )
 
 

@@ -33,8 +33,10 @@ def round2_sql(expr: str) -> str:
             f"ELSE CAST(round(CAST({expr} AS DECIMAL(38, 9)), 2) AS DOUBLE) END)")
 
 
-def cleaned_select_sql(as_of: str, days: int, extra: str = "") -> str:
+def cleaned_select_sql(as_of: str, days: int, extra: str = "", where_extra: str = "",
+                       cutoff: str | None = None) -> str:
     """SELECT list and filter of the staging rules on turbine_readings."""
+    cutoff = cutoff or f"TIMESTAMPTZ '{as_of}+00' - INTERVAL {days} DAY"
     return f"""
     SELECT {key_sql(trim_sql('turbine_id'), '"timestamp"')} AS telemetry_key,
            "timestamp" AT TIME ZONE 'UTC' AS measurement_at,
@@ -45,23 +47,32 @@ def cleaned_select_sql(as_of: str, days: int, extra: str = "") -> str:
            temperature_c,
            vibration_index{extra}
     FROM turbine_readings
-    WHERE "timestamp" >= TIMESTAMPTZ '{as_of}+00' - INTERVAL {days} DAY
+    WHERE "timestamp" >= {cutoff}
       AND temperature_c <= 100
-      AND vibration_index BETWEEN 0 AND 5"""
+      AND vibration_index BETWEEN 0 AND 5{where_extra}"""
 
 
-def staged_cte(name: str, as_of: str = "2026-10-30 00:00:00", days: int = 7) -> str:
-    return f"{name} AS (SELECT DISTINCT * FROM ({cleaned_select_sql(as_of, days)}))"
+def staged_cte(name: str, as_of: str = "2026-10-30 00:00:00", days: int = 7, where_extra: str = "") -> str:
+    return f"{name} AS (SELECT DISTINCT * FROM ({cleaned_select_sql(as_of, days, where_extra=where_extra)}))"
 
 
-def fact_cte(name: str, staged: str) -> str:
+ARRIVAL = ",\n           received_at AT TIME ZONE 'UTC' AS received_at"
+
+
+def cleaned_cte(name: str, as_of: str = "2026-10-30 00:00:00", days: int = 7, where_extra: str = "",
+                cutoff: str | None = None) -> str:
+    """Cleaned rows keeping their arrival time, before any deduplication."""
+    return f"{name} AS ({cleaned_select_sql(as_of, days, ARRIVAL, where_extra, cutoff)})"
+
+
+def fact_cte(name: str, staged: str, extra: str = "") -> str:
     mw = round2_sql("power_output_kw / 1000.0")
     theo = round2_sql("pow(wind_speed_ms, 3) * 0.5")
     return f"""{name} AS (
     SELECT telemetry_key, turbine_id, measurement_at, wind_speed_ms, power_output_kw,
            {mw} AS power_output_mw,
            {theo} AS theoretical_power_mw,
-           {mw} * 0.98 AS power_corrected_mw
+           {mw} * 0.98 AS power_corrected_mw{extra}
     FROM {staged})"""
 
 

@@ -11,7 +11,7 @@ start over.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -98,14 +98,16 @@ def high_water_mark(df: DataFrame, ts: str = "measurement_at"):
 
 def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "telemetry_key",
                   ts: str = "measurement_at", cluster_by: str = "turbine_id",
-                  staging_path: str | None = None) -> dict:
+                  staging_path: str | None = None,
+                  merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> dict:
     """Merge ``delta`` into a day-partitioned table on ``key``.
 
     Stored rows whose key occurs in the delta are replaced, other delta rows
     are inserted, nothing is deleted. The key must determine the day (it
     contains the timestamp), so only the delta's days are rewritten. The
-    schema is checked before anything is written. Returns the touched days
-    and row counts.
+    schema is checked before anything is written. ``merge`` replaces the
+    default rule (stored rows of the touched days, increment) with another,
+    such as "latest arrival wins". Returns the touched days and row counts.
     """
     if not table_exists(spark, path):
         rows = write_partitioned(delta, path, ts, cluster_by)
@@ -118,8 +120,7 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
     if not days:
         return {"days": [], "inserted": 0}
     stored = spark.read.parquet(path).where(F.col(DAY_COLUMN).isin(days)).select(*columns)
-    kept = stored.join(delta.select(key).distinct(), key, "left_anti")
-    merged = kept.unionByName(delta.select(*columns))
+    merged = merge(stored, delta.select(*columns)) if merge else upsert(stored, delta, key)
     staging = staging_path or f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
     rows = write_partitioned(merged, staging, ts, cluster_by)
     (spark.read.parquet(staging).write.mode("overwrite")
