@@ -43,7 +43,8 @@ FROM k GROUP BY 1, 2, 3, 4"""
 # ---------------------------------------------------------------- jobs
 
 
-def _classified(run: Run) -> DataFrame:
+def classified_readings(run: Run) -> DataFrame:
+    """Raw readings of the period, ids trimmed and rpm sentinels nulled, with their status code."""
     raw = run.raw("turbine_readings").where(
         (F.col("timestamp") >= F.lit(PERIOD_START)) & (F.col("timestamp") < F.lit(PERIOD_END)))
     prepared = raw.select(
@@ -55,12 +56,12 @@ def _classified(run: Run) -> DataFrame:
 
 def classify_reading_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw reading of the period with its first matching status code, severity and action."""
-    out = _classified(Run(spark, data_dir, "classify"))
+    out = classified_readings(Run(spark, data_dir, "classify"))
     return out.select("turbine_id", "measurement_at", "received_at", "code", "severity", "action_required")
 
 
 def status_counts_by_turbine_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classified readings counted per turbine, UTC day and status code."""
-    out = _classified(Run(spark, data_dir, "status-counts"))
+    out = classified_readings(Run(spark, data_dir, "status-counts"))
     return out.groupBy("turbine_id", F.to_date("measurement_at").alias("metric_date"), "code", "severity").agg(
         F.count(F.lit(1)).alias("readings"))
