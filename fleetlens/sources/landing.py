@@ -31,7 +31,8 @@ LOADED_COLUMNS = ["file_name", "line_no"] + [name for name, _ in TELEMETRY_FIELD
 
 
 def _field(i: int) -> Column:
-    return F.col("_fields").getItem(i)
+    """Field ``i`` (0-based), NULL when the line has fewer fields."""
+    return F.get(F.col("_fields"), i)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
               .when(~numbers_ok, F.lit("bad_number"))
               .otherwise(F.lit("ok")))
     typed = [ts.alias("timestamp"), F.nullif(_field(1), F.lit("")).alias("turbine_id")]
-    typed += [F.nullif(_field(i), F.lit("")).cast("double").alias(NUMBER_FIELDS[i - 2]) for i in range(2, FIELD_COUNT)]
+    typed += [F.nullif(_field(i), F.lit("")).try_cast("double").alias(NUMBER_FIELDS[i - 2])
+              for i in range(2, FIELD_COUNT)]
     return staged.select("file_name", "line_no", "line", status.alias("_status"), *typed)
 
 
