@@ -73,6 +73,10 @@ def scd2_apply(history: DataFrame | None, current: DataFrame, as_of: datetime,
     version; a key missing from the extract stays open; a change in an
     untracked column does nothing. Applying the same extract again changes
     nothing.
+
+    The plan reads ``history`` three times, so store the result (or
+    checkpoint it) before applying the next extract; chaining applications
+    lazily would grow the plan with every run.
     """
     ts = F.lit(as_of).cast("timestamp")
     if history is None:

@@ -18,7 +18,7 @@ UTC = timezone.utc
 
 
 def build_session(app_name: str = "fleetlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session configured the way the pipeline expects.
 
     On a cluster the master, memory and checkpoint folder come from the
@@ -36,6 +36,8 @@ def build_session(app_name: str = "fleetlens", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     configure(spark)
     return spark
