@@ -4,12 +4,13 @@ Rows are chosen by a seeded 64-bit hash of their values, so the choice does
 not depend on partitioning or file order and repeats for the same seed.
 
 Picking exactly ``n`` rows must cope with exact copies, which share a hash.
-Distinct values are counted with a partial aggregate, the ``n`` smallest
-hashes are taken (a top-``n``, never a sort of the table) and broadcast, and
-within a picked value the copies to change are ranked first per input
-partition and then across the few survivors. Which copies of one value
-change cannot matter, since they are identical; no task ever holds all
-copies of a value at once.
+The ``n`` smallest rows by (hash, values) are a top-``n`` (each task keeps
+its own ``n``, then they merge; the table is never sorted or shuffled),
+which says how many copies of each picked value to change. The few picked
+values are broadcast back, and within a picked value the copies to change
+are ranked first per input partition and then across the few survivors.
+Which copies of one value change cannot matter, since they are identical;
+no task ever holds all copies of a value at once.
 """
 
 from __future__ import annotations
@@ -32,13 +33,11 @@ def pick_rows(df: DataFrame, n: int, seed: int = DEFAULT_SEED, ordinal: str = OR
     cols = df.columns
     hashed = df.withColumn("_h", row_hash(cols, seed))
     order = [F.col("_h")] + [F.col(c).asc_nulls_first() for c in cols]
-    groups = hashed.groupBy("_h", *cols).agg(F.count(F.lit(1)).alias("_c"))
-    top = groups.orderBy(*order).limit(n)
-    before = F.coalesce(F.sum("_c").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)),
+    smallest = hashed.orderBy(*order).limit(n)
+    groups = smallest.groupBy("_h", *cols).agg(F.count(F.lit(1)).alias("_take"))
+    before = F.coalesce(F.sum("_take").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)),
                         F.lit(0))
-    top = (top.withColumn("_before", before)
-           .withColumn("_take", F.least(F.col("_c"), F.greatest(F.lit(n) - F.col("_before"), F.lit(0))))
-           .where(F.col("_take") > 0))
+    top = groups.withColumn("_before", before)
     picked = top.select(F.col("_h").alias("_ph"), *[F.col(c).alias(f"_p_{c}") for c in cols], "_before", "_take")
     cond = F.col("_h") == F.col("_ph")
     for c in cols:

@@ -22,11 +22,6 @@ from fleetlens.operators.facts import ContractError, enforce_contract
 DAY_COLUMN = "metric_day"
 
 
-def ensure_namespace(spark: SparkSession, name: str) -> None:
-    """Create a catalog database if it does not exist."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
-
-
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> int:
     """Replace a stored table whole and report how many rows were written.
 
@@ -96,6 +91,34 @@ def high_water_mark(df: DataFrame, ts: str = "measurement_at"):
     return df.agg(F.max(ts).alias("mark")).first()["mark"]
 
 
+def stored_days(spark: SparkSession, path: str) -> list[str]:
+    """Day partitions of a stored table, from the folder listing (no data read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{DAY_COLUMN}="
+    days = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):][:1].isdigit():
+            days.append(name[len(prefix):])
+    return sorted(days)
+
+
+def stored_high_water_mark(spark: SparkSession, path: str, ts: str = "measurement_at"):
+    """Greatest ``ts`` of a day-partitioned table, reading only its newest day.
+
+    The day column is the UTC date of ``ts``, so the maximum lies in the
+    newest day partition; one partition is scanned instead of the table. A
+    table whose rows all lack ``ts`` has no mark.
+    """
+    days = stored_days(spark, path)
+    if not days:
+        return None
+    newest = spark.read.parquet(path).where(F.col(DAY_COLUMN) == F.lit(days[-1]).cast("date"))
+    return high_water_mark(newest, ts)
+
+
 def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "telemetry_key",
                   ts: str = "measurement_at", cluster_by: str = "turbine_id",
                   staging_path: str | None = None,

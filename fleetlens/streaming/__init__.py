@@ -15,10 +15,11 @@ from fleetlens.streaming.pipeline import (
     start,
     stored_fact,
     upsert_sink,
+    window_metrics_stream,
 )
 
 __all__ = [
     "anomaly_sink", "append_batches", "fact_batch", "landing_sink", "landing_stream", "last_seen",
     "readings_stream", "refresh_window_metrics", "replace_rows_sink", "run_to_end", "stage_stream", "start", "stored_fact",
-    "upsert_sink",
+    "upsert_sink", "window_metrics_stream",
 ]

@@ -163,6 +163,23 @@ def stored_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     return spark.read.parquet(fact_path).select(*facts.FACT_V2_COLUMNS)
 
 
+def window_metrics_stream(facts_stream: DataFrame, delay: str = EVENT_DELAY) -> DataFrame:
+    """The three metrics per turbine in one-day tumbling windows over append-only fact rows.
+
+    A stateful windowed aggregate: state per (turbine, window) is kept until
+    the watermark passes the window. Run it in update mode to see windows as
+    they change. For input with corrections, refresh from the merged fact
+    table instead (``upsert_sink`` with a metrics path), so a corrected
+    reading counts once.
+    """
+    w = F.window("measurement_at", "1 day")
+    out = (facts_stream.withWatermark("measurement_at", delay)
+           .groupBy("turbine_id", w.alias("w")).agg(*metrics.metric_aggregates()))
+    return metrics.with_ratio(out).select(
+        "turbine_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        *metrics.METRIC_COLUMNS)
+
+
 # ---------------------------------------------------------------- monitoring
 
 

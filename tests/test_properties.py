@@ -19,7 +19,8 @@ from fleetlens.plans import incremental as inc_jobs
 from fleetlens.plans.common import Run
 from fleetlens.plans.history import snapshot_register
 from fleetlens.session import new_run_dir
-from fleetlens.sources import landing, store, tables
+from fleetlens import streaming
+from fleetlens.sources import csv_io, landing, store, tables
 
 UTC = timezone.utc
 
@@ -259,3 +260,31 @@ def test_store_helpers_write_under_run_folder(spark):
     assert store.replace_table(df, path) == 1
     assert store.table_exists(spark, path)
     assert metrics.GRAIN_COLUMN["week"] == "week_start"
+
+
+def test_csv_load_with_schema_and_inference(spark):
+    path = new_run_dir(spark, "test-csv") + "/codes"
+    codes = tables.codes(spark, data_dir("sf0.001"))
+    csv_io.write_csv(codes.withColumn("rank", F.lit(3)), path)
+    schema = T.StructType(tables.CODE_SCHEMA.fields + [T.StructField("rank", T.LongType())])
+    typed = csv_io.load_csv(spark, path, schema)
+    inferred = csv_io.load_csv(spark, path)
+    assert typed.count() == codes.count() == inferred.count()
+    assert dict(inferred.dtypes)["rank"] == "bigint"
+
+
+def test_window_metrics_stream_matches_batch(spark):
+    d = data_dir("sf0.001")
+    fact = marts.build_fact_v2(spark, d)
+    folder = new_run_dir(spark, "test-window") + "/facts"
+    fact.write.parquet(folder)
+    stream = spark.readStream.schema(fact.schema).parquet(folder)
+    out = new_run_dir(spark, "test-window-out")
+    sink = streaming.replace_rows_sink(spark, f"{out}/metrics", "window_key")
+    keyed = streaming.window_metrics_stream(stream, "400 days").withColumn(
+        "window_key", F.concat_ws("|", F.coalesce("turbine_id", F.lit("<null>")), F.col("window_start").cast("string")))
+    streaming.run_to_end(streaming.start(keyed, f"{out}/checkpoint", sink=sink, output_mode="update"))
+    got = spark.read.parquet(f"{out}/metrics").drop("window_key")
+    want = metrics.metrics(fact, by=["turbine_id"], grain="day")
+    assert got.count() == want.count()
+    assert got.agg(F.sum("telemetry_count")).first()[0] == fact.count()
