@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,10 +70,16 @@ def load_landing(run: Run) -> dict:
     """
     raw_ns = run.path("raw")
     ensure_folder(run.spark, raw_ns)
-    parsed = landing.parse_lines(run.raw("landing_lines"))
-    telemetry_path, quarantine_path = f"{raw_ns}/turbine_telemetry", f"{raw_ns}/turbine_telemetry_quarantine"
-    loaded = store.replace_table(landing.loaded_rows(parsed), telemetry_path)
-    rejected = store.replace_table(landing.quarantined_rows(parsed), quarantine_path)
+    # Parsed once and kept (spilling to disk if needed) for both outputs: a
+    # filter on the parse status would otherwise be pushed below the parse
+    # and repeat the split for every field it reads.
+    parsed = landing.parse_lines(run.raw("landing_lines")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        telemetry_path, quarantine_path = f"{raw_ns}/turbine_telemetry", f"{raw_ns}/turbine_telemetry_quarantine"
+        loaded = store.replace_table(landing.loaded_rows(parsed), telemetry_path)
+        rejected = store.replace_table(landing.quarantined_rows(parsed), quarantine_path)
+    finally:
+        parsed.unpersist()
     return {"telemetry": telemetry_path, "quarantine": quarantine_path, "loaded": loaded, "rejected": rejected}
 
 

@@ -58,7 +58,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def loaded_rows(parsed: DataFrame) -> DataFrame:
-    """Well-formed lines as typed raw telemetry, identified by file and line."""
+    """Well-formed lines as typed raw telemetry, identified by file and line.
+
+    Persist ``parsed`` first when both this and the quarantine are needed:
+    the status filter is pushed below the parse and would repeat it.
+    """
     return parsed.where(F.col("_status") == F.lit("ok")).select(*LOADED_COLUMNS)
 
 
