@@ -65,7 +65,3 @@ class Run:
     def fact(self, lookback_days: int = BACKFILL_LOOKBACK_DAYS) -> DataFrame:
         """F: the default (version 2) fact over the full-history staging."""
         return facts.fact(self.performance(lookback_days), version=2)
-
-
-def run(spark: SparkSession, data_dir: str, label: str = "run") -> Run:
-    return Run(spark, data_dir, label)

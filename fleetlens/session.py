@@ -7,7 +7,6 @@ is pinned to UTC before any plan is built.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -89,15 +88,7 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def utc(text: str) -> datetime:
     """Parse ``YYYY-MM-DD[ HH:MM:SS]`` as an aware UTC instant."""
     fmt = "%Y-%m-%d %H:%M:%S" if " " in text else "%Y-%m-%d"
     return datetime.strptime(text, fmt).replace(tzinfo=UTC)
-
-
-def table_path(sf_dir: str, name: str) -> str:
-    return os.path.join(sf_dir, f"{name}.parquet")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,15 +138,21 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
         return {"days": None, "inserted": rows}
     check_same_schema(delta, stored_schema(spark, path))
     columns = delta.columns
-    # The day list is one small value per touched day, the only thing the
-    # driver holds.
-    days = [r[0] for r in delta.select(F.to_date(F.col(ts)).alias("d")).distinct().collect()]
-    if not days:
-        return {"days": [], "inserted": 0}
-    stored = spark.read.parquet(path).where(F.col(DAY_COLUMN).isin(days)).select(*columns)
-    merged = merge(stored, delta.select(*columns)) if merge else upsert(stored, delta, key)
-    staging = staging_path or f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    rows = write_partitioned(merged, staging, ts, cluster_by)
+    # The increment feeds the day list, the range sample and the merge, so
+    # it is computed once and kept (spilling to disk if needed).
+    delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The day list is one small value per touched day, the only thing
+        # the driver holds.
+        days = [r[0] for r in delta.select(F.to_date(F.col(ts)).alias("d")).distinct().collect()]
+        if not days:
+            return {"days": [], "inserted": 0}
+        stored = spark.read.parquet(path).where(F.col(DAY_COLUMN).isin(days)).select(*columns)
+        merged = merge(stored, delta.select(*columns)) if merge else upsert(stored, delta, key)
+        staging = staging_path or f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
+        rows = write_partitioned(merged, staging, ts, cluster_by)
+    finally:
+        delta.unpersist()
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN).parquet(path))
     return {"days": sorted(days), "rows_in_touched_days": rows}
