@@ -46,9 +46,9 @@ def is_missing(c: str | Column) -> Column:
 def utc_key_text(ts: str | Column) -> Column:
     """A timestamp as ``YYYY-MM-DD HH:MM:SS[.fraction]+00``.
 
-    The fraction appears only when non-zero and loses trailing zeros, which
-    is how the warehouse casts a UTC timestamp to text. Requires a UTC
-    session time zone.
+    The fraction appears only when non-zero and loses trailing zeros, so the
+    key text of an instant is stable however the time was written. Requires
+    a UTC session time zone.
     """
     t = col(ts)
     micros = F.pmod(F.unix_micros(t), F.lit(1_000_000))
