@@ -134,10 +134,8 @@ def enforce_fact_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten fact rows, first by key then time, published as a view of the default fact."""
     run = Run(spark, data_dir, "preview")
-    run.fact().createOrReplaceTempView("fct_turbine_telemetry")
-    preview = spark.table("fct_turbine_telemetry").orderBy("telemetry_key", "measurement_at").limit(10)
-    preview.createOrReplaceTempView("test_core_link")
-    return spark.table("test_core_link")
+    fact = store.publish(run.fact(), "fct_turbine_telemetry")
+    return store.publish(fact.orderBy("telemetry_key", "measurement_at").limit(10), "fact_preview")
 
 
 def export_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,11 +38,8 @@ def backfill_staged_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged register, published as a view over the raw assets."""
     run = Run(spark, data_dir, "stage-assets")
-    raw = run.raw("turbine_assets")
-    raw.createOrReplaceTempView("raw_turbine_assets")
-    staged = cleaning.stage_assets(spark.table("raw_turbine_assets"))
-    staged.createOrReplaceTempView("stg_turbine_assets")
-    return spark.table("stg_turbine_assets")
+    raw = store.publish(run.raw("turbine_assets"), "raw_turbine_assets")
+    return store.publish(cleaning.stage_assets(raw), "stg_turbine_assets")
 
 
 def turbine_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,3 +161,21 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
 def upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Lazy merge on a key: target rows without a delta match, plus the delta."""
     return target.join(delta.select(key).distinct(), key, "left_anti").unionByName(delta.select(*target.columns))
+
+
+def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
+    """Publish a result under ``name``: a lazy view, or a table rebuilt at ``path``.
+
+    A table is written whole, then the name points at the stored files, so
+    readers never recompute the plan that built it.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+    elif kind == "table":
+        if path is None:
+            raise ValueError("a published table needs a path")
+        replace_table(df, path)
+        df.sparkSession.read.parquet(path).createOrReplaceTempView(name)
+    else:
+        raise ValueError(f"unknown kind {kind!r}")
+    return df.sparkSession.table(name)
