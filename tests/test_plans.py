@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, columns are pruned, no Python runs per row."""
 
+import re
+
 import pytest
 
 from conftest import data_dir
@@ -39,9 +41,19 @@ def test_metrics_aggregate_partially_before_the_shuffle(spark):
     assert "partial_sum" in text and "partial_count" in text
 
 
+def has_window(text: str) -> bool:
+    return re.search(r"\bWindow \(", text) is not None
+
+
 def test_group_statistics_use_aggregates_not_a_turbine_window(spark):
     text = plan(marts.vibration_zscore_anomalies(spark, data_dir("sf0.001")))
-    assert "Window [" not in text and "partial_avg" in text
+    assert not has_window(text) and "partial_avg" in text
+
+
+def test_register_changes_window_over_versions_only(spark):
+    """The one window of the register jobs runs over versions per turbine, never over readings."""
+    text = plan(history.asset_register_changes(spark, data_dir("sf0.001")))
+    assert has_window(text) and "turbine_readings" not in text
 
 
 def test_code_lookup_is_broadcast(spark):
