@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import nan_to_null
 from fleetlens.operators import anomalies, metrics
 from fleetlens.plans.common import BACKFILL_LOOKBACK_DAYS, Run
-from fleetlens.plans.status import classified_readings
+from fleetlens.plans.oracle import FACT_CTES
+from fleetlens.plans.status import CLASSIFIED_CTE, classified_readings
 
 # percentile_approx accuracy: the rank error is at most 1/accuracy of the
 # group's size, well inside the 1 % a dashboard needs.
@@ -57,6 +58,38 @@ def approx_reporting_turbines_by_day(spark: SparkSession, data_dir: str) -> Data
         "readings")
 
 
+_Z = "(CASE WHEN isnan({v}) THEN NULL ELSE {v} END)"
+TURBINE_HEALTH_DAILY_SQL = f"""WITH {FACT_CTES}, {CLASSIFIED_CTE},
+ps AS (SELECT turbine_id, avg({_Z.format(v='power_output_mw')}) AS m,
+              stddev_samp({_Z.format(v='power_output_mw')}) AS sd FROM f GROUP BY 1),
+pa AS (SELECT f.turbine_id, CAST(f.measurement_at AS DATE) AS metric_date, count(*) AS n
+       FROM f JOIN ps ON f.turbine_id IS NOT DISTINCT FROM ps.turbine_id
+       WHERE abs(({_Z.format(v='f.power_output_mw')} - ps.m) / NULLIF(ps.sd, 0)) > 3 GROUP BY 1, 2),
+vs AS (SELECT turbine_id, avg({_Z.format(v='vibration_index')}) AS m,
+              stddev_samp({_Z.format(v='vibration_index')}) AS sd FROM s92 GROUP BY 1),
+va AS (SELECT s92.turbine_id, CAST(s92.measurement_at AS DATE) AS metric_date, count(*) AS n
+       FROM s92 JOIN vs ON s92.turbine_id IS NOT DISTINCT FROM vs.turbine_id
+       WHERE abs(({_Z.format(v='s92.vibration_index')} - vs.m) / NULLIF(vs.sd, 0)) > 3 GROUP BY 1, 2),
+cr AS (SELECT turbine_id, CAST(measurement_at AS DATE) AS metric_date, count(*) AS n
+       FROM k WHERE severity = 'Critical' GROUP BY 1, 2),
+vol AS (SELECT turbine_id, CAST(measurement_at AS DATE) AS metric_date, count(*) AS n,
+               sum({_Z.format(v='power_corrected_mw')}) AS total FROM f GROUP BY 1, 2),
+u AS (SELECT turbine_id, metric_date, n AS tc, total, NULL AS pa, NULL AS va, NULL AS cr FROM vol
+      UNION ALL SELECT turbine_id, metric_date, NULL, NULL, n, NULL, NULL FROM pa
+      UNION ALL SELECT turbine_id, metric_date, NULL, NULL, NULL, n, NULL FROM va
+      UNION ALL SELECT turbine_id, metric_date, NULL, NULL, NULL, NULL, n FROM cr),
+g AS (SELECT turbine_id, metric_date, CAST(coalesce(sum(tc), 0) AS BIGINT) AS telemetry_count,
+             sum(total) AS total_power_mw, CAST(coalesce(sum(pa), 0) AS BIGINT) AS power_anomalies,
+             CAST(coalesce(sum(va), 0) AS BIGINT) AS vibration_anomalies,
+             CAST(coalesce(sum(cr), 0) AS BIGINT) AS critical_readings
+      FROM u GROUP BY turbine_id, metric_date)
+SELECT turbine_id, metric_date, telemetry_count, total_power_mw,
+       total_power_mw / NULLIF(telemetry_count, 0) AS average_power_per_turbine,
+       power_anomalies, vibration_anomalies, critical_readings,
+       CASE WHEN critical_readings > 0 THEN 'critical'
+            WHEN power_anomalies + vibration_anomalies > 0 THEN 'watch' ELSE 'ok' END AS health
+FROM g"""
+
 HEALTH_MEASURES = ["telemetry_count", "total_power_mw", "power_anomalies", "vibration_anomalies",
                    "critical_readings"]
 

@@ -86,6 +86,20 @@ FROM rv WHERE model IS NOT NULL AND wind_speed_ms IS NOT NULL AND power_output_k
   AND NOT isnan(power_output_kw)
 GROUP BY 1, 2"""
 
+UNDERPERFORMING_TURBINE_DAYS_SQL = f"""WITH {VERSIONED_CTES},
+usable AS (SELECT *, CAST(floor(wind_speed_ms) AS BIGINT) AS wind_bin FROM rv
+           WHERE model IS NOT NULL AND wind_speed_ms IS NOT NULL AND power_output_kw IS NOT NULL
+             AND NOT isnan(power_output_kw)),
+curve AS (SELECT model, wind_bin, avg(power_output_kw) AS expected FROM usable GROUP BY 1, 2),
+d AS (SELECT u.turbine_id, u.model, CAST(u.measurement_at AS DATE) AS metric_date,
+             CAST(count(*) AS BIGINT) AS readings, sum(u.power_output_kw) AS actual_power_kw,
+             sum(c.expected) AS expected_power_kw
+      FROM usable u JOIN curve c ON u.model = c.model AND u.wind_bin = c.wind_bin GROUP BY 1, 2, 3)
+SELECT turbine_id, model, metric_date, readings, actual_power_kw, expected_power_kw,
+       actual_power_kw / NULLIF(expected_power_kw, 0) AS performance_ratio,
+       coalesce(actual_power_kw / NULLIF(expected_power_kw, 0) < 0.9, false) AS underperforming
+FROM d"""
+
 READINGS_WITH_ASSETS_SQL = f"""WITH {STAGED_CTES}, {staged_assets_cte('a')}
 SELECT s.*, a.model, a.location, a.installation_date, a.capacity_kw
 FROM s LEFT JOIN a ON s.turbine_id = a.turbine_id"""

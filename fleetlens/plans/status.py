@@ -13,7 +13,7 @@ from fleetlens.plans.oracle import trim_sql
 
 # ---------------------------------------------------------------- oracle SQL
 
-_CLASSIFIED_CTE = f"""r AS (
+CLASSIFIED_CTE = f"""r AS (
   SELECT {trim_sql('turbine_id')} AS turbine_id, "timestamp" AT TIME ZONE 'UTC' AS measurement_at,
          received_at AT TIME ZONE 'UTC' AS received_at,
          CASE WHEN isnan(wind_speed_ms) THEN NULL ELSE wind_speed_ms END AS w,
@@ -33,10 +33,10 @@ k AS (
   SELECT c.*, turbine_codes.severity, turbine_codes.action_required
   FROM c LEFT JOIN turbine_codes ON c.code = turbine_codes.code)"""
 
-CLASSIFY_READING_STATUS_SQL = f"""WITH {_CLASSIFIED_CTE}
+CLASSIFY_READING_STATUS_SQL = f"""WITH {CLASSIFIED_CTE}
 SELECT turbine_id, measurement_at, received_at, code, severity, action_required FROM k"""
 
-STATUS_COUNTS_BY_TURBINE_DAY_SQL = f"""WITH {_CLASSIFIED_CTE}
+STATUS_COUNTS_BY_TURBINE_DAY_SQL = f"""WITH {CLASSIFIED_CTE}
 SELECT turbine_id, CAST(measurement_at AS DATE) AS metric_date, code, severity, CAST(count(*) AS BIGINT) AS readings
 FROM k GROUP BY 1, 2, 3, 4"""
 

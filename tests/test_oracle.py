@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same_rows, data_dir, rows_of_spark, rows_of_sql
-from fleetlens.plans import checks, history, incremental, loads, marts, staging, status
+from fleetlens.plans import checks, fleet, history, incremental, loads, marts, staging, status
 
 JOBS = {
     staging: ["stage_telemetry", "backfill_staged_telemetry", "stage_assets", "turbine_performance"],
@@ -13,12 +13,13 @@ JOBS = {
             "turbine_power_stats", "vibration_zscore_anomalies", "daily_gap_fill", "power_gap_by_turbine_day"],
     history: ["latest_asset_per_turbine", "asset_history_snapshot", "asset_register_changes",
               "readings_with_asset_version", "kpis_by_location_day", "power_gap_by_model_month",
-              "learned_power_curve_by_model", "readings_with_assets"],
+              "learned_power_curve_by_model", "underperforming_turbine_days", "readings_with_assets"],
     checks: ["source_not_null_violations", "null_reading_violations", "duplicate_telemetry_keys",
              "repeated_asset_keys", "range_violations", "orphan_readings", "physics_violations",
              "source_freshness", "turbine_freshness", "quality_report"],
     status: ["classify_reading_status", "status_counts_by_turbine_day"],
     loads: ["load_telemetry_files", "quarantine_malformed_lines", "load_asset_register", "load_code_lookup"],
+    fleet: ["turbine_health_daily"],
     incremental: ["incremental_stage_telemetry", "incremental_fact_v2", "upsert_late_readings",
                   "lost_late_readings", "corrected_readings"],
 }
