@@ -51,12 +51,18 @@ def layout_by_day(df: DataFrame, ts: str = "measurement_at", cluster_by: str = "
     return out.sortWithinPartitions(DAY_COLUMN, cluster_by, ts)
 
 
+# Upper bound on rows per written file, so one busy day never becomes one
+# huge file.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def write_partitioned(df: DataFrame, path: str, ts: str = "measurement_at", cluster_by: str = "turbine_id",
                       mode: str = "overwrite", partitions: int | None = None) -> int:
     """Write in daily partitions of ``ts``, clustered by ``cluster_by``; return rows written."""
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     laid = layout_by_day(df, ts, cluster_by, partitions).observe(obs, F.count(F.lit(1)).alias("rows"))
     (laid.write.mode(mode).option("partitionOverwriteMode", "static")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(DAY_COLUMN).parquet(path))
     return int(obs.get.get("rows", 0))
 
