@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from fleetlens.plans.common import Run
 from fleetlens.sources import landing, store
 from fleetlens.sources.tables import CODE_SCHEMA
 
+LOG = logging.getLogger("fleetlens.loads")
+
 # ---------------------------------------------------------------- oracle SQL
 
 _PARSED_CTE = r"""b AS (
@@ -80,6 +84,8 @@ def load_landing(run: Run) -> dict:
         rejected = store.replace_table(landing.quarantined_rows(parsed), quarantine_path)
     finally:
         parsed.unpersist()
+    LOG.info("loaded %d telemetry lines into %s; quarantined %d in %s", loaded, telemetry_path, rejected,
+             quarantine_path)
     return {"telemetry": telemetry_path, "quarantine": quarantine_path, "loaded": loaded, "rejected": rejected}
 
 
@@ -108,7 +114,8 @@ def load_asset_register(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_folder(spark, run.path("raw"))
     df = widen_integers(spark.read.parquet(f"{data_dir}/turbine_assets.parquet"))
     path = run.path("raw/turbine_assets")
-    store.replace_table(df, path)
+    rows = store.replace_table(df, path)
+    LOG.info("loaded %d register rows into %s", rows, path)
     return spark.read.parquet(path)
 
 
@@ -117,6 +124,4 @@ def load_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "load-codes")
     df = spark.read.parquet(f"{data_dir}/turbine_codes.parquet")
     df = df.select([F.col(f.name).cast("string").alias(f.name) for f in CODE_SCHEMA.fields])
-    path = run.path("seeds/turbine_codes")
-    store.replace_table(df, path)
-    return spark.read.parquet(path)
+    return store.publish(df, "turbine_codes", kind="table", path=run.path("seeds/turbine_codes"))

@@ -119,8 +119,11 @@ def build_fact_v1(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact_v2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default fact table, contract-checked and stored in day partitions by turbine."""
     run = Run(spark, data_dir, "fact-v2")
-    return _store_fact(run, facts.fact_v2(run.performance(BACKFILL_LOOKBACK_DAYS)),
-                       facts.FACT_V2_SCHEMA, "fct_turbine_telemetry_v2")
+    stored = _store_fact(run, facts.fact_v2(run.performance(BACKFILL_LOOKBACK_DAYS)),
+                         facts.FACT_V2_SCHEMA, "fct_turbine_telemetry_v2")
+    # The unversioned name serves the default version.
+    store.publish(stored, "fct_turbine_telemetry_v2")
+    return store.publish(stored, "fct_turbine_telemetry")
 
 
 def enforce_fact_contract(spark: SparkSession, data_dir: str) -> DataFrame:

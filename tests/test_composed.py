@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from fleetlens.plans import fleet, history, marts, nightly, status
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, rows_of_spark, rows_of_sql
+from helpers import assert_same_rows, data_dir, rows_of_spark, rows_of_sql
 from fleetlens.plans import checks, fleet, history, incremental, loads, marts, staging, status
 
 JOBS = {

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from fleetlens.plans import checks, fleet, history, marts, staging, status
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import data_dir
+from helpers import data_dir
 from fleetlens.operators import calendar, facts, faults, history, incremental, metrics, quality
 from fleetlens.plans import faults as fault_jobs
 from fleetlens.plans import fleet, marts
