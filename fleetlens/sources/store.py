@@ -161,9 +161,17 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
         delta.unpersist()
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN).parquet(path))
+    remove_staging(spark, staging)
     return {"days": sorted(days), "rows_in_touched_days": rows}
 
 
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module wrote in the same call, once its data is committed."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Lazy merge on a key: target rows without a delta match, plus the delta."""
     return target.join(delta.select(key).distinct(), key, "left_anti").unionByName(delta.select(*target.columns))

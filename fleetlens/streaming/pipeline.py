@@ -138,6 +138,7 @@ def refresh_window_metrics(spark: SparkSession, fact_path: str, metrics_path: st
     mode = "dynamic" if days is not None and store.table_exists(spark, metrics_path) else "static"
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy(store.DAY_COLUMN).parquet(metrics_path))
+    store.remove_staging(spark, staging)
 
 
 def upsert_sink(spark: SparkSession, fact_path: str, as_of: datetime, lookback_days: int,
@@ -202,6 +203,7 @@ def replace_rows_sink(spark: SparkSession, path: str, key: str) -> Callable[[Dat
             merged = batch
         merged.write.mode("overwrite").parquet(staging)
         spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+        store.remove_staging(spark, staging)
     return write
 
 
