@@ -14,6 +14,9 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 UTC = timezone.utc
+# Streaming state (deduplication keys, per-turbine aggregates) lives in
+# RocksDB on local disk instead of the executor heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "fleetlens", master: str | None = None,
@@ -31,6 +34,7 @@ def build_session(app_name: str = "fleetlens", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:

@@ -288,3 +288,13 @@ def test_window_metrics_stream_matches_batch(spark):
     want = metrics.metrics(fact, by=["turbine_id"], grain="day")
     assert got.count() == want.count()
     assert got.agg(F.sum("telemetry_count")).first()[0] == fact.count()
+
+
+def test_command_line_registry_lists_every_job():
+    from fleetlens.__main__ import jobs
+
+    registry = jobs()
+    for name in ("stage_telemetry", "build_fact_v2", "quality_report", "nightly_build", "asset_history_snapshot",
+                 "incremental_fact_v2", "inject_nulls", "turbine_health_daily"):
+        assert name in registry
+    assert all(callable(fn) for fn in registry.values())
