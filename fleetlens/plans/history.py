@@ -130,6 +130,9 @@ def snapshot_register(run: Run, path: str) -> DataFrame:
         out = history.scd2_apply(stored, picked, at)
         next_path = f"{path}/v{i:04d}"
         store.replace_table(out, next_path)
+        if current_path is not None:
+            # The previous version was written by this call and is now superseded.
+            store.remove_staging(spark, current_path)
         current_path = next_path
     if current_path is None:
         return spark.createDataFrame([], history_schema())
