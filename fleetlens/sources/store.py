@@ -80,6 +80,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when a stored table holds files or partitions (an empty write leaves only markers)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+
+
 def stored_schema(spark: SparkSession, path: str) -> T.StructType:
     fields = [f for f in spark.read.parquet(path).schema.fields if f.name != DAY_COLUMN]
     return T.StructType(fields)
@@ -139,7 +149,9 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
     default rule (stored rows of the touched days, increment) with another,
     such as "latest arrival wins". Returns the touched days and row counts.
     """
-    if not table_exists(spark, path):
+    if not has_data(spark, path):
+        # A missing table, or one whose every write was empty: the merge of
+        # the increment into nothing is the increment.
         rows = write_partitioned(delta, path, ts, cluster_by)
         return {"days": None, "inserted": rows}
     check_same_schema(delta, stored_schema(spark, path))

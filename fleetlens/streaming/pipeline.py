@@ -135,7 +135,7 @@ def refresh_window_metrics(spark: SparkSession, fact_path: str, metrics_path: st
                      *metrics.METRIC_COLUMNS, F.to_date(F.col("w.start")).alias(store.DAY_COLUMN))
     staging = f"{metrics_path}_staging"
     out.write.mode("overwrite").partitionBy(store.DAY_COLUMN).parquet(staging)
-    mode = "dynamic" if days is not None and store.table_exists(spark, metrics_path) else "static"
+    mode = "dynamic" if days is not None and store.has_data(spark, metrics_path) else "static"
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy(store.DAY_COLUMN).parquet(metrics_path))
     store.remove_staging(spark, staging)
@@ -197,7 +197,7 @@ def replace_rows_sink(spark: SparkSession, path: str, key: str) -> Callable[[Dat
     """``foreachBatch`` sink for update-mode aggregates: updated keys replace their stored rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
         staging = f"{path}_v{batch_id}"
-        if store.table_exists(spark, path):
+        if store.has_data(spark, path):
             merged = store.upsert(spark.read.parquet(path), batch, key)
         else:
             merged = batch
