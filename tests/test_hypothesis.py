@@ -84,3 +84,49 @@ def test_late_merges_in_two_batches_equal_one(spark, spec, split):
         assert once.count() == 0
     else:
         assert spark_rows(stored.select(*once.columns)) == spark_rows(once)
+
+
+@SETTINGS
+@given(spec=rows, parts=st.integers(min_value=1, max_value=9))
+def test_results_do_not_depend_on_partitioning(spark, spec, parts):
+    from fleetlens.operators import facts, metrics
+
+    raw = spark.createDataFrame(to_rows(spec), READINGS_SCHEMA)
+
+    def daily(df):
+        fact = facts.fact(cleaning.performance(cleaning.stage_telemetry(df, AS_OF, 7)))
+        return spark_rows(metrics.metrics(fact, by=["turbine_id"], grain="day")
+                          .select("turbine_id", "metric_date", "telemetry_count"))
+
+    assert daily(raw) == daily(raw.repartition(parts))
+
+
+extract_rows = st.lists(st.tuples(
+    st.integers(min_value=0, max_value=3),
+    st.sampled_from(["A", "B", " A", "C"]),
+    st.sampled_from(["M1", "M2", None]),
+    st.sampled_from(["North", "South", None]),
+    st.integers(min_value=0, max_value=2),
+    st.sampled_from([0, 1000, 2000]),
+), min_size=1, max_size=16)
+
+
+@SETTINGS
+@given(spec=extract_rows)
+def test_stepwise_history_equals_one_pass(spark, spec):
+    from fleetlens.operators import history
+
+    schema = ("turbine_id string, model string, location string, installation_date timestamp, "
+              "capacity_kw bigint, extracted_at timestamp")
+    data = [(tid, m, loc, BASE + timedelta(days=d), cap, BASE + timedelta(days=14 * e))
+            for e, tid, m, loc, d, cap in spec]
+    ext = spark.createDataFrame(data, schema)
+    folder = new_run_dir(spark, "test-scd2-prop")
+    hist = None
+    for i, at in enumerate(sorted({row[5] for row in data})):
+        picked = history.latest_asset_per_turbine(ext.where(ext.extracted_at == at))
+        out = history.scd2_apply(hist, picked, at)
+        store.replace_table(out, f"{folder}/v{i}")
+        hist = spark.read.parquet(f"{folder}/v{i}")
+    cols = history.ASSET_COLUMNS + history.VERSION_COLUMNS
+    assert spark_rows(hist.select(cols)) == spark_rows(history.history_from_extracts(ext).select(cols))
