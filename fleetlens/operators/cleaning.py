@@ -36,6 +36,33 @@ def lookback_cutoff(as_of: datetime, days: int) -> datetime:
     return as_of - timedelta(days=days)
 
 
+def within(bounds: dict[str, tuple[float | None, float | None]]) -> Column:
+    """Inclusive bounds per column (None leaves a side open); NULL fails the test."""
+    cond = F.lit(True)
+    for c, (lo, hi) in bounds.items():
+        cond = cond & F.col(c).isNotNull()
+        if lo is not None:
+            cond = cond & (F.col(c) >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col(c) <= F.lit(hi))
+    return cond
+
+
+def keep_within(df: DataFrame, bounds: dict[str, tuple[float | None, float | None]]) -> DataFrame:
+    """Keep rows whose columns lie inside inclusive bounds; a NULL drops the row."""
+    return df.where(within(bounds))
+
+
+def lookback(df: DataFrame, ts: str, as_of: datetime, days: int) -> DataFrame:
+    """Keep rows at or after ``as_of - days``; no upper bound, so future-dated rows pass."""
+    return df.where(F.col(ts) >= F.lit(lookback_cutoff(as_of, days)))
+
+
+def null_sentinels(df: DataFrame, sentinels: dict[str, object]) -> DataFrame:
+    """Turn sentinel values into NULL (rpm -999, capacity 0); rows stay."""
+    return df.withColumns({c: null_if(c, v) for c, v in sentinels.items()})
+
+
 def telemetry_filter(as_of: datetime, lookback_days: int,
                      max_temperature: float = MAX_TEMPERATURE_C,
                      vibration_band: tuple[float, float] = VIBRATION_BAND) -> Column:
@@ -43,10 +70,8 @@ def telemetry_filter(as_of: datetime, lookback_days: int,
 
     The lookback has no upper bound, so future-dated rows pass.
     """
-    lo, hi = vibration_band
     return ((F.col("timestamp") >= F.lit(lookback_cutoff(as_of, lookback_days)))
-            & (F.col("temperature_c") <= F.lit(max_temperature))
-            & F.col("vibration_index").between(F.lit(lo), F.lit(hi)))
+            & within({"temperature_c": (None, max_temperature), "vibration_index": vibration_band}))
 
 
 def telemetry_key(turbine_id: str | Column = "turbine_id", ts: str | Column = "measurement_at") -> Column:

@@ -152,3 +152,11 @@ def join_as_of(facts: DataFrame, history: DataFrame, key: str = "turbine_id", ts
             & (h["_h_to"].isNull() | (facts[ts] < h["_h_to"])))
     joined = facts.join(h, cond, "left")
     return joined.select(*[facts[c] for c in facts.columns], *[h[a] for a in attributes], h[valid_from_name])
+
+
+def with_assets(readings: DataFrame, assets: DataFrame, on: str = "turbine_id",
+                attributes: Sequence[str] = ("model", "location", "installation_date", "capacity_kw")) -> DataFrame:
+    """Left join every matching register row: unregistered readings keep NULL attributes,
+    and a turbine registered twice fans out once per register row."""
+    right = assets.select(on, *attributes)
+    return readings.join(right, on, "left").select(*readings.columns, *attributes)

@@ -232,8 +232,5 @@ def underperforming_turbine_days(spark: SparkSession, data_dir: str) -> DataFram
 def readings_with_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged readings joined to every matching staged register row (left join, fan-out kept)."""
     run = Run(spark, data_dir, "with-assets")
-    s = run.staged(LOOKBACK_DAYS)
-    a = run.staged_assets().select("turbine_id", "model", "location", "installation_date", "capacity_kw")
-    return s.join(a, "turbine_id", "left").select(*STAGED_TELEMETRY_COLUMNS, "model", "location",
-                                                  "installation_date", "capacity_kw")
+    return history.with_assets(run.staged(LOOKBACK_DAYS).select(*STAGED_TELEMETRY_COLUMNS), run.staged_assets())
 

@@ -139,7 +139,8 @@ def stored_high_water_mark(spark: SparkSession, path: str, ts: str = "measuremen
 def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "telemetry_key",
                   ts: str = "measurement_at", cluster_by: str = "turbine_id",
                   staging_path: str | None = None,
-                  merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> dict:
+                  merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+                  unique_key: bool = False) -> dict:
     """Merge ``delta`` into a day-partitioned table on ``key``.
 
     Stored rows whose key occurs in the delta are replaced, other delta rows
@@ -147,8 +148,14 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
     contains the timestamp), so only the delta's days are rewritten. The
     schema is checked before anything is written. ``merge`` replaces the
     default rule (stored rows of the touched days, increment) with another,
-    such as "latest arrival wins". Returns the touched days and row counts.
+    such as "latest arrival wins". With ``unique_key`` an increment holding
+    one key twice is refused before any write, for callers that give no
+    order to choose between them. Returns the touched days and row counts.
     """
+    if unique_key:
+        repeated = delta.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
+        if repeated:
+            raise ValueError(f"increment holds a {key} more than once and gives no order to choose")
     if not has_data(spark, path):
         # A missing table, or one whose every write was empty: the merge of
         # the increment into nothing is the increment.

@@ -298,3 +298,26 @@ def test_command_line_registry_lists_every_job():
                  "incremental_fact_v2", "inject_nulls", "turbine_health_daily"):
         assert name in registry
     assert all(callable(fn) for fn in registry.values())
+
+
+def test_generic_cleaning_operators(spark):
+    from fleetlens.operators import cleaning
+
+    # Rows made up for the test.
+    df = spark.createDataFrame([(1.0, -999.0), (6.0, 10.0), (None, 3.0), (5.0, 0.0)], "v double, rpm double")
+    assert cleaning.keep_within(df, {"v": (0, 5)}).count() == 2
+    assert cleaning.keep_within(df, {"v": (None, 5)}).count() == 2
+    nulled = cleaning.null_sentinels(df, {"rpm": -999.0, "v": 6.0})
+    assert nulled.where(F.col("rpm").isNull()).count() == 1 and nulled.where(F.col("v").isNull()).count() == 2
+
+
+def test_upsert_can_refuse_duplicate_keys(spark):
+    path = new_run_dir(spark, "test-unique") + "/t"
+    t = datetime(2024, 1, 1, tzinfo=UTC)
+    base = spark.createDataFrame([("k1", t, "A")], "telemetry_key string, measurement_at timestamp, turbine_id string")
+    store.upsert_by_day(spark, path, base)
+    dup = spark.createDataFrame([("k2", t, "A"), ("k2", t, "B")],
+                                "telemetry_key string, measurement_at timestamp, turbine_id string")
+    with pytest.raises(ValueError, match="more than once"):
+        store.upsert_by_day(spark, path, dup, unique_key=True)
+    assert spark.read.parquet(path).count() == 1
