@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import nan_to_null
 from fleetlens.operators import anomalies, metrics
 from fleetlens.plans.common import BACKFILL_LOOKBACK_DAYS, Run
-from fleetlens.plans.oracle import FACT_CTES
+from fleetlens.plans.sql_parts import FACT_CTES
 from fleetlens.plans.status import CLASSIFIED_CTE, classified_readings
 
 # percentile_approx accuracy: the rank error is at most 1/accuracy of the

@@ -10,12 +10,12 @@ from fleetlens.functions.columns import nan_to_null
 from fleetlens.operators import history, metrics
 from fleetlens.operators.cleaning import STAGED_TELEMETRY_COLUMNS
 from fleetlens.plans.common import LOOKBACK_DAYS, Run
-from fleetlens.plans.oracle import (KEY_NULL, FACT_CTES, STAGED_CTES, nan_null, staged_assets_cte, trim_sql,
+from fleetlens.plans.sql_parts import (KEY_NULL, FACT_CTES, STAGED_CTES, nan_null, staged_assets_cte, trim_sql,
                                     ts_text_sql)
 from fleetlens.sources import store
 from fleetlens.sources.tables import ASSET_SCHEMA
 
-# ---------------------------------------------------------------- oracle SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 _PICK = ("installation_date DESC NULLS LAST, capacity_kw DESC NULLS LAST, "
          "location DESC NULLS LAST, model DESC NULLS LAST")

@@ -15,7 +15,7 @@ from fleetlens.sources.tables import CODE_SCHEMA
 
 LOG = logging.getLogger("fleetlens.loads")
 
-# ---------------------------------------------------------------- oracle SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 _PARSED_CTE = r"""b AS (
   SELECT file_name, line_no, line, regexp_replace(line, '\r$', '') AS body FROM landing_lines),

@@ -12,10 +12,10 @@ from pyspark.sql import types as T
 from fleetlens.functions.columns import nan_to_null
 from fleetlens.operators import anomalies, cleaning, facts, metrics
 from fleetlens.plans.common import BACKFILL_LOOKBACK_DAYS, LOOKBACK_DAYS, PERIOD_END, PERIOD_START, Run
-from fleetlens.plans.oracle import FACT_CTES, STAGED_CTES, nan_null, performance_cte
+from fleetlens.plans.sql_parts import FACT_CTES, STAGED_CTES, nan_null, performance_cte
 from fleetlens.sources import csv_io, store
 
-# ---------------------------------------------------------------- oracle SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 BUILD_FACT_V1_SQL = f"""WITH {FACT_CTES}
 SELECT telemetry_key, turbine_id, measurement_at, wind_speed_ms, power_output_kw, power_output_mw,

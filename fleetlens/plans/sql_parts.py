@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL for the oracle queries that test the jobs.
+"""Shared DuckDB SQL fragments for the statements that state what each job returns.
 
 Each job module keeps the SQL that states its result as a top-level
 constant beside the job. These helpers hold the common table expressions

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import cleaning
 from fleetlens.plans.common import AS_OF, BACKFILL_LOOKBACK_DAYS, LOOKBACK_DAYS, Run
-from fleetlens.plans.oracle import STAGED_CTES, performance_cte, staged_assets_cte, staged_cte
+from fleetlens.plans.sql_parts import STAGED_CTES, performance_cte, staged_assets_cte, staged_cte
 from fleetlens.sources import store
 
 STAGE_TELEMETRY_SQL = f"WITH {STAGED_CTES} SELECT * FROM s"

@@ -9,9 +9,9 @@ from fleetlens.functions.columns import null_if, trim_ws
 from fleetlens.operators.cleaning import RPM_SENTINEL
 from fleetlens.operators.status import classify_status
 from fleetlens.plans.common import PERIOD_END, PERIOD_START, Run
-from fleetlens.plans.oracle import trim_sql
+from fleetlens.plans.sql_parts import trim_sql
 
-# ---------------------------------------------------------------- oracle SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 CLASSIFIED_CTE = f"""r AS (
   SELECT {trim_sql('turbine_id')} AS turbine_id, "timestamp" AT TIME ZONE 'UTC' AS measurement_at,
