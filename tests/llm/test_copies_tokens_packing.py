@@ -24,8 +24,11 @@ def frame(spark, rows, extra=True):
     return spark.createDataFrame(rows, "doc_id long, text string")
 
 
+TOKENIZER = Tokenizer.from_file(VOCABULARY)
+
+
 def encode(text, end):
-    return Tokenizer.from_file(VOCABULARY).encode(text or "", add_special_tokens=False).ids + [end]
+    return TOKENIZER.encode(text or "", add_special_tokens=False).ids + [end]
 
 
 def corpus(seed=3, n=120):
@@ -46,10 +49,9 @@ def corpus(seed=3, n=120):
 
 
 def test_word_ids_equal_whole_text_encoding():
-    tokenizer = Tokenizer.from_file(VOCABULARY)
     texts = ODD + [t for _, t in corpus()]
     got = [np.frombuffer(b, np.uint32).tolist() for b in WordIds(VOCABULARY, limit=20).encode(texts, chunk_chars=100)]
-    assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert got == [TOKENIZER.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
@@ -136,7 +138,7 @@ def test_packing_is_gapless_complete_and_tight(spark):
             assert offset == at
             at += length
         assert at <= 128
-    assert len(bins) <= -(-sum(w[3] for w in want) // 128) + 2
+    assert len(bins) <= 1.03 * sum(w[3] for w in want) / 128
 
 
 def test_two_documents_replace_one():
