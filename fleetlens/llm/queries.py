@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import digest_tree, repeated_passages, sequence_packing, token_shards
+from fleetlens.llm import digest_tree, line_quality, repeated_passages, sequence_packing, token_shards
 from fleetlens.llm.common import table, tokenizer_path
 from fleetlens.session import new_run_dir
 
@@ -33,3 +33,8 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of at most 4096 tokens."""
     return sequence_packing.pack(table(spark, data_dir, "documents"), tokenizer_path(VOCABULARY), capacity=4096, end_id=1)
+
+
+def line_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its word and line counts and whether the line-first rules keep it."""
+    return line_quality.judge(table(spark, data_dir, "documents")).drop("clean_text")
