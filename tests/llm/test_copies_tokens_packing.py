@@ -113,10 +113,9 @@ def test_repeated_passages_match_brute_force(spark):
     assert sum(r[2] for r in want) > 500
     got = repeated_passages.remove_repeats(frame(spark, rows).repartition(5), size=10)
     assert sorted(map(repr, want)) == sorted(repr(tuple(r)) for r in got.collect())
-    found = repeated_passages.find_repeats(frame(spark, rows), size=10, task_windows=300, range_chars=2000)
-    positions = {(r.doc_id, r.key, p) for r in found.collect() for p in np.frombuffer(r.positions, np.uint32)}
-    whole = repeated_passages.find_repeats(frame(spark, rows), size=10)
-    assert positions == {(r.doc_id, r.key, p) for r in whole.collect() for p in np.frombuffer(r.positions, np.uint32)}
+    packed_small = repeated_passages.repeated_intervals(frame(spark, rows), size=10, task_windows=300, range_chars=2000)
+    whole = repeated_passages.repeated_intervals(frame(spark, rows), size=10)
+    assert sorted(packed_small.collect()) == sorted(whole.collect())
 
 
 def test_packing_is_gapless_complete_and_tight(spark):
