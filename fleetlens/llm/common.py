@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -76,7 +77,13 @@ class WordIds:
     def __init__(self, path: str, limit: int = 400_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.limit, self.known = Tokenizer.from_file(path), limit, {"": b""}
+        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        self.model = self.tokenizer.model
+        self.known, self.stems = {"": b""}, {"": b""}
+        # How byte-level vocabularies write bytes: printable ones as themselves, the others from 256 on.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        signs = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*shown}))}
+        self.letters = {c: "".join(signs[b] for b in chr(c).encode()) for c in range(128, 256)}
 
     @classmethod
     def load(cls, path: str) -> WordIds:
@@ -99,8 +106,24 @@ class WordIds:
     def _encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > self.limit:
-            self.known = {"": b""}
-        new = list(set().union(*split) - self.known.keys()) if split else []
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, np.uint32).tobytes()
+            self.known, self.stems = {"": b""}, {"": b""}
+        new = [(word, *self._stem(word)) for word in set().union(*split) - self.known.keys()] if split else []
+        rare = []
+        for stem in {part for _, *parts in new for part in parts} - self.stems.keys():
+            if stem.isalpha() and max(stem) < "\u0100":  # one unbroken run of letters: the vocabulary's own step suffices
+                self.stems[stem] = array("I", [x.id for x in self.model.tokenize(stem.translate(self.letters))]).tobytes()
+            else:
+                rare.append(stem)
+        for stem, code in zip(rare, self.tokenizer.encode_batch_fast(rare, add_special_tokens=False)):
+            self.stems[stem] = array("I", code.ids).tobytes()
+        for word, stem, tail in new:
+            self.known[word] = self.stems[stem] + self.stems[tail]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    @staticmethod
+    def _stem(word: str) -> tuple[str, str]:
+        """A plain word in lower case, which the vocabulary uses throughout, and the full stops and commas after it."""
+        stem = word.rstrip(".,")
+        if stem.isalpha() and max(stem) < "\u0100":
+            return stem.lower(), word[len(stem):]
+        return word, ""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import digest_tree, line_quality, repeated_passages, sequence_packing, token_shards
+from fleetlens.llm import digest_tree, licence_match, line_quality, page_text, personal_data, prefix_encoder, repeated_passages, sequence_packing, token_shards
 from fleetlens.llm.common import table, tokenizer_path
 from fleetlens.session import new_run_dir
 
@@ -38,3 +38,28 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its word and line counts and whether the line-first rules keep it."""
     return line_quality.judge(table(spark, data_dir, "documents")).drop("clean_text")
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the licences its notices name."""
+    return licence_match.scan_licences(table(spark, data_dir, "documents"))
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents encoded with a SentencePiece vocabulary and decoded back: counts and checksums of ids and texts."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    decoded = prefix_encoder.decode_ids(prefix_encoder.encode_texts(table(spark, data_dir, "documents"), model), model)
+    return decoded.select("doc_id", "n_tokens", "ids_crc32", F.sha2("text", 256).alias("text_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, counts of the fixed patterns' findings, their digest, and all spans found."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    count = lambda k: F.size(F.filter("seeds", lambda s: s["kind"] == k)).cast("long")
+    return found.select("doc_id", *(count(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)),
+                        F.sha2(personal_data.span_text("seeds"), 256).alias("base_sha256"), personal_data.span_text("spans").alias("spans"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract(table(spark, data_dir, "pages"))

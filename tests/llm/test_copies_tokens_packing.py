@@ -15,7 +15,7 @@ from fleetlens.llm.common import WordIds, tokenizer_path
 VOCABULARY = tokenizer_path("word_bpe_49k.json")
 # Made-up texts with odd spacing, marks and special-token strings.
 ODD = [None, "", " ", "a", "A a b c\x1cd\x85e", "x <|endoftext|>y<|startoftext|>", "café ́x it's  I'VE\r\n\tok", "İΣ σΣ.",
-       "naïve 12345 \U0001F600\U0001F600 กำ", "w" * 5000, "...!!! ' 's 't", "line\nline\n\nline"]
+       "naïve 12345 \U0001F600\U0001F600 กำ", "w" * 5000, "Über ÀÉÎ, ßµªº ÿŸ ñandú.. Straße., x.y a,b .,", "...!!! ' 's 't", "line\nline\n\nline"]
 
 
 def frame(spark, rows, extra=True):
