@@ -43,7 +43,7 @@ SIGNS = {
     "form": "form search login signin fieldset contact".split(),
     "comments": "comment comments reply replies respond discussion disqus feedback reviews".split(),
 }
-NAMES = ["bias", *SIGNS, "heading", "paragraph", "list", "links", "length", "generic"]
+NAMES = ["bias", *SIGNS, "heading", "paragraph", "list", "links", "length", "generic", "root"]
 SIGN_OF = {word: i + 1 for i, words in enumerate(SIGNS.values()) for word in words}
 
 
@@ -153,8 +153,8 @@ class PageTree(HTMLParser):
             out[i, 0] = 1
             for sign in node.signs:
                 out[i, sign] = 1
-            out[i, -6:] = (node.tag in ("h1", "h2", "h3", "h4", "h5", "h6"), node.tag in ("p", "blockquote", "pre"), node.tag in ("ul", "ol", "li", "dl"),
-                           linked / chars if chars else 0, min(1.0, math.log1p(chars) / 8), not node.signs)
+            out[i, -7:] = (node.tag in ("h1", "h2", "h3", "h4", "h5", "h6"), node.tag in ("p", "blockquote", "pre"), node.tag in ("ul", "ol", "li", "dl"),
+                           linked / chars if chars else 0, min(1.0, math.log1p(chars) / 8), not node.signs, node.tag in ("html", "body"))
         return out
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import digest_tree, licence_match, line_quality, page_text, personal_data, prefix_encoder, repeated_passages, sequence_packing, token_shards
+from fleetlens.llm import digest_tree, licence_match, line_quality, page_text, personal_data, prefix_encoder, repeated_passages, sequence_packing, shingle_join, token_shards
 from fleetlens.llm.common import table, tokenizer_path
 from fleetlens.session import new_run_dir
 
@@ -63,3 +63,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract(table(spark, data_dir, "pages"))
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its component of near copies: at least 75 % of five-word shingles in common."""
+    return shingle_join.link_documents(table(spark, data_dir, "documents"), percent=75, width=5)
