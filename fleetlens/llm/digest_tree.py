@@ -59,10 +59,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Of rows that repeat both identifier and text, one stays.
     """
-    decided = group_copies(docs, id_col, text_col, keep).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).distinct()
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    marked = docs.withColumn("_sha", F.sha2(text, 256)).withColumn("_id", F.col(id_col))
-    same = marked["_id"].eqNullSafe(decided["_id"]) & (marked["_sha"] == decided["_sha"])
-    left = marked.join(decided, same, "left_semi")
-    return left.dropDuplicates(["_id", "_sha"]).drop("_id", "_sha")
+    name = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("none")).alias("_id")
+    stay = group_copies(docs, id_col, text_col, keep).where("kept").select(name("doc_id"), F.col("text_sha256").alias("_sha")).distinct()
+    marked = docs.select("*", name(id_col), F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("_sha"))
+    return marked.join(stay, ["_id", "_sha"], "left_semi").dropDuplicates(["_id", "_sha"]).select(docs.columns)

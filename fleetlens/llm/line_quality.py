@@ -60,12 +60,13 @@ def _repeated_words(words: Column, n: Column) -> list[tuple[str, Column]]:
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_lost: float = 0.5, min_words: int = 50,
-          max_repeated: float = 0.5, max_symbols: float = 0.2, boilerplate_chars: int = 120) -> DataFrame:
+          max_repeated: float = 0.5, max_symbols: float = 0.2, boilerplate_chars: int = 120,
+          carry: tuple[str, ...] = ()) -> DataFrame:
     """Counts, verdict and cleaned text of each document.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept, lost (share of characters in removed
-    lines) and clean_text. NULL and empty texts have no words and are not
+    lines), clean_text and the columns named in ``carry``. NULL and empty texts have no words and are not
     kept. Repeated rows are each judged; an empty table gives none. Only the
     identifier and text columns are read.
     """
@@ -86,8 +87,14 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_l
         ("lost", F.when(F.col("_all_chars") > 0, 1 - F.length("clean_text") / F.col("_all_chars")).otherwise(F.lit(0.0))),
         ("kept", ~F.col("base_failed") & (F.col("lost") <= max_lost) & (F.length("clean_text") > 0)),
     ]
-    out = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    out = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"), *carry)
     for name, column in steps:
         out = out.withColumn(name, column)
     return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-                      "lost", "clean_text")
+                      "lost", "clean_text", *carry)
+
+
+def keep_clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without rejected rows and without the lines that failed; other columns unchanged."""
+    judged = judge(docs.withColumn("_row", F.struct("*")), id_col, text_col, carry=("_row",)).where("kept")
+    return judged.select(*(F.col("clean_text").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns))

@@ -147,3 +147,10 @@ def masked(text: Column, spans: str | Column) -> Column:
 
     whole = F.aggregate(spans, start, step, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, (s["at"] + 1).cast("int"), F.length(text))))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
+def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with all personal data in its texts replaced by its kind; other columns unchanged."""
+    found = find_personal_data(docs.withColumn("_row", F.struct("*")), id_col, text_col, carry=("_row",))
+    text = F.col("_row")[text_col]
+    return found.select(*(masked(text, "spans").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns))

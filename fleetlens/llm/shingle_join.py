@@ -251,7 +251,7 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def link_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col: str = "doc_id", text_col: str = "text",
-                   range_chars: int = 40_000_000) -> DataFrame:
+                   range_chars: int = 40_000_000, with_key: bool = False) -> DataFrame:
     """One row for each input row: doc_id, n_shingles, component_id (smallest identifier reachable by links).
 
     Words are runs of characters other than ASCII white space, A-Z in lower
@@ -259,6 +259,7 @@ def link_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col: s
     that share an identifier are documents of their own. Rows with a NULL
     identifier link with nothing and have a NULL component. An empty table
     gives none. Hashes of 64 bits stand for shingles and sets.
+    ``with_key`` adds ``key``, a hash of the text that tells rows apart.
     """
     rows = _rows(docs, id_col, text_col)
     common = common_shingles(rows, width)
@@ -282,4 +283,16 @@ def link_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col: s
     alone = nodes.select("node", F.col("doc_id").alias("first_id"))
     known = alone.join(labels, "node", "left").select("node", F.coalesce("component_id", "first_id").alias("component_id"))
     found = features.select("doc_id", "n", "node").join(known, "node", "left")
-    return found.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+    return found.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
+                        *(["key"] if with_key else []))
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = 75, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with only the smallest identifier of each component; columns unchanged.
+
+    Rows without words or identifier stay.
+    """
+    found = link_documents(docs, percent, width, id_col, text_col, with_key=True)
+    linked = found.where("doc_id != component_id").select(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).distinct()
+    marked = docs.select("*", F.col(id_col).cast("long").alias("_id"), row_key(F.col(text_col)).alias("_key"))
+    return marked.join(linked, ["_id", "_key"], "left_anti").select(docs.columns)
