@@ -96,5 +96,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_l
 
 def keep_clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without rejected rows and without the lines that failed; other columns unchanged."""
-    judged = judge(docs.withColumn("_row", F.struct("*")), id_col, text_col, carry=("_row",)).where("kept")
+    judged = judge(docs.withColumn("_row", F.struct("*")), id_col, text_col, carry=("_row",))
+    # A row number in the condition keeps Spark from copying all rules into a filter below them.
+    judged = judged.withColumn("_number", F.monotonically_increasing_id()).where("kept and _number >= 0")
     return judged.select(*(F.col("clean_text").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns))

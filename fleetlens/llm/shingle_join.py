@@ -54,7 +54,7 @@ def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), row_key(F.col(text_col)).alias("key"), text.cast("binary").alias("text"))
 
 
-def common_shingles(rows: DataFrame, width: int, documents: int = 20_000, at_most: int = 200_000) -> np.ndarray:
+def common_shingles(rows: DataFrame, width: int, documents: int = 8_000, at_most: int = 200_000) -> np.ndarray:
     """Shingles that several of a bounded sample of documents have, the commonest last. They only set an order."""
     n = rows.count()
     part = rows.sample(documents / n, seed=1) if n > documents else rows
@@ -209,6 +209,21 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def in_reach(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose points leave room for a link."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                a, b = (np.stack([from_planes(x.as_py(), np.uint32) for x in batch[c]]) for c in ("at_a", "at_b"))
+                yield batch.select(["a", "b"]).filter(pa.array(may_link(a, b, batch["n_a"].to_numpy(), batch["n_b"].to_numpy(), percent)))
+
+    for end in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("counts").alias(f"at_{end}")), end)
+        if end == "b":
+            pairs = pairs.where((percent * F.col("n_a") <= 100 * F.col("n_b")) & (percent * F.col("n_b") <= 100 * F.col("n_a")))
+    return pairs.select("a", "b", "n_a", "n_b", "at_a", "at_b").mapInArrow(run, "a long, b long")
+
+
 def verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs whose shingle sets truly reach the percentage."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,7 +287,7 @@ def link_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col: s
     pivots = shared.select("shingle", F.col("pivot").alias("node")).distinct()
     tops = pivots.groupBy("shingle").agg(F.min("node").alias("top"), F.count("*").alias("salted")).where("salted > 1")
     star = shared.select(F.col("pivot").alias("a"), F.col("node").alias("b")).union(pivots.join(tops, "shingle").select("top", "node"))
-    links = stored(verified(stored(star.where("a != b").distinct(), "star-pairs"), nodes, rows, percent, width), "near-links")
+    links = stored(verified(stored(in_reach(star.where("a != b").distinct(), nodes, percent), "star-pairs"), nodes, rows, percent, width), "near-links")
     components = connected(links)
     rest = stored(pairs_across(shared, nodes, components, percent), "pairs-across")
     if not rest.isEmpty():
@@ -282,7 +297,7 @@ def link_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col: s
     labels = components.join(labels, "component").select("node", "component_id")
     alone = nodes.select("node", F.col("doc_id").alias("first_id"))
     known = alone.join(labels, "node", "left").select("node", F.coalesce("component_id", "first_id").alias("component_id"))
-    found = features.select("doc_id", "n", "node").join(known, "node", "left")
+    found = features.select("doc_id", "key", "n", "node").join(known, "node", "left")
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
                         *(["key"] if with_key else []))
 
