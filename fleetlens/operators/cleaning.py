@@ -79,17 +79,16 @@ def telemetry_key(turbine_id: str | Column = "turbine_id", ts: str | Column = "m
     return surrogate_key(turbine_id, utc_key_text(ts))
 
 
-def clean_telemetry(raw: DataFrame, as_of: datetime, lookback_days: int = 7,
-                    keep: tuple[str, ...] = ()) -> DataFrame:
-    """Filter, rename, trim and key raw readings, without deduplication.
+def with_key(cleaned: DataFrame) -> DataFrame:
+    """Cleaned readings with their surrogate key in front."""
+    return cleaned.select(telemetry_key(F.col("turbine_id"), F.col("measurement_at")).alias("telemetry_key"), "*")
 
-    ``keep`` carries extra raw columns through (such as ``received_at`` for
-    late-arrival handling).
-    """
+
+def _cleaned(raw: DataFrame, as_of: datetime, lookback_days: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Filter, rename and trim raw readings."""
     tid = trim_ws("turbine_id")
     return (raw.where(telemetry_filter(as_of, lookback_days))
             .select(
-                telemetry_key(tid, F.col("timestamp")).alias("telemetry_key"),
                 F.col("timestamp").alias("measurement_at"),
                 tid.alias("turbine_id"),
                 F.col("wind_speed_ms"),
@@ -101,6 +100,16 @@ def clean_telemetry(raw: DataFrame, as_of: datetime, lookback_days: int = 7,
             ))
 
 
+def clean_telemetry(raw: DataFrame, as_of: datetime, lookback_days: int = 7,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Filter, rename, trim and key raw readings, without deduplication.
+
+    ``keep`` carries extra raw columns through (such as ``received_at`` for
+    late-arrival handling).
+    """
+    return with_key(_cleaned(raw, as_of, lookback_days, keep))
+
+
 def stage_telemetry(raw: DataFrame, as_of: datetime, lookback_days: int = 7) -> DataFrame:
     """Staged telemetry: cleaned rows with exact repeats removed.
 

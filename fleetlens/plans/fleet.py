@@ -16,11 +16,9 @@ from fleetlens.plans.status import CLASSIFIED_CTE, classified_readings
 # percentile_approx accuracy: the rank error is at most 1/accuracy of the
 # group's size, well inside the 1 % a dashboard needs.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Days whose estimate falls below this are recounted exactly, where a
-# sketch's error is largest relative to the count.
-EXACT_BELOW = 200
+# Binary logarithm of the distinct-count sketch's entries: it counts exactly
+# while they suffice and stays within about 1 % beyond.
+SKETCH_ENTRIES_LOG2 = 14
 
 
 def approx_power_quantiles_by_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,24 +36,15 @@ def approx_power_quantiles_by_turbine(spark: SparkSession, data_dir: str) -> Dat
 
 
 def approx_reporting_turbines_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct reporting turbines per UTC day, exact on small days.
+    """Approximate distinct reporting turbines per UTC day.
 
-    A HyperLogLog sketch per day keeps the shuffle to one sketch per task
-    and day. Days estimated under a few hundred turbines are recounted
-    exactly from distinct (day, turbine) pairs, so small fleets get exact
-    answers and large ones stay within the sketch's error.
+    One theta sketch per day; the shuffle carries one sketch per task and
+    day. NULL ids are not counted.
     """
     fact = Run(spark, data_dir, "approx-distinct").fact()
-    daily = fact.select(F.to_date("measurement_at").alias("metric_date"), "turbine_id")
-    approx = daily.groupBy("metric_date").agg(
-        F.approx_count_distinct("turbine_id", DISTINCT_RSD).alias("estimate"), F.count(F.lit(1)).alias("readings"))
-    small = approx.where(F.col("estimate") < F.lit(EXACT_BELOW)).select("metric_date")
-    exact = (daily.where(F.col("turbine_id").isNotNull()).join(small, "metric_date", "left_semi")
-             .select("metric_date", "turbine_id").distinct().groupBy("metric_date")
-             .agg(F.count(F.lit(1)).alias("exact")))
-    return approx.join(exact, "metric_date", "left").select(
-        "metric_date", F.coalesce(F.col("exact"), F.col("estimate")).cast("long").alias("reporting_turbines"),
-        "readings")
+    sketch = F.theta_sketch_agg("turbine_id", SKETCH_ENTRIES_LOG2)
+    return fact.groupBy(F.to_date("measurement_at").alias("metric_date")).agg(
+        F.theta_sketch_estimate(sketch).cast("long").alias("reporting_turbines"), F.count(F.lit(1)).alias("readings"))
 
 
 _Z = "(CASE WHEN isnan({v}) THEN NULL ELSE {v} END)"

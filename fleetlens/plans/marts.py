@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from fleetlens.functions.columns import nan_to_null
 from fleetlens.operators import anomalies, cleaning, facts, metrics
 from fleetlens.plans.common import BACKFILL_LOOKBACK_DAYS, LOOKBACK_DAYS, PERIOD_END, PERIOD_START, Run
-from fleetlens.plans.sql_parts import FACT_CTES, STAGED_CTES, nan_null, performance_cte
+from fleetlens.plans.sql_parts import staged_cte, FACT_CTES, STAGED_CTES, nan_null, performance_cte
 from fleetlens.sources import csv_io, store
 
 # ---------------------------------------------------------------- DuckDB statements of the results
@@ -60,12 +60,13 @@ scored AS (SELECT f.*, stats.avg_power, stats.std_power,
 SELECT * FROM scored WHERE abs(z_score) > 3"""
 
 TURBINE_POWER_STATS_SQL = f"""WITH {FACT_CTES}
-SELECT turbine_id, CAST(count({nan_null('power_output_mw')}) AS BIGINT) AS readings,
+SELECT turbine_id, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count({nan_null('power_output_mw')}) AS BIGINT) AS valued,
        avg({nan_null('power_output_mw')}) AS avg_power,
        stddev_samp({nan_null('power_output_mw')}) AS std_power
 FROM f GROUP BY turbine_id"""
 
-VIBRATION_ZSCORE_ANOMALIES_SQL = f"""WITH {STAGED_CTES},
+VIBRATION_ZSCORE_ANOMALIES_SQL = f"""WITH {staged_cte('s', '2026-10-30 00:00:00', 92)},
 stats AS (SELECT turbine_id, avg({nan_null('vibration_index')}) AS avg_vibration,
                  stddev_samp({nan_null('vibration_index')}) AS std_vibration
           FROM s GROUP BY turbine_id),
@@ -208,16 +209,16 @@ def power_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def turbine_power_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per turbine: number of scored readings, mean and sample deviation of power in MW."""
+    """Per turbine: number of readings and of those with a power value, mean and sample deviation of power in MW."""
     fact = Run(spark, data_dir, "power-stats").fact()
     v = nan_to_null("power_output_mw")
     return fact.groupBy("turbine_id").agg(
-        F.count(v).alias("readings"), F.avg(v).alias("avg_power"), F.stddev_samp(v).alias("std_power"))
+        F.count(F.lit(1)).alias("readings"), F.count(v).alias("valued"), F.avg(v).alias("avg_power"), F.stddev_samp(v).alias("std_power"))
 
 
 def vibration_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged readings more than three sample deviations from their turbine's mean vibration."""
-    staged = Run(spark, data_dir, "vibration-anomalies").staged(LOOKBACK_DAYS)
+    staged = Run(spark, data_dir, "vibration-anomalies").staged(BACKFILL_LOOKBACK_DAYS)
     return anomalies.zscore_outliers(staged, "turbine_id", "vibration_index",
                                      mean_name="avg_vibration", std_name="std_vibration")
 

@@ -24,8 +24,8 @@ from fleetlens.sources.tables import TELEMETRY_FIELDS
 
 HEADER = "timestamp,turbine_id,wind_speed_ms,rpm,power_output_kw_,temperature_c,vibration_index"
 FIELD_COUNT = 7
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 NUMBER_FIELDS = [name for name, _ in TELEMETRY_FIELDS[2:]]
 LOADED_COLUMNS = ["file_name", "line_no"] + [name for name, _ in TELEMETRY_FIELDS]
 
@@ -37,8 +37,8 @@ def _field(i: int) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every line: adds ``_status`` (skip, ok, or a reason) and typed fields."""
-    body = F.regexp_replace(F.col("line"), "\r$", "")
-    split = F.transform(F.split(F.col("_body"), ",", -1), lambda f: F.regexp_replace(f, '^"(.*)"$', "$1"))
+    body = F.regexp_replace(F.col("line"), r"\r\z", "")
+    split = F.transform(F.split(F.col("_body"), ",", -1), lambda f: F.regexp_replace(f, r'\A"(.*)"\z', "$1"))
     staged = lines.withColumn("_body", body).withColumn("_fields", split)
     ts_text = _field(0)
     ts = F.when(ts_text.rlike(TIME_PATTERN), ts_text.try_cast("timestamp"))

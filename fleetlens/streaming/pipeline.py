@@ -26,7 +26,7 @@ from fleetlens.operators.cleaning import STAGED_TELEMETRY_COLUMNS
 from fleetlens.sources import landing, store
 from fleetlens.sources.tables import READINGS_SCHEMA
 
-EVENT_DELAY = "7 days"
+EVENT_DELAY = "7 days 1 millisecond"  # a reading exactly seven days old still counts
 
 
 # ---------------------------------------------------------------- sources
@@ -117,7 +117,8 @@ def fact_batch(batch: DataFrame, as_of: datetime, lookback_days: int) -> DataFra
     """Fact rows of one batch, one per key: the latest arrival, ties by greatest values."""
     cleaned = cleaning.clean_telemetry(batch, as_of, lookback_days, keep=("received_at",))
     latest = incremental.latest_version(cleaned)
-    return facts.fact_v2(cleaning.performance(latest, carry=("received_at",)), carry=("received_at",))
+    carry = ("received_at", "temperature_c", "rpm", "vibration_index")  # later batches settle ties by them
+    return facts.fact_v2(cleaning.performance(latest, carry=carry), carry=carry)
 
 
 def refresh_window_metrics(spark: SparkSession, fact_path: str, metrics_path: str, days: list | None) -> None:
@@ -126,6 +127,8 @@ def refresh_window_metrics(spark: SparkSession, fact_path: str, metrics_path: st
     The metrics come from the stored fact, so a corrected reading counts
     once with its latest version.
     """
+    if days == [] or not store.has_data(spark, fact_path):
+        return
     fact = spark.read.parquet(fact_path)
     if days is not None:
         fact = fact.where(F.col(store.DAY_COLUMN).isin(days))
