@@ -28,8 +28,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.common import BASE, from_planes, mixed, planes, row_key, stored, word_hashes
 
-GROUPS = 64
-FEATURES = "doc_id long, key long, node long, n long, counts binary, prefix binary"
+#: Groups that shingles are hashed into: a few for the trees, many for single pairs.
+GROUPS, FINE_GROUPS = 64, 1024
+#: Bits of the bitmap that picks texts to verify: 2 MB, whatever the corpus.
+MARKS = 1 << 24
+FEATURES = "doc_id long, key long, node long, n long, counts binary, fine binary, prefix binary"
 SHARED = "shingle long, node long, pivot long"
 
 
@@ -45,8 +48,8 @@ def shingle_set(text: bytes, width: int = 5) -> np.ndarray:
     return np.unique(h)
 
 
-def group_counts(shingles: np.ndarray) -> np.ndarray:
-    return np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint32)
+def group_counts(shingles: np.ndarray, groups: int = GROUPS) -> np.ndarray:
+    return np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.uint32)
 
 
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -88,8 +91,9 @@ def nodes_of(rows: DataFrame, common: np.ndarray, percent: int, width: int) -> D
                         at = np.minimum(np.searchsorted(known, s), len(known) - 1)
                         rank = np.where(known[at] == s, order[at] + 1, 0)
                     prefix = s[np.argsort(rank, kind="stable")][:n - -(-percent * n // 100) + 1]
-                out.append({"doc_id": doc_id, "key": key, "node": node, "n": n, "counts": planes(group_counts(s)), "prefix": prefix.tobytes()})
-            yield pa.RecordBatch.from_pylist(out, pa.schema([(c, pa.int64()) for c in ("doc_id", "key", "node", "n")] + [("counts", pa.binary()), ("prefix", pa.binary())]))
+                out.append({"doc_id": doc_id, "key": key, "node": node, "n": n, "counts": planes(group_counts(s)),
+                            "fine": planes(group_counts(s, FINE_GROUPS)), "prefix": prefix.tobytes()})
+            yield pa.RecordBatch.from_pylist(out, pa.schema([(c, pa.int64()) for c in ("doc_id", "key", "node", "n")] + [(c, pa.binary()) for c in ("counts", "fine", "prefix")]))
 
     return rows.mapInArrow(run, FEATURES)
 
@@ -218,18 +222,38 @@ def in_reach(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
                 yield batch.select(["a", "b"]).filter(pa.array(may_link(a, b, batch["n_a"].to_numpy(), batch["n_b"].to_numpy(), percent)))
 
     for end in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("counts").alias(f"at_{end}")), end)
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("fine").alias(f"at_{end}")), end)
         if end == "b":
             pairs = pairs.where((percent * F.col("n_a") <= 100 * F.col("n_b")) & (percent * F.col("n_b") <= 100 * F.col("n_a")))
     return pairs.select("a", "b", "n_a", "n_b", "at_a", "at_b").mapInArrow(run, "a long, b long")
 
 
-def verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, percent: int, width: int) -> DataFrame:
-    """The pairs whose shingle sets truly reach the percentage."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def marks(keys: DataFrame, tasks: int = 8) -> np.ndarray:
+    """A bitmap of fixed size that marks hashed keys; a few other keys may be marked too."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(MARKS, bool)
+        for batch in batches:
+            bits[batch["key"].to_numpy().view(np.uint64) % np.uint64(MARKS)] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()], pa.binary())], names=["bits"])
+
+    parts = [np.frombuffer(r.bits, np.uint8) for r in keys.repartition(tasks).mapInArrow(run, "bits binary").collect()]
+    return np.bitwise_or.reduce(parts) if parts else np.zeros(MARKS // 8, np.uint8)
+
+
+def sets_of(rows: DataFrame, marked: np.ndarray, width: int) -> DataFrame:
+    """Shingle sets of the marked rows: doc_id, key, shingles. Other texts are read but never shuffled."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(marked).astype(bool)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array([shingle_set(x.as_py(), width).tobytes() for x in batch["text"]], pa.binary())], names=["node", "shingles"])
+            batch = batch.filter(pa.array(bits[batch["key"].to_numpy().view(np.uint64) % np.uint64(MARKS)]))
+            sets = pa.array([shingle_set(x.as_py(), width).tobytes() for x in batch["text"]], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], sets], names=["doc_id", "key", "shingles"])
+
+    return rows.mapInArrow(run, "doc_id long, key long, shingles binary")
 
+
+def verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, percent: int, width: int) -> DataFrame:
+    """The pairs whose shingle sets truly reach the percentage."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -240,8 +264,9 @@ def verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, percent: int,
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = ends.join(nodes.select("node", "doc_id", "key"), "node").join(rows, ["doc_id", "key"]).select("node", "text").dropDuplicates(["node"])
-    known = stored(texts.mapInArrow(sets, "node long, shingles binary"), "shingle-sets")
+    ends = ends.join(nodes.select("node", "doc_id", "key"), "node")
+    sets = sets_of(rows, marks(ends.select("key")), width).dropDuplicates(["doc_id", "key"]).join(ends, ["doc_id", "key"])
+    known = stored(sets.select("node", "shingles"), "shingle-sets")
     both = (pairs.join(known.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(known.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"))
     return both.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
@@ -282,14 +307,17 @@ def link_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col: s
     chars = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = stored(shared_shingles(features, common, chars // range_chars + 1), "shared-shingles")
     nodes = stored(features.where("n > 0 and doc_id is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "key")).alias("first"), F.first("n").alias("n"), F.first("counts").alias("counts")).select("node", "first.*", "n", "counts"), "nodes")
+        F.min(F.struct("doc_id", "key")).alias("first"), F.first("n").alias("n"), F.first("counts").alias("counts"), F.first("fine").alias("fine")).select("node", "first.*", "n", "counts", "fine"), "nodes")
 
     pivots = shared.select("shingle", F.col("pivot").alias("node")).distinct()
     tops = pivots.groupBy("shingle").agg(F.min("node").alias("top"), F.count("*").alias("salted")).where("salted > 1")
     star = shared.select(F.col("pivot").alias("a"), F.col("node").alias("b")).union(pivots.join(tops, "shingle").select("top", "node"))
-    links = stored(verified(stored(in_reach(star.where("a != b").distinct(), nodes, percent), "star-pairs"), nodes, rows, percent, width), "near-links")
+    star_pairs = stored(in_reach(star.where("a != b").distinct(), nodes, percent), "star-pairs")
+    links = stored(verified(star_pairs, nodes, rows, percent, width), "near-links")
     components = connected(links)
-    rest = stored(pairs_across(shared, nodes, components, percent), "pairs-across")
+    tested = star_pairs.select("a", "b").union(star_pairs.select("b", "a"))
+    rest = pairs_across(shared, nodes, components, percent).join(tested, ["a", "b"], "left_anti")
+    rest = stored(in_reach(rest, nodes, percent), "pairs-across")
     if not rest.isEmpty():
         components = connected(links.union(verified(rest, nodes, rows, percent, width)))
 
