@@ -38,11 +38,15 @@ class PrefixEncoder:
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        self.pieces = {model.id_to_piece(i): i for i in plain}
+        self.codes = {model.id_to_piece(i): array("i", [i]).tobytes() for i in plain}
         self.scores = {model.id_to_piece(i): model.get_score(i) for i in plain}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        # For each prefix of a piece, the longest piece that ends it, and for each piece the next shorter one within its end.
+        tail = lambda s, skip: next((s[k:] for k in range(skip, len(s)) if s[k:] in self.codes), "")
+        self.ending = {p: tail(p, 0) for p in {c[:k] for c in self.codes for k in range(len(c) + 1)}}
+        self.shorter = {c: tail(c, 1) for c in self.codes}
         self.text = {i: model.id_to_piece(i).replace(SPACE, " ").encode() for i in plain} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
-        self.longest, self.keep, self.words = max(map(len, self.pieces)), keep, {}
+        self.keep, self.words, self.older = keep, {}, {}
         self.apart = lru_cache(1 << 18)(lambda a, b: self.merge(a + b) == [a, b])
         self.whole = lru_cache(None)(lambda a: self.merge(a) == [a])
 
@@ -65,24 +69,31 @@ class PrefixEncoder:
 
     def encode_sorted(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Ids of distinct words in sorted order, as packed 32-bit integers."""
-        before, states = "", [(b"", "")]  # for each prefix: its ids and its last piece, or None where no piece ends
+        # For each prefix: its ids and its last piece, or None where no piece ends; and its longest end that begins a piece.
+        before, states, begun = "", [(b"", "")], [""]
         for word in words:
             n = 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 n += 1
-            del states[n + 1:]
+            del states[n + 1:], begun[n + 1:]
             for end in range(n + 1, len(word) + 1):
-                state = None
-                for start in range(max(0, end - self.longest), end):
-                    piece, left = word[start:end], states[start]
-                    if left and piece in self.pieces and self.whole(piece) and (not left[1] or self.apart(left[1], piece)):
-                        state = left[0] + array("i", [self.pieces[piece]]).tobytes(), piece
+                letter, state = word[end - 1], None
+                start = begun[-1] + letter
+                while start not in self.ending:
+                    start = start[1:]
+                piece = self.ending[start]
+                while piece:
+                    left = states[end - len(piece)]
+                    if left and self.whole(piece) and (not left[1] or self.apart(left[1], piece)):
+                        state = left[0] + self.codes[piece], piece
                         break
-                if not state and word[end - 1] not in self.pieces:  # unknown characters are spelled in bytes and never merge
-                    state = states[end - 1][0] + array("i", [self.bytes[b] for b in word[end - 1].encode()]).tobytes(), ""
+                    piece = self.shorter[piece]
+                if not state and letter not in self.codes:  # unknown characters are spelled in bytes and never merge
+                    state = states[end - 1][0] + array("i", [self.bytes[b] for b in letter.encode()]).tobytes(), ""
                 states.append(state)
+                begun.append(start)
             before = word
             yield word, states[-1][0]
 
@@ -99,9 +110,11 @@ class PrefixEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         # No piece has a space after another character, so a word with the spaces before it stands for itself.
         split = [re.findall(" +[^ ]*", " " + t.replace(SPACE, " ")) if t else [] for t in texts]
-        if len(self.words) > self.keep:
-            self.words = {}
-        new = {w: w.replace(" ", SPACE) for w in set().union(*split) - self.words.keys()} if split else {}
+        if len(self.words) > self.keep:  # words met again since the last change stay known
+            self.words, self.older = {}, self.words
+        unknown = set().union(*split) - self.words.keys()
+        self.words.update((w, self.older[w]) for w in unknown & self.older.keys())
+        new = {w: w.replace(" ", SPACE) for w in unknown - self.older.keys()}
         codes = dict(self.encode_sorted(sorted(new.values())))
         self.words.update((w, codes[marked]) for w, marked in new.items())
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
