@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from fleetlens.plans import checks, faults, fleet, history, incremental, loads, marts, nightly, staging, status
+from fleetlens.plans import checks, faults, fleet, history, incremental, loads, marts, nightly, operations, staging, status
 
-MODULES = [staging, marts, history, checks, status, loads, incremental, faults, fleet, nightly]
+MODULES = [staging, marts, history, checks, status, loads, incremental, faults, fleet, nightly, operations]
 
 
 def jobs() -> dict:

@@ -63,21 +63,13 @@ cr AS (SELECT turbine_id, CAST(measurement_at AS DATE) AS metric_date, count(*)
        FROM k WHERE severity = 'Critical' GROUP BY 1, 2),
 vol AS (SELECT turbine_id, CAST(measurement_at AS DATE) AS metric_date, count(*) AS n,
                sum({_Z.format(v='power_corrected_mw')}) AS total FROM f GROUP BY 1, 2),
-u AS (SELECT turbine_id, metric_date, n AS tc, total, NULL AS pa, NULL AS va, NULL AS cr FROM vol
-      UNION ALL SELECT turbine_id, metric_date, NULL, NULL, n, NULL, NULL FROM pa
-      UNION ALL SELECT turbine_id, metric_date, NULL, NULL, NULL, n, NULL FROM va
-      UNION ALL SELECT turbine_id, metric_date, NULL, NULL, NULL, NULL, n FROM cr),
-g AS (SELECT turbine_id, metric_date, CAST(coalesce(sum(tc), 0) AS BIGINT) AS telemetry_count,
-             sum(total) AS total_power_mw, CAST(coalesce(sum(pa), 0) AS BIGINT) AS power_anomalies,
-             CAST(coalesce(sum(va), 0) AS BIGINT) AS vibration_anomalies,
-             CAST(coalesce(sum(cr), 0) AS BIGINT) AS critical_readings
-      FROM u GROUP BY turbine_id, metric_date)
-SELECT turbine_id, metric_date, telemetry_count, total_power_mw,
-       total_power_mw / NULLIF(telemetry_count, 0) AS average_power_per_turbine,
-       power_anomalies, vibration_anomalies, critical_readings,
-       CASE WHEN critical_readings > 0 THEN 'critical'
-            WHEN power_anomalies + vibration_anomalies > 0 THEN 'watch' ELSE 'ok' END AS health
-FROM g"""
+j AS (SELECT vol.turbine_id, vol.metric_date, vol.n, vol.total, pa.n AS pa, va.n AS va, cr.n AS cr
+      FROM vol LEFT JOIN pa USING (turbine_id, metric_date) LEFT JOIN va USING (turbine_id, metric_date)
+      LEFT JOIN cr USING (turbine_id, metric_date) WHERE vol.turbine_id IS NOT NULL)
+SELECT turbine_id, metric_date, CAST(n AS BIGINT) AS telemetry_count, total AS total_power_mw,
+       CAST(coalesce(pa, 0) AS BIGINT) AS power_anomalies, CAST(coalesce(va, 0) AS BIGINT) AS vibration_anomalies,
+       CAST(coalesce(cr, 0) AS BIGINT) AS critical_readings
+FROM j"""
 
 HEALTH_MEASURES = ["telemetry_count", "total_power_mw", "power_anomalies", "vibration_anomalies",
                    "critical_readings"]
@@ -96,9 +88,8 @@ def turbine_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each source is aggregated to (turbine, day) on its own, then the parts
     are unioned and summed per (turbine, day); a union and one aggregate
-    replace a chain of outer joins, and a NULL turbine id stays one group.
-    ``health`` is critical with any critical status reading, watch with an
-    anomaly, otherwise ok.
+    replace a chain of joins. Only days on which the turbine has fact rows
+    are listed, and readings without a turbine id are left out.
     """
     run = Run(spark, data_dir, "health")
     fact = run.fact()
@@ -118,17 +109,8 @@ def turbine_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         _measures(critical, critical_readings=F.col("n")),
     ]
     unioned = reduce(lambda a, b: a.unionByName(b), parts)
-    card = unioned.groupBy("turbine_id", "metric_date").agg(
-        F.coalesce(F.sum("telemetry_count"), F.lit(0)).alias("telemetry_count"),
-        F.sum("total_power_mw").alias("total_power_mw"),
-        F.coalesce(F.sum("power_anomalies"), F.lit(0)).alias("power_anomalies"),
-        F.coalesce(F.sum("vibration_anomalies"), F.lit(0)).alias("vibration_anomalies"),
-        F.coalesce(F.sum("critical_readings"), F.lit(0)).alias("critical_readings"))
-    health = (F.when(F.col("critical_readings") > 0, F.lit("critical"))
-              .when((F.col("power_anomalies") + F.col("vibration_anomalies")) > 0, F.lit("watch"))
-              .otherwise(F.lit("ok")))
-    return card.select(
-        "turbine_id", "metric_date", "telemetry_count", "total_power_mw",
-        F.try_divide(F.col("total_power_mw"), F.nullif(F.col("telemetry_count"), F.lit(0)).cast("double"))
-        .alias("average_power_per_turbine"),
-        "power_anomalies", "vibration_anomalies", "critical_readings", health.alias("health"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    card = unioned.where(F.col("turbine_id").isNotNull()).groupBy("turbine_id", "metric_date").agg(
+        F.sum("telemetry_count").alias("telemetry_count"), F.sum("total_power_mw").alias("total_power_mw"),
+        total("power_anomalies"), total("vibration_anomalies"), total("critical_readings"))
+    return card.where(F.col("telemetry_count").isNotNull())

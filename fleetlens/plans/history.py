@@ -91,13 +91,10 @@ usable AS (SELECT *, CAST(floor(wind_speed_ms) AS BIGINT) AS wind_bin FROM rv
            WHERE model IS NOT NULL AND wind_speed_ms IS NOT NULL AND power_output_kw IS NOT NULL
              AND NOT isnan(power_output_kw)),
 curve AS (SELECT model, wind_bin, avg(power_output_kw) AS expected FROM usable GROUP BY 1, 2),
-d AS (SELECT u.turbine_id, u.model, CAST(u.measurement_at AS DATE) AS metric_date,
-             CAST(count(*) AS BIGINT) AS readings, sum(u.power_output_kw) AS actual_power_kw,
-             sum(c.expected) AS expected_power_kw
-      FROM usable u JOIN curve c ON u.model = c.model AND u.wind_bin = c.wind_bin GROUP BY 1, 2, 3)
-SELECT turbine_id, model, metric_date, readings, actual_power_kw, expected_power_kw,
-       actual_power_kw / NULLIF(expected_power_kw, 0) AS performance_ratio,
-       coalesce(actual_power_kw / NULLIF(expected_power_kw, 0) < 0.9, false) AS underperforming
+d AS (SELECT u.turbine_id, CAST(u.measurement_at AS DATE) AS metric_date, CAST(count(*) AS BIGINT) AS scored,
+             sum(u.power_output_kw) AS actual_kw, sum(c.expected) AS expected_kw
+      FROM usable u JOIN curve c ON u.model = c.model AND u.wind_bin = c.wind_bin GROUP BY 1, 2)
+SELECT turbine_id, metric_date, scored, actual_kw, expected_kw, actual_kw / NULLIF(expected_kw, 0) AS performance_ratio
 FROM d"""
 
 READINGS_WITH_ASSETS_SQL = f"""WITH {STAGED_CTES}, {staged_assets_cte('a')}
@@ -199,34 +196,23 @@ def learned_power_curve_by_model(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(path)
 
 
-# Share of the learned curve below which a turbine-day counts as underperforming.
-UNDERPERFORMANCE_RATIO = 0.9
-
-
 def underperforming_turbine_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each turbine-day's measured power against its model's learned curve.
+    """Each turbine-day's measured power against the learned curve of its model.
 
-    Readings with a model, wind and power are scored against the curve bin
-    of their wind speed; per turbine, model and UTC day the job reports both
-    sums, their ratio and whether the ratio falls below the threshold.
+    Readings with a model, wind and power are summed once by turbine, day,
+    model and wind bin. The curve and the comparison both come from that
+    small table, so no reading is shuffled by model.
     """
-    run = Run(spark, data_dir, "underperformance")
-    rv = _versioned(run)
-    curve = power_curve(rv)
+    rv = _versioned(Run(spark, data_dir, "underperformance"))
     usable = rv.where(F.col("model").isNotNull() & F.col("wind_speed_ms").isNotNull()
                       & nan_to_null("power_output_kw").isNotNull())
-    scored = usable.withColumn("wind_bin", F.floor("wind_speed_ms").cast("long")).join(
-        curve.select("model", "wind_bin", "expected_power_kw"), ["model", "wind_bin"], "inner")
-    daily = scored.groupBy("turbine_id", "model", F.to_date("measurement_at").alias("metric_date")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum("power_output_kw").alias("actual_power_kw"),
-        F.sum("expected_power_kw").alias("expected_power_kw"))
-    ratio = F.try_divide(F.col("actual_power_kw"), F.nullif(F.col("expected_power_kw"), F.lit(0.0)))
-    return (daily.withColumn("performance_ratio", ratio)
-            .withColumn("underperforming", F.coalesce(F.col("performance_ratio") < F.lit(UNDERPERFORMANCE_RATIO),
-                                                      F.lit(False)))
-            .select("turbine_id", "model", "metric_date", "readings", "actual_power_kw", "expected_power_kw",
-                    "performance_ratio", "underperforming"))
+    bins = usable.groupBy("turbine_id", F.to_date("measurement_at").alias("metric_date"), "model",
+                          F.floor("wind_speed_ms").cast("long").alias("wind_bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("power_output_kw").alias("kw"))
+    curve = bins.groupBy("model", "wind_bin").agg((F.sum("kw") / F.sum("n")).alias("expected"))
+    daily = bins.join(curve, ["model", "wind_bin"]).groupBy("turbine_id", "metric_date").agg(
+        F.sum("n").alias("scored"), F.sum("kw").alias("actual_kw"), F.sum(F.col("n") * F.col("expected")).alias("expected_kw"))
+    return daily.withColumn("performance_ratio", F.try_divide("actual_kw", F.nullif("expected_kw", F.lit(0.0))))
 
 
 def readings_with_assets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import anomalies, calendar, cleaning, facts, metrics
-from fleetlens.plans.checks import quality_report
+from fleetlens.plans.checks import report_on
 from fleetlens.plans.common import AS_OF, BACKFILL_LOOKBACK_DAYS, Run
 from fleetlens.plans.history import snapshot_register
 from fleetlens.plans.loads import load_landing, widen_integers
@@ -72,8 +72,37 @@ def nightly_build(spark: SparkSession, data_dir: str) -> DataFrame:
          store.replace_table(metrics.metrics(stored_fact, by=["turbine_id"], grain="day"), daily_path))
 
     report_path = run.path("checks/quality_report")
-    report = quality_report(spark, data_dir)
+    staged_assets_path = run.path("staging/stg_turbine_assets")
+    raw_assets = spark.read.parquet(assets_path)
+    keep("stage_assets", staged_assets_path, store.replace_table(cleaning.stage_assets(raw_assets), staged_assets_path))
+    staged = store.read_partitioned(spark, staged_path)
+    report = report_on(raw_assets, spark.read.parquet(staged_assets_path), staged, cleaning.performance(staged), stored_fact)
     keep("quality_report", report_path, store.replace_table(report, report_path))
     failed = spark.read.parquet(report_path).where(F.col("status") == F.lit("fail")).count()
     keep("quality_report_failed_checks", report_path, failed)
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
+
+
+def gateway_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the telemetry tables from the landed gateway files and check the tables just built.
+
+    Malformed lines go to the quarantine and move no check. ``rows_checked``
+    is the size of the table that a check's name begins with.
+    """
+    run = Run(spark, data_dir, "gateway-build")
+
+    def kept(name: str, df: DataFrame) -> DataFrame:
+        path = run.path(name)
+        store.replace_table(df, path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    files = spark.read.parquet(load_landing(run)["telemetry"]).select(*tables.TELEMETRY_SCHEMA.fieldNames())
+    raw_assets = kept("raw/turbine_assets", widen_integers(run.raw("turbine_assets")))
+    staged = kept("staging/stg_turbine_telemetry", cleaning.stage_telemetry(files, AS_OF, BACKFILL_LOOKBACK_DAYS))
+    performance = kept("marts/turbine_performance", cleaning.performance(staged))
+    built = {"raw_assets": raw_assets, "staged_assets": kept("staging/stg_turbine_assets", cleaning.stage_assets(raw_assets)),
+             "staged_telemetry": staged, "performance": performance,
+             "fact": kept("marts/fct_turbine_telemetry_v2", facts.fact(performance, version=2))}
+    sizes = F.create_map(*[F.lit(x) for name, df in built.items() for x in (name, df.count())])
+    return report_on(*built.values()).select(
+        "check_name", sizes[F.substring_index("check_name", ".", 1)].cast("long").alias("rows_checked"), "failures", "status")

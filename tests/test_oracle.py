@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, data_dir, rows_of_spark, rows_of_sql
-from fleetlens.plans import checks, fleet, history, incremental, loads, marts, staging, status
+from fleetlens.plans import checks, fleet, history, incremental, loads, marts, operations, staging, status
 
 JOBS = {
     staging: ["stage_telemetry", "backfill_staged_telemetry", "stage_assets", "turbine_performance"],
@@ -20,6 +20,7 @@ JOBS = {
     status: ["classify_reading_status", "status_counts_by_turbine_day"],
     loads: ["load_telemetry_files", "quarantine_malformed_lines", "load_asset_register", "load_code_lookup"],
     fleet: ["turbine_health_daily"],
+    operations: ["energy_by_turbine_day", "silent_periods"],
     incremental: ["incremental_stage_telemetry", "incremental_fact_v2", "upsert_late_readings",
                   "lost_late_readings", "corrected_readings"],
 }
