@@ -11,7 +11,9 @@ sets. Points that meet form R-trees, whose corners rule out whole pages.
 Pairs that survive are verified on the shingles themselves.
 
 First every node is only compared with one other under each shingle, which
-joins clusters of near copies without listing their pairs. Then all pairs
+joins clusters of near copies without listing their pairs: once with the same
+few nodes, then with one drawn for each shingle, as members of a loose cluster
+need not be close to its first. Then all pairs
 under a shingle that still lie in different components are searched, so no
 link between components is missed.
 """
@@ -166,9 +168,22 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, components: np.ndarray, bl
                 yield int(i), int(j)
 
 
+def with_components(shared: DataFrame, components: DataFrame) -> DataFrame:
+    rows = shared.select("shingle", "node").join(components, "node", "left")
+    return rows.withColumn("component", F.coalesce("component", "node"))
+
+
+def drawn_pairs(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """Nodes with one drawn for each of their shingles, where the two lie in different components: a < b."""
+    rows = with_components(shared, components)
+    drawn = rows.groupBy("shingle").agg(F.min_by(F.struct("node", "component"), F.xxhash64("shingle", "node")).alias("drawn"))
+    across = rows.join(drawn, "shingle").where("component != drawn.component")
+    return across.select(F.least("node", "drawn.node").alias("a"), F.greatest("node", "drawn.node").alias("b")).distinct()
+
+
 def pairs_across(shared: DataFrame, nodes: DataFrame, components: DataFrame, percent: int, block: int = 2048) -> DataFrame:
     """All pairs of nodes under a common shingle that may link and lie in different components: a, b."""
-    rows = shared.select("shingle", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rows = with_components(shared, components)
     mixed_groups = rows.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("met")).where("lo != hi")
     # A large group is cut into blocks, and each two blocks meet in a task of their own.
     blocks = F.ceil(F.col("met") / block).cast("long")
@@ -316,6 +331,10 @@ def link_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col: s
     links = stored(verified(star_pairs, nodes, rows, percent, width), "near-links")
     components = connected(links)
     tested = star_pairs.select("a", "b").union(star_pairs.select("b", "a"))
+    drawn = stored(in_reach(drawn_pairs(shared, components).join(tested, ["a", "b"], "left_anti"), nodes, percent), "drawn-pairs")
+    links = stored(links.union(verified(drawn, nodes, rows, percent, width)), "near-links")
+    components = connected(links)
+    tested = tested.union(drawn.select("a", "b"))
     rest = pairs_across(shared, nodes, components, percent).join(tested, ["a", "b"], "left_anti")
     rest = stored(in_reach(rest, nodes, percent), "pairs-across")
     if not rest.isEmpty():
