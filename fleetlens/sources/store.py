@@ -3,13 +3,18 @@
 Plain Parquet has no ``MERGE``, so an upsert reads only the day partitions an
 increment touches, removes the rows whose key the increment carries, adds the
 increment and rewrites those days with dynamic partition overwrite. Other
-days keep their files. Merged days are first written to a staging folder,
-which makes a failed run leave the stored table as it was and lets a retry
-start over.
+days keep their files.
+
+Merged days are first written to a staging folder. A small file in the table
+then names that folder and its days, which commits the merge: from then on
+readers take these days from staging, until they are all copied into the
+table. A run that dies before leaves the table as it was; one that dies after
+is finished by the next merge.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -21,6 +26,13 @@ from pyspark.sql import types as T
 from fleetlens.operators.facts import ContractError, enforce_contract
 
 DAY_COLUMN = "metric_day"
+MERGE_FILE = "_merge.json"
+
+
+def _file(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it wants it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> int:
@@ -67,24 +79,34 @@ def write_partitioned(df: DataFrame, path: str, ts: str = "measurement_at", clus
     return int(obs.get.get("rows", 0))
 
 
+def _in_days(days: list[str]) -> F.Column:
+    """Rows of the named day partitions; "" is the one of rows without a time."""
+    return F.coalesce(F.col(DAY_COLUMN).cast("string"), F.lit("")).isin(days)
+
+
+def read_days(spark: SparkSession, path: str) -> DataFrame:
+    """A day-partitioned table with its day column; days of an unfinished merge come from its staging folder."""
+    df = spark.read.parquet(path)
+    merge = unfinished_merge(spark, path)
+    if merge:
+        df = df.where(~_in_days(merge["days"])).unionByName(spark.read.parquet(merge["staging"]))
+    return df
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a day-partitioned table back, without its partition column."""
-    df = spark.read.parquet(path)
+    df = read_days(spark, path)
     return df.select(*schema.fieldNames()) if schema is not None else df.drop(DAY_COLUMN)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file(spark, path)
     return fs.exists(hpath)
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when a stored table holds files or partitions (an empty write leaves only markers)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file(spark, path)
     if not fs.exists(hpath):
         return False
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
@@ -110,18 +132,27 @@ def high_water_mark(df: DataFrame, ts: str = "measurement_at"):
 
 def stored_days(spark: SparkSession, path: str) -> list[str]:
     """Day partitions of a stored table, from the folder listing (no data read)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file(spark, path)
     prefix = f"{DAY_COLUMN}="
-    days = []
+    days = {day for day in (unfinished_merge(spark, path) or {"days": []})["days"] if day}
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix) and name[len(prefix):][:1].isdigit():
-            days.append(name[len(prefix):])
+            days.add(name[len(prefix):])
     return sorted(days)
 
 
+def batches(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the completely written ``batch_id=N`` folders under a path, in order."""
+    fs, hpath = _file(spark, path)
+    if not fs.exists(hpath):
+        return []
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(int(n.removeprefix("batch_id=")) for n in names
+                  if n.startswith("batch_id=") and fs.exists(done(f"{path}/{n}/_SUCCESS")))
+
+
 def stored_high_water_mark(spark: SparkSession, path: str, ts: str = "measurement_at"):
     """Greatest ``ts`` of a day-partitioned table, reading only its newest day.
 
@@ -132,10 +163,46 @@ def stored_high_water_mark(spark: SparkSession, path: str, ts: str = "measuremen
     days = stored_days(spark, path)
     if not days:
         return None
-    newest = spark.read.parquet(path).where(F.col(DAY_COLUMN) == F.lit(days[-1]).cast("date"))
+    newest = read_days(spark, path).where(F.col(DAY_COLUMN) == F.lit(days[-1]).cast("date"))
     return high_water_mark(newest, ts)
 
 
+def unfinished_merge(spark: SparkSession, path: str) -> dict | None:
+    """The staging folder and days of a committed merge that is not copied into the table yet."""
+    fs, hpath = _file(spark, f"{path}/{MERGE_FILE}")
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    try:
+        return json.loads(text) or None
+    except ValueError:
+        # Cut off while being written: the merge was not committed, or its copy was complete.
+        return None
+
+
+def _note_merge(spark: SparkSession, path: str, merge: dict) -> None:
+    fs, hpath = _file(spark, f"{path}/{MERGE_FILE}")
+    stream = fs.create(hpath, True)
+    try:
+        stream.writeBytes(json.dumps(merge))
+    finally:
+        stream.close()
+
+
+def finish_merge(spark: SparkSession, path: str, ts: str = "measurement_at", cluster_by: str = "turbine_id") -> None:
+    """Copy the days of a committed merge into the table; copying them again changes nothing."""
+    merge = unfinished_merge(spark, path)
+    if merge:
+        (spark.read.parquet(merge["staging"]).sortWithinPartitions(DAY_COLUMN, cluster_by, ts)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(DAY_COLUMN).parquet(path))
+        _note_merge(spark, path, {})
+
+
 def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "telemetry_key",
                   ts: str = "measurement_at", cluster_by: str = "turbine_id",
                   staging_path: str | None = None,
@@ -151,6 +218,7 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
     such as "latest arrival wins". With ``unique_key`` an increment holding
     one key twice is refused before any write, for callers that give no
     order to choose between them. Returns the touched days and row counts.
+    A merge that an earlier run committed but did not finish is finished first.
     """
     if unique_key:
         repeated = delta.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
@@ -162,6 +230,7 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
         rows = write_partitioned(delta, path, ts, cluster_by)
         return {"days": None, "inserted": rows}
     check_same_schema(delta, stored_schema(spark, path))
+    finish_merge(spark, path, ts, cluster_by)
     columns = delta.columns
     # The increment feeds the day list, the range sample and the merge, so
     # it is computed once and kept (spilling to disk if needed).
@@ -172,23 +241,23 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
         days = [r[0] for r in delta.select(F.to_date(F.col(ts)).alias("d")).distinct().collect()]
         if not days:
             return {"days": [], "inserted": 0}
-        stored = spark.read.parquet(path).where(F.col(DAY_COLUMN).isin(days)).select(*columns)
+        names = ["" if day is None else str(day) for day in days]
+        stored = spark.read.parquet(path).where(_in_days(names)).select(*columns)
         merged = merge(stored, delta.select(*columns)) if merge else upsert(stored, delta, key)
         staging = staging_path or f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
         rows = write_partitioned(merged, staging, ts, cluster_by)
     finally:
         delta.unpersist()
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN).parquet(path))
+    _note_merge(spark, path, {"staging": staging, "days": names})
+    finish_merge(spark, path, ts, cluster_by)
     remove_staging(spark, staging)
-    return {"days": sorted(days), "rows_in_touched_days": rows}
+    return {"days": days, "rows_in_touched_days": rows}
 
 
 def remove_staging(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module wrote in the same call, once its data is committed."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    fs, hpath = _file(spark, path)
+    fs.delete(hpath, True)
 
 
 def upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:

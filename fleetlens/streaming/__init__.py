@@ -7,6 +7,7 @@ from fleetlens.streaming.pipeline import (
     landing_sink,
     landing_stream,
     last_seen,
+    newest_version,
     readings_stream,
     refresh_window_metrics,
     replace_rows_sink,
@@ -19,7 +20,7 @@ from fleetlens.streaming.pipeline import (
 )
 
 __all__ = [
-    "anomaly_sink", "append_batches", "fact_batch", "landing_sink", "landing_stream", "last_seen",
+    "anomaly_sink", "append_batches", "fact_batch", "landing_sink", "landing_stream", "last_seen", "newest_version",
     "readings_stream", "refresh_window_metrics", "replace_rows_sink", "run_to_end", "stage_stream", "start", "stored_fact",
     "upsert_sink", "window_metrics_stream",
 ]

@@ -129,7 +129,7 @@ def refresh_window_metrics(spark: SparkSession, fact_path: str, metrics_path: st
     """
     if days == [] or not store.has_data(spark, fact_path):
         return
-    fact = spark.read.parquet(fact_path)
+    fact = store.read_days(spark, fact_path)
     if days is not None:
         fact = fact.where(F.col(store.DAY_COLUMN).isin(days))
     w = F.window("measurement_at", "1 day")
@@ -165,7 +165,7 @@ def upsert_sink(spark: SparkSession, fact_path: str, as_of: datetime, lookback_d
 
 def stored_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The stream-maintained fact in version 2 column order."""
-    return spark.read.parquet(fact_path).select(*facts.FACT_V2_COLUMNS)
+    return store.read_partitioned(spark, fact_path).select(*facts.FACT_V2_COLUMNS)
 
 
 def window_metrics_stream(facts_stream: DataFrame, delay: str = EVENT_DELAY) -> DataFrame:
@@ -196,17 +196,31 @@ def last_seen(stream: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_received_at"))
 
 
+def newest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version that ``replace_rows_sink`` wrote (before a batch), or None."""
+    done = [n for n in store.batches(spark, path) if before is None or n < before]
+    return spark.read.parquet(f"{path}/batch_id={done[-1]}") if done else None
+
+
 def replace_rows_sink(spark: SparkSession, path: str, key: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink for update-mode aggregates: updated keys replace their stored rows."""
+    """``foreachBatch`` sink for update-mode aggregates: updated keys replace their stored rows.
+
+    Batch N writes a version of its own from the one before it, so a batch
+    that dies and is replayed still finds all other rows. Read the result
+    with ``newest_version``. Of the versions written by this sink the last
+    two stay.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        staging = f"{path}_v{batch_id}"
-        if store.has_data(spark, path):
-            merged = store.upsert(spark.read.parquet(path), batch, key)
-        else:
-            merged = batch
-        merged.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-        store.remove_staging(spark, staging)
+        stored = newest_version(spark, path, before=batch_id)
+        merged = batch if stored is None else store.upsert(stored, batch, key)
+        version = f"{path}/batch_id={batch_id}"
+        merged.write.mode("overwrite").parquet(version)
+        if version not in written:
+            written.append(version)
+        if len(written) > 2:
+            store.remove_staging(spark, written.pop(0))
     return write
 
 

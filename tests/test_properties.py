@@ -284,7 +284,7 @@ def test_window_metrics_stream_matches_batch(spark):
     keyed = streaming.window_metrics_stream(stream, "400 days").withColumn(
         "window_key", F.concat_ws("|", F.coalesce("turbine_id", F.lit("<null>")), F.col("window_start").cast("string")))
     streaming.run_to_end(streaming.start(keyed, f"{out}/checkpoint", sink=sink, output_mode="update"))
-    got = spark.read.parquet(f"{out}/metrics").drop("window_key")
+    got = streaming.newest_version(spark, f"{out}/metrics").drop("window_key")
     want = metrics.metrics(fact, by=["turbine_id"], grain="day")
     assert got.count() == want.count()
     assert got.agg(F.sum("telemetry_count")).first()[0] == fact.count()
