@@ -32,6 +32,8 @@ from fleetlens.llm.common import BASE, from_planes, mixed, planes, row_key, stor
 
 #: Groups that shingles are hashed into: a few for the trees, many for single pairs.
 GROUPS, FINE_GROUPS = 64, 1024
+#: Times that nodes are compared with drawn ones before all pairs are searched. It changes the work, not the result.
+DRAWS = 2
 #: Bits of the bitmap that picks texts to verify: 2 MB, whatever the corpus.
 MARKS = 1 << 24
 FEATURES = "doc_id long, key long, node long, n long, counts binary, fine binary, prefix binary"
@@ -173,10 +175,10 @@ def with_components(shared: DataFrame, components: DataFrame) -> DataFrame:
     return rows.withColumn("component", F.coalesce("component", "node"))
 
 
-def drawn_pairs(shared: DataFrame, components: DataFrame) -> DataFrame:
+def drawn_pairs(shared: DataFrame, components: DataFrame, seed: int = 0) -> DataFrame:
     """Nodes with one drawn for each of their shingles, where the two lie in different components: a < b."""
     rows = with_components(shared, components)
-    drawn = rows.groupBy("shingle").agg(F.min_by(F.struct("node", "component"), F.xxhash64("shingle", "node")).alias("drawn"))
+    drawn = rows.groupBy("shingle").agg(F.min_by(F.struct("node", "component"), F.xxhash64("shingle", "node", F.lit(seed))).alias("drawn"))
     across = rows.join(drawn, "shingle").where("component != drawn.component")
     return across.select(F.least("node", "drawn.node").alias("a"), F.greatest("node", "drawn.node").alias("b")).distinct()
 
@@ -305,6 +307,16 @@ def connected(links: DataFrame) -> DataFrame:
     return components
 
 
+def connected_further(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links; only links between different components are searched again."""
+    of = lambda end: components.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
+    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+    joined = connected(between.where("a != b").distinct()).select(F.col("node").alias("component"), F.col("component").alias("to"))
+    new = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(components, "node", "left_anti")
+    known = components.select("node", "component").union(new.select("node", F.col("node").alias("component")))
+    return stored(known.join(joined, "component", "left").select("node", F.coalesce("to", "component").alias("component")), "components")
+
+
 def link_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col: str = "doc_id", text_col: str = "text",
                    range_chars: int = 40_000_000, with_key: bool = False) -> DataFrame:
     """One row for each input row: doc_id, n_shingles, component_id (smallest identifier reachable by links).
@@ -331,14 +343,14 @@ def link_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col: s
     links = stored(verified(star_pairs, nodes, rows, percent, width), "near-links")
     components = connected(links)
     tested = star_pairs.select("a", "b").union(star_pairs.select("b", "a"))
-    drawn = stored(in_reach(drawn_pairs(shared, components).join(tested, ["a", "b"], "left_anti"), nodes, percent), "drawn-pairs")
-    links = stored(links.union(verified(drawn, nodes, rows, percent, width)), "near-links")
-    components = connected(links)
-    tested = tested.union(drawn.select("a", "b"))
+    for draw in range(DRAWS):
+        drawn = stored(in_reach(drawn_pairs(shared, components, draw).join(tested, ["a", "b"], "left_anti"), nodes, percent), "drawn-pairs")
+        components = connected_further(components, stored(verified(drawn, nodes, rows, percent, width), "near-links"))
+        tested = tested.union(drawn.select("a", "b"))
     rest = pairs_across(shared, nodes, components, percent).join(tested, ["a", "b"], "left_anti")
     rest = stored(in_reach(rest, nodes, percent), "pairs-across")
     if not rest.isEmpty():
-        components = connected(links.union(verified(rest, nodes, rows, percent, width)))
+        components = connected_further(components, stored(verified(rest, nodes, rows, percent, width), "near-links"))
 
     labels = nodes.join(components, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = components.join(labels, "component").select("node", "component_id")
