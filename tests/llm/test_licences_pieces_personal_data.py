@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -36,6 +37,21 @@ def test_licences(spark):
     assert got[3].best_score == 0 and got[1].best_score == 1 and got[1].n_notices == 1
 
 
+def test_whole_notices_and_texts_of_neighbouring_licences(spark):
+    # Made-up documents around public notices.
+    named = licence_match.TEMPLATES
+    wrap = lambda t: "\n".join(f" * {line}" for line in textwrap.wrap(t, 70))
+    cases = [("MIT", wrap(named["MIT"][3])), ("MIT", "Copyright 2021 Foo. Released under the MIT License."), ("MIT", named["MIT"][-1]),
+             ("GPL-3.0", wrap(named["GPL-3.0"][2])), ("GPL-2.0", wrap(named["GPL-2.0"][-2])), ("AGPL-3.0", named["AGPL-3.0"][2]), ("LGPL-2.1", named["LGPL-2.1"][4]),
+             ("MPL-2.0", named["MPL-2.0"][1]), ("Apache-2.0", wrap(named["Apache-2.0"][2])), ("BSD-2-Clause", wrap(named["BSD-2-Clause"][1])),
+             ("BSD-3-Clause", named["BSD-3-Clause"][2]), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+             ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+             *((name, texts[0]) for name, texts in licence_match.full_texts().items())]
+    rows = [(i, f"We went to the sea and saw the old boats there. {text}\nThe boats of the town were in use for many years.") for i, (_, text) in enumerate(cases)]
+    got = {r.doc_id: (r.licences, r.n_notices) for r in licence_match.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(len(cases))] == [([name], 1) for name, _ in cases]
+
+
 def luhn(digits):
     return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
