@@ -1,11 +1,12 @@
 """Personal data in texts, in DataFrame expressions only.
 
 Fixed patterns find the seeds: e-mail and IP addresses, card and phone
-numbers. The words around the seeds induce contexts. Contexts and the
-identifier-like words standing in them form a graph, on which trust spreads
-in rounds: a context is trusted by the share of its words that are, and a
-word by the best of its contexts. Contexts trusted enough mark further words
-that no fixed pattern recognises.
+numbers. The word before a seed and the word after it are each a context.
+Contexts and the identifiers standing in them form a graph, on which trust
+spreads in rounds: a context is trusted if nearly all of its identifiers are
+known, and makes the others known for the next round. A context that is not
+trusted passes nothing on, so no context gains from its own unknown words.
+Trusted contexts mark identifiers that no fixed pattern recognises.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ PATTERNS = {
 }
 #: Texts without a match of these have none of the patterns above.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
-#: Words that could name somebody: six characters or more, with a digit.
-CANDIDATE = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D0-9]*+[0-9])[^\x20\x09-\x0D]{6,}+"
+#: What could name somebody: seven digits or more, also in groups, or a word of six characters or more with a digit.
+CANDIDATE = (r"(?<![^\x20\x09-\x0D])(?:(?=(?:[().+\x20-]{0,3}[0-9]){7})[(+]{0,2}[0-9](?:[().+-]{0,2}\x20?[().+-]{0,2}[0-9])*+(?![^\x20\x09-\x0D.,;!?)])"
+             r"|(?=[^\x20\x09-\x0D0-9]*+[0-9])[^\x20\x09-\x0D]{6,}+)")
 SPAN = "array<struct<start:long,kind:int,end:long>>"
-WORDS = "array<struct<start:long,end:long,left:string,word:string,right:string>>"
+PLACED = "array<struct<start:long,kind:int,end:long,match:string,before:string,after:string>>"
+WORDS = "array<struct<start:long,kind:int,end:long,word:long,left:long,right:long>>"
 
 
 def _placed(matches: Column, item, kind: str) -> Column:
@@ -67,42 +70,47 @@ def _scan(docs: DataFrame, id_col: str, text_col: str, carry: list[str]) -> Data
     out = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"), *carry)
     for k, kind in enumerate(KINDS):
         def span(at, match, before, after):
-            return F.struct(at.alias("start"), F.lit(k).alias("kind"), (at + F.length(match)).alias("end"), match.alias("match"))
+            return F.struct(at.alias("start"), F.lit(k).alias("kind"), (at + F.length(match)).alias("end"), match.alias("match"),
+                            F.right(before, F.lit(60)).alias("before"), F.substring(after, 1, 60).alias("after"))
 
-        def valid(s):
-            return _valid(kind, s["match"])
-
-        out = _with_matches(out, f"_{kind}", PATTERNS[kind], HINTS[kind], span,
-                            "array<struct<start:long,kind:int,end:long,match:string>>")
-        out = out.withColumn(f"_{kind}", F.transform(F.filter(f"_{kind}", valid),
-                                                     lambda s: F.struct(s["start"], s["kind"], s["end"])))
-    bare = lambda w: F.lower(F.regexp_replace(w, r"^[^\p{L}0-9=]+|[^\p{L}0-9=]+$", ""))
+        out = _with_matches(out, f"_{kind}", PATTERNS[kind], HINTS[kind], span, PLACED)
+        out = out.withColumn(f"_{kind}", F.filter(f"_{kind}", lambda s: _valid(kind, s["match"])))
 
     def word(at, match, before, after):
-        left = F.regexp_extract(F.right(before, F.lit(60)), r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)
-        right = F.regexp_extract(F.substring(after, 1, 60), r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+)", 1)
-        return F.struct(at.alias("start"), (at + F.length(match)).alias("end"), bare(left).alias("left"), match.alias("word"), bare(right).alias("right"))
+        return F.struct(at.alias("start"), F.lit(None).cast("int").alias("kind"), (at + F.length(match)).alias("end"), match.alias("match"),
+                        F.right(before, F.lit(60)).alias("before"), F.substring(after, 1, 60).alias("after"))
+
+    def in_context(s):
+        left = F.lower(F.regexp_extract(s["before"], r"([\p{L}0-9]+)[^\p{L}0-9]*$", 1))
+        right = F.lower(F.regexp_extract(s["after"], r"^[^\p{L}0-9]*([\p{L}0-9]+)", 1))
+        return F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), F.xxhash64(s["match"]).alias("word"),
+                        F.when(left != "", F.xxhash64(F.lit("left"), left)).alias("left"), F.when(right != "", F.xxhash64(F.lit("right"), right)).alias("right"))
 
-    out = _with_matches(out, "words", CANDIDATE, "[0-9]", word, WORDS)
-    seeds = F.array_sort(F.concat(*(F.col(f"_{k}") for k in KINDS)))
-    return stored(out.select(F.monotonically_increasing_id().alias("row"), "doc_id", seeds.cast(SPAN).alias("seeds"), "words", *carry), "personal-data")
+    out = _with_matches(out, "_other", CANDIDATE, "[0-9]", word, PLACED)
+    out = out.withColumn("_seeds", F.concat(*(F.col(f"_{k}") for k in KINDS)))
+    other = F.filter("_other", lambda w: ~F.exists("_seeds", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+    seeds = F.array_sort(F.transform("_seeds", lambda s: F.struct(s["start"], s["kind"], s["end"])).cast(SPAN))
+    words = F.transform(F.concat("_seeds", other), in_context).cast(WORDS)
+    return stored(out.select(F.monotonically_increasing_id().alias("row"), "doc_id", seeds.alias("seeds"), words.alias("words"), *carry), "personal-data")
 
 
 def learn_contexts(edges: DataFrame, rounds: int = 3, min_seeds: int = 5, trust: float = 0.8) -> DataFrame:
-    """Trusted contexts with the kind they mark: context, kind.
+    """Trusted contexts with the kind they mark: context, kind, trust.
 
     ``edges`` has distinct (context, word, kind), kind NULL where no fixed
     pattern knows the word. A context counts one word more than it has, so
-    rare ones stay doubtful, and needs ``min_seeds`` different known words.
+    rare ones stay doubtful, and needs ``min_seeds`` different words that a
+    fixed pattern knows.
     """
-    score = edges.withColumn("score", F.when(F.col("kind").isNull(), 0.0).otherwise(1.0))
+    def trusted(known: DataFrame) -> DataFrame:
+        return (known.groupBy("context").agg((F.count_if("known") / (F.count("*") + 1)).alias("trust"), F.count("kind").alias("seeds"), F.mode("kind", True).alias("kind"))
+                .where((F.col("trust") >= trust) & (F.col("seeds") >= min_seeds)).select("context", "kind", "trust"))
+
+    known = edges.withColumn("known", F.col("kind").isNotNull())
     for _ in range(rounds):
-        contexts = score.groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("context_score"))
-        words = score.join(contexts, "context").groupBy("word").agg(F.max("context_score").alias("word_score"))
-        score = stored(score.join(words, "word").select(
-            "context", "word", "kind", F.when(F.col("kind").isNull(), F.col("word_score")).otherwise(1.0).alias("score")), "context-scores")
-    return (score.groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"), F.count("kind").alias("seeds"), F.mode("kind", True).alias("kind"))
-            .where((F.col("trust") >= trust) & (F.col("seeds") >= min_seeds)).select("context", "kind"))
+        found = known.join(trusted(known).select("context"), "context", "left_semi").where("not known").select("word", F.lit(True).alias("found")).distinct()
+        known = stored(known.join(found, "word", "left").select("context", "word", "kind", (F.col("known") | F.col("found").isNotNull()).alias("known")), "known-words")
+    return trusted(known)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rounds: int = 3, min_seeds: int = 5,
@@ -116,15 +124,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     gives none. Columns in ``carry`` must not be called row, seeds or words.
     """
     found = _scan(docs, id_col, text_col, list(carry))
-    words = found.select("row", "seeds", F.explode("words").alias("w")).select("row", "seeds", "w.*")
-    known = F.filter("seeds", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    shape = F.regexp_replace(F.regexp_replace("word", "[0-9]+", "9"), r"\p{L}+", "a")
-    context = F.xxhash64(F.col("left"), F.col("right"), shape)
-    words = words.select("row", "start", "end", F.xxhash64("word").alias("word"), context.alias("context"), F.get(known, F.lit(0))["kind"].alias("kind"))
+    words = found.select("row", F.explode("words").alias("w")).select("row", "w.*")
+    words = words.select("row", "start", "end", "word", "kind", F.explode(F.array("left", "right")).alias("context")).where("context is not null")
     edges = words.groupBy("context", "word").agg(F.max("kind").alias("kind"))
     trusted = learn_contexts(edges, rounds, min_seeds, trust)
     new = (words.where("kind is null").join(trusted.withColumnRenamed("kind", "new_kind"), "context")
-           .groupBy("row").agg(F.collect_list(F.struct("start", F.col("new_kind").alias("kind"), "end")).cast(SPAN).alias("new")))
+           .groupBy("row", "start", "end").agg(F.max_by("new_kind", F.struct("trust", "new_kind")).alias("kind"))
+           .groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).cast(SPAN).alias("new")))
     spans = F.array_sort(F.concat("seeds", F.coalesce("new", F.array().cast(SPAN))))
     return found.join(new, "row", "left").select("doc_id", "seeds", spans.alias("spans"), *carry)
 

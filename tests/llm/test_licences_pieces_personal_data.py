@@ -91,3 +91,15 @@ def test_contexts_find_further_identifiers(spark):
     rows = [(i, f"so the card number: {n} on file was used") for i, n in enumerate([*cards, wrong])] + [(99, f"it made {wrong[::-1]} steps")]
     got = {x.doc_id: x.spans for x in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [tuple(s) for s in got[20]] == [(20, 2, 36)] and got[99] == []
+
+
+def test_contexts_pass_between_shapes_and_ignore_half_decoys(spark):
+    # All numbers here are made up for the test.
+    cards = [n for n in (f"4{i:015d}" for i in range(1, 9000)) if luhn(n)]
+    decoys = [n for n in (f"5{i:015d}" for i in range(1, 9000)) if not luhn(n)]
+    for size in (10, 200):
+        texts = [f"You can phone: +1-555-{100 + i}-{4000 + i} today" for i in range(20)] + ["Or phone: 555-123-4567, not now", "Or phone: 555 123 4568, not now"]
+        texts += [f"the entry {n} was stored" for pair in zip(cards[:size], decoys[:size]) for n in pair]
+        got = {x.doc_id: x for x in personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+        assert [[tuple(s) for s in got[i].spans] for i in (20, 21)] == [[(10, 3, 22)]] * 2
+        assert all(got[i].spans == got[i].seeds for i in range(22, len(texts)))
