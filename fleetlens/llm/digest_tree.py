@@ -1,11 +1,12 @@
-"""Exact deduplication: runs of text digests, merged up a tree of partitions.
+"""Exact deduplication: digests of texts, grouped up a tree of partitions.
 
-Every partition of the input makes one run of (digest, best identifier,
-count), sorted by digest. In each round the runs of neighbouring partitions
-are merged, ``fan_in`` at a time, until one remains for each digest. A run
+Every partition of the input makes one run: a row of (digest, best
+identifier, count) for each text it holds. In each round the runs of
+neighbouring partitions are grouped by digest, ``fan_in`` at a time, until one
+row remains for each digest. Runs are not sorted or merged in order: Spark's
+hash aggregation needs no order and spreads the digests over all tasks. A run
 holds a text once however often its partition repeats it, so a text that a
-third of all rows share still reaches each merging task only ``fan_in`` times.
-Each round spreads the digests over all tasks; none ever holds a whole run.
+third of all rows share still reaches each task only ``fan_in`` times a round.
 """
 
 from __future__ import annotations
