@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import digest_tree, licence_match, line_quality, page_text, personal_data, prefix_encoder, repeated_passages, sequence_packing, shingle_join, token_shards
+from fleetlens.llm import (digest_tree, hamming_links, licence_match, line_quality, page_text, personal_data, phrase_trie, pivot_clusters,
+                           prefix_encoder, repeated_passages, sequence_packing, shingle_join, token_shards)
 from fleetlens.llm.common import table, tokenizer_path
 from fleetlens.session import new_run_dir
 
@@ -68,3 +69,18 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its component of near copies: at least 75 % of five-word shingles in common."""
     return shingle_join.link_documents(table(spark, data_dir, "documents"), percent=75, width=5)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two or three words."""
+    return phrase_trie.collocations(table(spark, data_dir, "documents"))
+
+
+def near_vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector, how many others have a cosine of at least 0.95 with it, and its component of such links."""
+    return hamming_links.link_vectors(table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors in eight clusters after ten rounds, with distances and centroid digests."""
+    return pivot_clusters.cluster(table(spark, data_dir, "embeddings"), clusters=8, rounds=10)
