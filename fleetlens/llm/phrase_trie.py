@@ -1,11 +1,11 @@
 """Phrases of two or three words that occur together more often than their parts suggest.
 
-Each task counts its texts in a trie over word numbers: under the first word
-hangs a hash container of what follows, and a container that grows too large
-bursts into one for each second word. A phrase shorter than three words, at
-the end of a piece, is filled up with a mark, so that one entry for each word
-of text counts all phrases that start there. When the trie is full, its
-largest subtrees leave as runs in the order of their words.
+Each task counts its texts in a shallow trie over word numbers, whose leaves
+are hash containers for ranges of first words; a container that grows too
+large bursts. A phrase shorter than three words, at the end of a piece, is
+filled up with a mark, so that one entry for each word of text counts all
+phrases that start there. When the trie is full, its largest containers leave
+as runs in the order of their words.
 
 Runs are merged by whole phrases, not by first words: a very common word would
 fill one partition with all that follows it. Only phrases that are frequent
@@ -29,8 +29,10 @@ from fleetlens.llm.common import stored
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 #: A-Z in lower case, every end of a piece as a line feed, tabs as spaces.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + PIECE_ENDS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(PIECE_ENDS))
-END, GAP = 0, 1  # numbers of the end of a piece, and of the nothing between two spaces
-LOW = (1 << 32) - 1
+END = 0  # the number of the end of a piece
+#: Bits of a word's number: three fit one integer.
+BITS = 21
+LOW = (1 << BITS) - 1
 PHRASES = "lang string, phrase string, f long"
 
 
@@ -38,141 +40,116 @@ class WordNumbers(dict):
     """Numbers words in the order in which they are first met."""
 
     def __init__(self):
-        super().__init__({b"\n": END, b"": GAP})
+        super().__init__({b"\n": END})
 
     def __missing__(self, word: bytes) -> int:
         self[word] = len(self)
         return self[word]
 
 
-class Container:
-    """Counts of what follows a word: by second and third word, or after it burst in one container for each second word."""
-
-    def __init__(self):
-        self.counts: Counter | None = Counter()
-        self.children: dict[int, Counter] = {}
-        self.size = 0
-
-    def add(self, following: np.ndarray, burst_at: int) -> None:
-        """``following`` holds second and third words, packed and in order."""
-        if self.counts is None:
-            self._deal(following, None)
-        else:
-            self.counts.update(following.tolist())
-            self.size = len(self.counts)
-            if self.size > burst_at:
-                packed = np.fromiter(self.counts, np.int64, self.size)
-                counts = np.fromiter(self.counts.values(), np.int64, self.size)
-                order = np.argsort(packed)
-                self.counts = None
-                self._deal(packed[order], counts[order])
-
-    def _deal(self, packed: np.ndarray, counts: np.ndarray | None) -> None:
-        cuts = np.flatnonzero(np.diff(packed >> 32)) + 1
-        for a, b in zip([0, *cuts], [*cuts, len(packed)]):
-            third = (packed[a:b] & LOW).tolist()
-            child = self.children.setdefault(int(packed[a] >> 32), Counter())
-            child.update(third if counts is None else dict(zip(third, counts[a:b].tolist())))
-        self.size = sum(map(len, self.children.values()))
-
-    def run(self) -> tuple[np.ndarray, np.ndarray]:
-        """Second and third words in order, with their counts."""
-        parts = [(0, self.counts)] if self.counts is not None else [(second << 32, child) for second, child in self.children.items()]
-        packed = np.concatenate([np.fromiter(c, np.int64, len(c)) + high for high, c in parts])
-        counts = np.concatenate([np.fromiter(c.values(), np.int64, len(c)) for _, c in parts])
-        order = np.argsort(packed)
-        return packed[order], counts[order]
+class PhraseTrie:
+    """Counts by language and the numbers of three words, packed into one integer.
 
+    A container holds the entries of a range of first words. One that grows
+    too large bursts into two with half of the range each, down to one word.
+    """
 
-class PhraseTrie:
-    def __init__(self, full_at: int = 1_500_000, burst_at: int = 50_000):
-        self.words, self.roots, self.totals = WordNumbers(), {}, Counter()
-        self.full_at, self.burst_at = full_at, burst_at
-
-    def add(self, lang: str, text: bytes) -> None:
-        tokens = text.translate(PLAIN).replace(b"\n", b" \n ").split(b" ")
-        ids = np.fromiter(map(self.words.__getitem__, tokens), np.int64, len(tokens))
-        ids = np.append(ids[ids != GAP], [END, END])
+    def __init__(self, full_at: int = 800_000, burst_at: int = 50_000, part_bytes: int = 4_000_000):
+        self.full_at, self.burst_at, self.part_bytes = full_at, burst_at, part_bytes
+        self.words, self.totals = WordNumbers(), Counter()
+        self.tops: dict[str, list[int]] = {}  # by language, where each container's range starts
+        self.containers: dict[str, list[Counter]] = {}
+
+    def add(self, lang: str, text: bytes) -> Iterator[pa.RecordBatch]:
+        """Count a text part by part; give out runs whenever the trie is full."""
+        text, at, waiting = text.translate(PLAIN).replace(b"\n", b" \n "), 0, []
+        while at <= len(text):
+            end = text.find(b" ", at + self.part_bytes)
+            end = len(text) if end < 0 else end
+            waiting += filter(None, text[at:end].split(b" "))
+            last = end == len(text)
+            tokens = waiting + [b"\n", b"\n"] if last else waiting
+            # The last two words of a part only follow others; they start phrases in the next part.
+            waiting, at = tokens[-2:], end + 1
+            self._count(lang, np.fromiter(map(self.words.__getitem__, tokens), np.int64, len(tokens)))
+            if len(self.words) > self.full_at:
+                yield from self.spill(0)
+            elif self.size() > self.full_at:
+                yield from self.spill(self.full_at // 2)
+
+    def size(self) -> int:
+        return sum(len(c) for group in self.containers.values() for c in group)
+
+    def _count(self, lang: str, ids: np.ndarray) -> None:
         first, second, third = ids[:-2], ids[1:-1], ids[2:]
-        packed = (second << 32 | np.where(second == END, END, third))[first != END]
-        first = first[first != END]
-        if len(first):
-            self.totals[lang] += len(first)
-            order = np.lexsort((packed, first))
-            first, packed = first[order], packed[order]
-            cuts = np.flatnonzero(np.diff(first)) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(first)]):
-                key = lang, int(first[a])
-                if key not in self.roots:
-                    self.roots[key] = Container()
-                self.roots[key].add(packed[a:b], self.burst_at)
+        packed = first << 2 * BITS | second << BITS | np.where(second == END, END, third)
+        packed = np.sort(packed[first != END])
+        self.totals[lang] += len(packed)
+        tops, group = self.tops.setdefault(lang, [0]), self.containers.setdefault(lang, [Counter()])
+        cuts = np.searchsorted(packed, np.array(tops[1:], np.int64) << 2 * BITS)
+        for i, mine in reversed([*enumerate(np.split(packed, cuts))]):
+            group[i].update(mine.tolist())
+            self._burst(tops, group, i)
+
+    def _burst(self, tops: list[int], group: list[Counter], i: int) -> None:
+        if len(group[i]) <= self.burst_at:
+            return
+        above = tops[i + 1] if i + 1 < len(tops) else max(group[i]) >> 2 * BITS
+        middle = (tops[i] + above + 1) // 2
+        if tops[i] < middle and (i + 1 == len(tops) or middle < above):
+            cut = middle << 2 * BITS
+            upper = Counter({k: n for k, n in group[i].items() if k >= cut})
+            group[i] = Counter({k: n for k, n in group[i].items() if k < cut})
+            tops.insert(i + 1, middle)
+            group.insert(i + 1, upper)
+            self._burst(tops, group, i + 1)
+            self._burst(tops, group, i)
 
     def spill(self, down_to: int) -> Iterator[pa.RecordBatch]:
-        """Runs of whole subtrees, the largest first, until so many entries are left."""
-        size = sum(c.size for c in self.roots.values())
-        if size <= down_to:
-            return
-        words = pa.array(self.words, pa.binary())
-        group, rows = [], 0
-        for key in sorted(self.roots, key=lambda k: -self.roots[k].size):
-            if size <= down_to:
+        """Whole containers as sorted runs, the largest first, until so many entries are left."""
+        size, words = self.size(), pa.array(self.words, pa.binary())
+        largest = sorted(((len(c), lang, i) for lang, group in self.containers.items() for i, c in enumerate(group)), reverse=True)
+        for entries, lang, i in largest:
+            if size <= down_to or not entries:
                 break
-            container = self.roots.pop(key)
-            size -= container.size
-            group.append((*key, *container.run()))
-            rows += container.size
-            if rows > 100_000:
-                yield self._batch(group, words)
-                group, rows = [], 0
-        if group:
-            yield self._batch(group, words)
-        if not self.roots:
-            self.words = WordNumbers()
+            container, self.containers[lang][i] = self.containers[lang][i], Counter()
+            size -= entries
+            yield self._run(lang, container, words)
+        if not size:
+            self.words, self.tops, self.containers = WordNumbers(), {}, {}
 
     @staticmethod
-    def _batch(group: list[tuple], words: pa.Array) -> pa.RecordBatch:
-        sizes = [len(packed) for *_, packed, _ in group]
-        at = np.repeat(np.arange(len(group)), sizes)
-        packed, counts = (np.concatenate([g[i] for g in group]) for i in (2, 3))
-        first = np.array([g[1] for g in group])[at]
-        texts, langs, sums = [], [], []
+    def _run(lang: str, container: Counter, words: pa.Array) -> pa.RecordBatch:
+        packed, counts = (np.fromiter(x, np.int64, len(container)) for x in (container.keys(), container.values()))
+        order = np.argsort(packed)
+        packed, counts = packed[order], counts[order]
+        texts, sums = [], []
         for length in (1, 2, 3):
             # Entries with equal first words lie together; their sums count the shorter phrases.
-            whole = packed if length == 3 else packed >> 32 if length == 2 else np.zeros_like(packed)
-            new = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 0) | (np.diff(whole) != 0)]))
-            last = (packed[new] & LOW) if length == 3 else packed[new] >> 32
-            keep = np.ones(len(new), bool) if length == 1 else last != END
-            rows = new[keep]
-            parts = [first[rows], packed[rows] >> 32, packed[rows] & LOW][:length]
+            whole = packed >> BITS * (3 - length)
+            new = np.flatnonzero(np.diff(whole, prepend=-1))
+            real = whole[new] & LOW != END
+            parts = [whole[new][real] >> BITS * i & LOW for i in reversed(range(length))]
             texts.append(pc.binary_join_element_wise(*(words.take(pa.array(p)) for p in parts), b" "))
-            langs.append(at[rows])
-            sums.append(np.add.reduceat(counts, new)[keep])
-        lang = pa.array([g[0] for g in group], pa.string()).take(pa.array(np.concatenate(langs)))
-        return pa.RecordBatch.from_arrays([lang, pa.concat_arrays(texts).cast(pa.string()), pa.array(np.concatenate(sums))], names=["lang", "phrase", "f"])
+            sums.append(np.add.reduceat(counts, new)[real])
+        phrases = pa.concat_arrays(texts).cast(pa.string())
+        return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(phrases)), phrases, pa.array(np.concatenate(sums))], names=["lang", "phrase", "f"])
 
 
 def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", chunk_bytes: int = 4_000_000) -> DataFrame:
     """How often each phrase of one to three words occurs: lang, phrase, f. The empty phrase counts all words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, waiting = PhraseTrie(), {}
-
-        def take(lang: str) -> Iterator[pa.RecordBatch]:
-            trie.add(lang, b"\n".join(waiting.pop(lang)[1]))
-            if sum(c.size for c in trie.roots.values()) > trie.full_at:
-                yield from trie.spill(trie.full_at // 2)
-            if len(trie.words) > trie.full_at:
-                yield from trie.spill(0)
-
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 text = text.as_py()
                 size, texts = waiting.get(lang, (0, []))
-                waiting[lang] = size + len(text), texts
                 texts.append(text)
+                waiting[lang] = size + len(text), texts
                 if size + len(text) > chunk_bytes:
-                    yield from take(lang)
-        for lang in list(waiting):
-            yield from take(lang)
+                    yield from trie.add(lang, b"\n".join(waiting.pop(lang)[1]))
+        for lang, (_, texts) in waiting.items():
+            yield from trie.add(lang, b"\n".join(texts))
         yield from trie.spill(0)
         yield pa.RecordBatch.from_arrays([pa.array(trie.totals, pa.string()), pa.array([""] * len(trie.totals), pa.string()), pa.array(trie.totals.values(), pa.int64())], names=["lang", "phrase", "f"])
 

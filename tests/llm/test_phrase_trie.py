@@ -53,14 +53,9 @@ def test_equals_a_plain_count(spark):
 def test_a_trie_that_bursts_and_spills_counts_the_same():
     rows = [(t, lang or "und") for t, lang in made_up_rows() if t]
     counts = []
-    for full_at, burst_at in ((10**9, 10**9), (500, 20), (50, 1)):
-        trie, found = phrase_trie.PhraseTrie(full_at, burst_at), Counter()
-        for text, lang in rows:
-            trie.add(lang, text.encode())
-            for batch in [*trie.spill(full_at)]:
-                for r in batch.to_pylist():
-                    found[r["lang"], r["phrase"]] += r["f"]
-        for batch in trie.spill(0):
+    for full_at, burst_at, part_bytes in ((10**6, 10**6, 10**9), (500, 20, 100), (50, 1, 1)):
+        trie, found = phrase_trie.PhraseTrie(full_at, burst_at, part_bytes), Counter()
+        for batch in [b for text, lang in rows for b in trie.add(lang, text.encode())] + [*trie.spill(0)]:
             for r in batch.to_pylist():
                 found[r["lang"], r["phrase"]] += r["f"]
         counts.append(found)
