@@ -2,10 +2,13 @@
 
 Each task counts its texts in a shallow trie over word numbers, whose leaves
 are hash containers for ranges of first words; a container that grows too
-large bursts. A phrase shorter than three words, at the end of a piece, is
-filled up with a mark, so that one entry for each word of text counts all
-phrases that start there. When the trie is full, its largest containers leave
-as runs in the order of their words.
+large bursts. When the trie is full, its largest containers leave as runs in
+the order of their words.
+
+Words and pairs are counted first. Most triples occur once, and none can be
+frequent unless both of its pairs are. So frequent pairs are marked in a
+bitmap of fixed size, and only triples with two marked pairs are counted. In
+a full bitmap chance marks let more triples through, but none is ever missed.
 
 Runs are merged by whole phrases, not by first words: a very common word would
 fill one partition with all that follows it. Only phrases that are frequent
@@ -16,14 +19,16 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import stored
+from fleetlens.llm.common import BASE, mixed, stored, word_hashes
 
 #: Characters that end a piece of text.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -34,6 +39,8 @@ END = 0  # the number of the end of a piece
 BITS = 21
 LOW = (1 << BITS) - 1
 PHRASES = "lang string, phrase string, f long"
+#: Bits of the bitmap of frequent pairs: 8 MB.
+MARKS = 1 << 26
 
 
 class WordNumbers(dict):
@@ -47,15 +54,23 @@ class WordNumbers(dict):
         return self[word]
 
 
+def pair_marks(words: np.ndarray, lang: str) -> np.ndarray:
+    """The bit of each two words that follow each other, from the hashes of the words."""
+    salt = np.uint64(xxhash.xxh3_64_intdigest(lang))
+    return mixed((words[:-1] * np.uint64(BASE) + words[1:]) ^ salt) % np.uint64(MARKS)
+
+
 class PhraseTrie:
     """Counts by language and the numbers of three words, packed into one integer.
 
     A container holds the entries of a range of first words. One that grows
     too large bursts into two with half of the range each, down to one word.
+    Without ``pairs`` it counts words and pairs, else triples whose pairs are marked there.
     """
 
-    def __init__(self, full_at: int = 800_000, burst_at: int = 50_000, part_bytes: int = 4_000_000):
+    def __init__(self, full_at: int = 500_000, burst_at: int = 50_000, part_bytes: int = 2_000_000, pairs: np.ndarray | None = None):
         self.full_at, self.burst_at, self.part_bytes = full_at, burst_at, part_bytes
+        self.pairs, self.hashes = pairs, np.empty(0, np.uint64)
         self.words, self.totals = WordNumbers(), Counter()
         self.tops: dict[str, list[int]] = {}  # by language, where each container's range starts
         self.containers: dict[str, list[Counter]] = {}
@@ -82,9 +97,16 @@ class PhraseTrie:
 
     def _count(self, lang: str, ids: np.ndarray) -> None:
         first, second, third = ids[:-2], ids[1:-1], ids[2:]
-        packed = first << 2 * BITS | second << BITS | np.where(second == END, END, third)
-        packed = np.sort(packed[first != END])
-        self.totals[lang] += len(packed)
+        packed, keep = first << 2 * BITS | second << BITS, first != END
+        if self.pairs is None:
+            self.totals[lang] += int(keep.sum())
+        else:
+            self.hashes = np.append(self.hashes, word_hashes([*islice(self.words, len(self.hashes), None)]))
+            bit = pair_marks(self.hashes[ids], lang)
+            marked = self.pairs[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+            packed |= third
+            keep &= (second != END) & (third != END) & marked[:-1] & marked[1:]
+        packed = np.sort(packed[keep])
         tops, group = self.tops.setdefault(lang, [0]), self.containers.setdefault(lang, [Counter()])
         cuts = np.searchsorted(packed, np.array(tops[1:], np.int64) << 2 * BITS)
         for i, mine in reversed([*enumerate(np.split(packed, cuts))]):
@@ -116,15 +138,14 @@ class PhraseTrie:
             size -= entries
             yield self._run(lang, container, words)
         if not size:
-            self.words, self.tops, self.containers = WordNumbers(), {}, {}
+            self.words, self.hashes, self.tops, self.containers = WordNumbers(), self.hashes[:0], {}, {}
 
-    @staticmethod
-    def _run(lang: str, container: Counter, words: pa.Array) -> pa.RecordBatch:
+    def _run(self, lang: str, container: Counter, words: pa.Array) -> pa.RecordBatch:
         packed, counts = (np.fromiter(x, np.int64, len(container)) for x in (container.keys(), container.values()))
         order = np.argsort(packed)
         packed, counts = packed[order], counts[order]
         texts, sums = [], []
-        for length in (1, 2, 3):
+        for length in (1, 2) if self.pairs is None else (3,):
             # Entries with equal first words lie together; their sums count the shorter phrases.
             whole = packed >> BITS * (3 - length)
             new = np.flatnonzero(np.diff(whole, prepend=-1))
@@ -136,10 +157,9 @@ class PhraseTrie:
         return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(phrases)), phrases, pa.array(np.concatenate(sums))], names=["lang", "phrase", "f"])
 
 
-def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", chunk_bytes: int = 4_000_000) -> DataFrame:
-    """How often each phrase of one to three words occurs: lang, phrase, f. The empty phrase counts all words."""
+def _counts(texts: DataFrame, pairs: np.ndarray | None = None, chunk_bytes: int = 2_000_000) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, waiting = PhraseTrie(), {}
+        trie, waiting = PhraseTrie(pairs=pairs), {}
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 text = text.as_py()
@@ -153,8 +173,31 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
         yield from trie.spill(0)
         yield pa.RecordBatch.from_arrays([pa.array(trie.totals, pa.string()), pa.array([""] * len(trie.totals), pa.string()), pa.array(trie.totals.values(), pa.int64())], names=["lang", "phrase", "f"])
 
+    # The trie has already added up what repeats within a task, so runs are dealt out before they are merged.
+    return texts.mapInArrow(run, PHRASES).repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+
+
+def marked_pairs(frequent: DataFrame, tasks: int = 4) -> np.ndarray:
+    """The bitmap of all pairs of words in ``frequent``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(MARKS // 8, np.uint8)
+        for batch in batches:
+            for lang, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist()):
+                bit = int(pair_marks(word_hashes([w.encode() for w in phrase.split(" ")]), lang)[0])
+                bits[bit >> 3] |= 1 << (bit & 7)
+        yield pa.RecordBatch.from_arrays([pa.array([bits.tobytes()], pa.binary())], names=["bits"])
+
+    pairs = frequent.where(F.contains("phrase", F.lit(" "))).select("lang", "phrase")
+    parts = [np.frombuffer(r.bits, np.uint8) for r in pairs.repartition(tasks).mapInArrow(run, "bits binary").collect()]
+    return np.bitwise_or.reduce([np.zeros(MARKS // 8, np.uint8), *parts])
+
+
+def frequent_phrases(docs: DataFrame, min_count: int, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
+    """Phrases of one to three words that occur so often: lang, phrase, f. The empty phrase counts all words."""
     texts = docs.where(F.col(text_col).isNotNull()).select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
-    return texts.mapInArrow(run, PHRASES).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+    often = (F.col("f") >= min_count) | (F.col("phrase") == "")
+    short = stored(_counts(texts).where(often), "frequent-pairs")
+    return short.union(stored(_counts(texts, marked_pairs(short)).where(often), "frequent-triples"))
 
 
 def scored(frequent: DataFrame) -> DataFrame:
@@ -193,8 +236,7 @@ def collocations(docs: DataFrame, min_count: int = 10, fragment_percent: int = 5
     Repeated rows count each, texts of any length whole. A table without
     frequent phrases gives an empty result. Other columns are ignored.
     """
-    counts = phrase_counts(docs, lang_col, text_col)
-    frequent = stored(counts.where((F.col("f") >= min_count) | (F.col("phrase") == "")), "frequent-phrases")
+    frequent = frequent_phrases(docs, min_count, lang_col, text_col)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = without_fragments(scored(frequent), fragment_percent).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = frequent.where("phrase = ''").select("lang", F.col("f").alias("n"))

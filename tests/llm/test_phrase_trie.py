@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from fleetlens.llm import phrase_trie
 
 SCHEMA = "phrase string, text string, lang string, n string"
@@ -50,15 +52,20 @@ def test_equals_a_plain_count(spark):
     assert phrase_trie.collocations(df.limit(0)).collect() == []
 
 
+def count(rows, trie):
+    found = Counter()
+    for batch in [b for text, lang in rows for b in trie.add(lang, text.encode())] + [*trie.spill(0)]:
+        for r in batch.to_pylist():
+            found[r["lang"], r["phrase"]] += r["f"]
+    return found
+
+
 def test_a_trie_that_bursts_and_spills_counts_the_same():
     rows = [(t, lang or "und") for t, lang in made_up_rows() if t]
     counts = []
+    all_pairs = np.full(phrase_trie.MARKS // 8, 255, np.uint8)
     for full_at, burst_at, part_bytes in ((10**6, 10**6, 10**9), (500, 20, 100), (50, 1, 1)):
-        trie, found = phrase_trie.PhraseTrie(full_at, burst_at, part_bytes), Counter()
-        for batch in [b for text, lang in rows for b in trie.add(lang, text.encode())] + [*trie.spill(0)]:
-            for r in batch.to_pylist():
-                found[r["lang"], r["phrase"]] += r["f"]
-        counts.append(found)
+        counts.append([count(rows, phrase_trie.PhraseTrie(full_at, burst_at, part_bytes, pairs)) for pairs in (None, all_pairs)])
     assert counts[0] == counts[1] == counts[2]
 
 
