@@ -99,6 +99,20 @@ def scd2_apply(history: DataFrame | None, current: DataFrame, as_of: datetime,
     return closed.unionByName(still).unionByName(inserted)
 
 
+def version_changes(open_versions: DataFrame, current: DataFrame, key: str = "turbine_id",
+                    tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
+    """One row of counts: what ``scd2_apply`` does to the open versions for an extract with one row per key.
+
+    ``new_ids``, ``changed_ids`` and ``unchanged_ids`` are in the extract,
+    ``absent_ids`` only have an open version; ``open_versions`` is their sum.
+    """
+    joined = open_versions.alias("o").join(current.alias("c"), F.col(f"o.{key}") == F.col(f"c.{key}"), "full_outer")
+    stored, here, same = F.col(f"o.{key}").isNotNull(), F.col(f"c.{key}").isNotNull(), _same("o", "c", tracked)
+    return joined.agg(F.count_if(~stored).alias("new_ids"), F.count_if(stored & here & ~same).alias("changed_ids"),
+                      F.count_if(stored & here & same).alias("unchanged_ids"), F.count_if(~here).alias("absent_ids"),
+                      F.count(F.lit(1)).alias("open_versions"))
+
+
 def history_from_extracts(extracts: DataFrame, ts: str = "extracted_at", key: str = "turbine_id",
                           tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
     """The same versions as applying every extract in order, in one pass.

@@ -42,7 +42,8 @@ def approx_reporting_turbines_by_day(spark: SparkSession, data_dir: str) -> Data
     day. NULL ids are not counted.
     """
     fact = Run(spark, data_dir, "approx-distinct").fact()
-    sketch = F.theta_sketch_agg("turbine_id", SKETCH_ENTRIES_LOG2)
+    # A sketch skips empty text, which a blank id is after trimming.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("T"), "turbine_id"), SKETCH_ENTRIES_LOG2)
     return fact.groupBy(F.to_date("measurement_at").alias("metric_date")).agg(
         F.theta_sketch_estimate(sketch).cast("long").alias("reporting_turbines"), F.count(F.lit(1)).alias("readings"))
 

@@ -12,6 +12,7 @@ from fleetlens.operators.cleaning import STAGED_TELEMETRY_COLUMNS
 from fleetlens.plans.common import LOOKBACK_DAYS, Run
 from fleetlens.plans.sql_parts import (KEY_NULL, FACT_CTES, STAGED_CTES, nan_null, staged_assets_cte, trim_sql,
                                     ts_text_sql)
+from fleetlens.session import utc
 from fleetlens.sources import store
 from fleetlens.sources.tables import ASSET_SCHEMA
 
@@ -101,39 +102,100 @@ READINGS_WITH_ASSETS_SQL = f"""WITH {STAGED_CTES}, {staged_assets_cte('a')}
 SELECT s.*, a.model, a.location, a.installation_date, a.capacity_kw
 FROM s LEFT JOIN a ON s.turbine_id = a.turbine_id"""
 
+CONTINUE_ASSET_HISTORY_SQL = f"""WITH {HISTORY_CTES},
+present AS (SELECT taken, count(*) AS ids
+            FROM (SELECT DISTINCT extracted_at AT TIME ZONE 'UTC' AS taken, turbine_id FROM asset_extracts) GROUP BY 1),
+firsts AS (SELECT turbine_id, min(valid_from) AS since FROM h GROUP BY 1),
+c AS (SELECT taken, ids, (SELECT count(*) FROM firsts WHERE since = taken) AS new_ids,
+             (SELECT count(*) FROM h JOIN firsts USING (turbine_id) WHERE valid_from = taken AND since < taken) AS changed_ids,
+             (SELECT count(*) FROM firsts WHERE since <= taken) AS known
+      FROM present)
+SELECT taken AS extracted_at, CAST(CASE WHEN taken <= TIMESTAMP '2026-08-31 00:00:00' THEN 1 ELSE 2 END AS BIGINT) AS job,
+       new_ids, changed_ids, ids - new_ids - changed_ids AS unchanged_ids, known - ids AS absent_ids, known AS open_versions
+FROM c"""
+
 # ---------------------------------------------------------------- jobs
 
+# The last extract instant that the first of two history jobs applies.
+FIRST_JOB_UNTIL = utc("2026-08-31 00:00:00")
+
 
 def latest_asset_per_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw register row per untrimmed id, newest installation first; the history job's source."""
     return history.latest_asset_per_turbine(Run(spark, data_dir, "latest-asset").raw("turbine_assets"))
 
 
-def snapshot_register(run: Run, path: str) -> DataFrame:
-    """Apply every dated extract in order to a stored history at ``path``.
+LOG_SCHEMA = ("extracted_at timestamp, job bigint, new_ids bigint, changed_ids bigint, unchanged_ids bigint, "
+              "absent_ids bigint, open_versions bigint")
+
+
+class RegisterHistory:
+    """The type-2 history of the register, kept under one folder from job to job.
 
-    Each run reads the stored history, applies one extract and writes the
-    result as the new stored history, so the lineage never grows and a
-    failed run leaves the previous history readable. The driver holds only
-    the list of extract instants.
+    Every applied extract adds one step: the versions it closed, which never
+    change again, and all versions open after it. So a step rewrites the open
+    versions only. Its log row is written first and counts once the step is
+    complete; a job that dies leaves the history as it was.
     """
-    spark = run.spark
-    extracts = run.raw("asset_extracts")
-    instants = [r[0] for r in extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()]
-    current_path = None
-    for i, at in enumerate(instants):
-        picked = history.latest_asset_per_turbine(extracts.where(F.col("extracted_at") == F.lit(at)))
-        stored = spark.read.parquet(current_path) if current_path else None
-        out = history.scd2_apply(stored, picked, at)
-        next_path = f"{path}/v{i:04d}"
-        store.replace_table(out, next_path)
-        if current_path is not None:
-            # The previous version was written by this call and is now superseded.
-            store.remove_staging(spark, current_path)
-        current_path = next_path
-    if current_path is None:
-        return spark.createDataFrame([], history_schema())
-    return spark.read.parquet(current_path)
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def steps(self) -> list[int]:
+        return store.batches(self.spark, f"{self.root}/versions")
+
+    def _step(self, n: int) -> DataFrame:
+        return self.spark.read.schema(history_schema().add("is_open", "boolean")).parquet(f"{self.root}/versions/batch_id={n}")
+
+    def versions(self) -> DataFrame:
+        """All versions: those closed in any step and those open after the last."""
+        steps = self.steps()
+        if not steps:
+            return self.spark.createDataFrame([], history_schema())
+        paths = [f"{self.root}/versions/batch_id={n}" for n in steps]
+        every = self.spark.read.schema(history_schema().add("is_open", "boolean")).parquet(*paths)
+        return every.where(~F.col("is_open")).unionByName(self._step(steps[-1]).where("is_open")).drop("is_open")
+
+    def log(self) -> DataFrame:
+        """One row for each applied extract: what it changed, and in which job."""
+        paths = [f"{self.root}/log/batch_id={n}" for n in self.steps()]
+        return self.spark.read.schema(LOG_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def apply(self, extracts: DataFrame) -> int:
+        """Apply, in order, the extracts later than the last one applied; returns how many there were.
+
+        The driver holds only the list of extract instants.
+        """
+        last = self.log().agg(F.max("extracted_at"), F.max("job")).first()
+        if last[0] is not None:
+            extracts = extracts.where(F.col("extracted_at") > F.lit(last[0]))
+        instants = [r[0] for r in extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()]
+        for step, at in enumerate(instants, len(self.steps())):
+            before = self._step(step - 1).where("is_open").drop("is_open") if step else self.spark.createDataFrame([], history_schema())
+            picked = history.latest_asset_per_turbine(extracts.where(F.col("extracted_at") == F.lit(at)))
+            counts = history.version_changes(before, picked).select(
+                F.lit(at).cast("timestamp").alias("extracted_at"), F.lit((last[1] or 0) + 1).cast("long").alias("job"), "*")
+            counts.write.mode("overwrite").parquet(f"{self.root}/log/batch_id={step}")
+            after = history.scd2_apply(before, picked, at)
+            after.withColumn("is_open", F.col("valid_to").isNull()).write.mode("overwrite").parquet(f"{self.root}/versions/batch_id={step}")
+        return len(instants)
+
+
+def snapshot_register(run: Run, path: str) -> DataFrame:
+    """The history stored at ``path`` after every dated extract was applied in order."""
+    stored = RegisterHistory(run.spark, path)
+    stored.apply(run.raw("asset_extracts"))
+    return stored.versions()
+
+
+def continue_asset_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of two jobs on one stored history: extracts up to the end of August, then all later ones."""
+    run = Run(spark, data_dir, "continue-history")
+    extracts, path = run.raw("asset_extracts"), run.path("snapshots/snp_turbine_assets")
+    RegisterHistory(spark, path).apply(extracts.where(F.col("extracted_at") <= F.lit(FIRST_JOB_UNTIL)))
+    stored = RegisterHistory(spark, path)
+    stored.apply(extracts)
+    return stored.log()
 
 
 def history_schema() -> T.StructType:

@@ -3,7 +3,8 @@
 Plain Parquet has no ``MERGE``, so an upsert reads only the day partitions an
 increment touches, removes the rows whose key the increment carries, adds the
 increment and rewrites those days with dynamic partition overwrite. Other
-days keep their files.
+days keep their files. A first build counts once it is complete; one that died
+is built anew.
 
 Merged days are first written to a staging folder. A small file in the table
 then names that folder and its days, which commits the merge: from then on
@@ -100,15 +101,16 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _file(spark, path)
+    """Whether a table was written to its end; what a first build that died left behind does not count."""
+    fs, hpath = _file(spark, f"{path}/_SUCCESS")
     return fs.exists(hpath)
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when a stored table holds files or partitions (an empty write leaves only markers)."""
-    fs, hpath = _file(spark, path)
-    if not fs.exists(hpath):
+    if not table_exists(spark, path):
         return False
+    fs, hpath = _file(spark, path)
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 

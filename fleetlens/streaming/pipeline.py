@@ -52,7 +52,8 @@ def landing_stream(spark: SparkSession, path: str, files_per_trigger: int | None
     files = reader.load(path).select(F.col("value"), F.col("_metadata.file_path").alias("_path"))
     root = path.rstrip("/") + "/"
     # File paths arrive as URIs (special characters percent-encoded).
-    name = F.url_decode(F.regexp_replace(F.col("_path"), "^.*?" + _escape(root.split(":", 1)[-1].lstrip("/")), ""))
+    below = F.regexp_replace(F.col("_path"), "^.*?" + _escape(root.split(":", 1)[-1].lstrip("/")), "")
+    name = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))  # a plus sign in a path is no space
     lines = files.select(name.alias("file_name"), F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"))
     return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, data_dir, rows_of_spark, rows_of_sql
-from fleetlens.plans import checks, fleet, history, incremental, loads, marts, operations, staging, status
+from fleetlens.plans import checks, fleet, history, incremental, loads, maintenance, marts, operations, restatement, staging, status
 
 JOBS = {
     staging: ["stage_telemetry", "backfill_staged_telemetry", "stage_assets", "turbine_performance"],
@@ -13,7 +13,8 @@ JOBS = {
             "turbine_power_stats", "vibration_zscore_anomalies", "daily_gap_fill", "power_gap_by_turbine_day"],
     history: ["latest_asset_per_turbine", "asset_history_snapshot", "asset_register_changes",
               "readings_with_asset_version", "kpis_by_location_day", "power_gap_by_model_month",
-              "learned_power_curve_by_model", "underperforming_turbine_days", "readings_with_assets"],
+              "learned_power_curve_by_model", "underperforming_turbine_days", "readings_with_assets",
+              "continue_asset_history"],
     checks: ["source_not_null_violations", "null_reading_violations", "duplicate_telemetry_keys",
              "repeated_asset_keys", "range_violations", "orphan_readings", "physics_violations",
              "source_freshness", "turbine_freshness", "quality_report"],
@@ -23,6 +24,8 @@ JOBS = {
     operations: ["energy_by_turbine_day", "silent_periods"],
     incremental: ["incremental_stage_telemetry", "incremental_fact_v2", "upsert_late_readings",
                   "lost_late_readings", "corrected_readings"],
+    restatement: ["restate_daily_metrics"],
+    maintenance: ["maintenance_features"],
 }
 CASES = [(m, n) for m, names in JOBS.items() for n in names]
 
