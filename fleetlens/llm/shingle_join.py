@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.common import BASE, from_planes, mixed, planes, row_key, stored, word_hashes
 
-#: Groups that shingles are hashed into: a few for the trees, many for single pairs.
-GROUPS, FINE_GROUPS = 64, 1024
+#: Groups that shingles are hashed into: a few for the trees, more for pairs that a tree finds, many for those left after that.
+GROUPS, PAIR_GROUPS, FINE_GROUPS = 64, 256, 1024
+#: Counts that travel with every node are rounded up to one of these, in 4 bits; the last stands for any greater count.
+STEPS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 13, 17, 24, 36, 60, 1 << 28], np.uint32)
 #: Times that nodes are compared with drawn ones before all pairs are searched. It changes the work, not the result.
 DRAWS = 2
 #: Bits of the bitmap that picks texts to verify: 2 MB, whatever the corpus.
@@ -56,6 +58,18 @@ def group_counts(shingles: np.ndarray, groups: int = GROUPS) -> np.ndarray:
     return np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.uint32)
 
 
+def rounded_counts(shingles: np.ndarray) -> bytes:
+    """Counts by group, never less than the true ones, two in a byte."""
+    steps = np.searchsorted(STEPS, group_counts(shingles, PAIR_GROUPS)).astype(np.uint8)
+    half = PAIR_GROUPS // 2
+    return (steps[:half] | steps[half:] << 4).tobytes()
+
+
+def points_of(column: pa.Array) -> np.ndarray:
+    packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, PAIR_GROUPS // 2)
+    return STEPS[np.concatenate([packed & 15, packed >> 4], 1)]
+
+
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), row_key(F.col(text_col)).alias("key"), text.cast("binary").alias("text"))
@@ -95,7 +109,7 @@ def nodes_of(rows: DataFrame, common: np.ndarray, percent: int, width: int) -> D
                         at = np.minimum(np.searchsorted(known, s), len(known) - 1)
                         rank = np.where(known[at] == s, order[at] + 1, 0)
                     prefix = s[np.argsort(rank, kind="stable")][:n - -(-percent * n // 100) + 1]
-                out.append({"doc_id": doc_id, "key": key, "node": node, "n": n, "counts": planes(group_counts(s)),
+                out.append({"doc_id": doc_id, "key": key, "node": node, "n": n, "counts": rounded_counts(s),
                             "fine": planes(group_counts(s, FINE_GROUPS)), "prefix": prefix.tobytes()})
             yield pa.RecordBatch.from_pylist(out, pa.schema([(c, pa.int64()) for c in ("doc_id", "key", "node", "n")] + [(c, pa.binary()) for c in ("counts", "fine", "prefix")]))
 
@@ -156,16 +170,19 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, components: np.ndarray, bl
     """
     order = np.argsort(sizes, kind="stable")
     starts = np.arange(0, len(order), page)
-    corners = np.maximum.reduceat(points[order], starts)
+    # Pages are compared in fewer dimensions, each the sum of several groups.
+    folded = points.reshape(len(points), -1, min(GROUPS, points.shape[1])).sum(1, dtype=np.int64)
+    corners = np.maximum.reduceat(folded[order], starts)
     smallest = sizes[order[starts]]
     across = len(np.unique(blocks)) > 1
     for rank, i in enumerate(order):
         # Partners come later in order and are at most 100 / percent times as large.
         pages = np.flatnonzero((starts + page > rank) & (percent * smallest <= 100 * sizes[i]))
-        pages = pages[may_link(corners[pages], points[i], smallest[pages], sizes[i], percent)]
+        pages = pages[may_link(corners[pages], folded[i], smallest[pages], sizes[i], percent)]
         for p in pages:
             js = order[max(rank + 1, starts[p]):starts[p] + page]
             js = js[(components[js] != components[i]) & ((blocks[js] != blocks[i]) | (not across))]
+            js = js[may_link(folded[js], folded[i], sizes[js], sizes[i], percent)]
             for j in js[may_link(points[js], points[i], sizes[js], sizes[i], percent)]:
                 yield int(i), int(j)
 
@@ -207,7 +224,7 @@ def pairs_across(shared: DataFrame, nodes: DataFrame, components: DataFrame, per
             rest = table.slice(end).to_batches()[0] if end < len(table) else None
             if not end:
                 continue
-            points = np.stack([from_planes(x.as_py(), np.uint32) for x in table["counts"][:end]])
+            points = points_of(table["counts"][:end])
             node, size, component, own = (table[c].to_numpy() for c in ("node", "n", "component", "own"))
             found = []
             for a, b in zip([0, *cuts], [*cuts, len(table)]):
