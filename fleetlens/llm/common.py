@@ -7,6 +7,8 @@ from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,18 +70,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class WordIds:
     """Token ids of texts, for tokenizers that drop white space and never merge across it.
 
-    Each distinct run of characters between spaces is encoded once and kept,
-    up to ``limit`` runs. Ids are little-endian unsigned 32-bit integers.
+    Each distinct run of characters between spaces is encoded once and kept.
+    After ``limit`` new ones, only runs met again since the last time stay.
+    Ids are little-endian unsigned 32-bit integers.
     """
 
     _loaded: dict[str, WordIds] = {}
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.model = self.tokenizer.model
-        self.known, self.stems = {"": b""}, {"": b""}
+        self.known, self.older, self.stems, self.older_stems = {}, {}, {}, {}
         # How byte-level vocabularies write bytes: printable ones as themselves, the others from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         signs = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*shown}))}
@@ -93,7 +96,7 @@ class WordIds:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def encode(self, texts: Iterable[str | None], chunk_chars: int = 1_000_000) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None], chunk_chars: int = 4_000_000) -> Iterator[bytes]:
         group, chars = [], 0
         for text in texts:
             group.append(text or "")
@@ -104,13 +107,36 @@ class WordIds:
         yield from self._encode(group)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        if not texts:
+            return []
+        runs = pc.split_pattern(pa.array([t.replace("\n", " ") for t in texts], pa.large_string()), " ")
+        coded = runs.values.dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._learn(words)
+        ids = pa.array(map(self.known.__getitem__, words), pa.large_binary(), size=len(words)).take(coded.indices)
+        # The ids of all texts lie in one buffer, cut where the texts end.
+        _, ends, data = ids.buffers()
+        cuts = np.frombuffer(ends, np.int64)[runs.offsets.to_numpy()].tolist()
+        data = data.to_pybytes() if data else b""
+        return [data[i:j] for i, j in zip(cuts, cuts[1:])]
+
+    def _learn(self, words: list[str]) -> None:
+        """Make sure that all words are known."""
         if len(self.known) > self.limit:
-            self.known, self.stems = {"": b""}, {"": b""}
-        new = [(word, *self._stem(word)) for word in set().union(*split) - self.known.keys()] if split else []
-        rare = []
+            self.known, self.older = {}, self.known
+        if len(self.stems) > self.limit:
+            self.stems, self.older_stems = {}, self.stems
+        new, rare = [], []
+        for word in words:
+            if word not in self.known:
+                if word in self.older:
+                    self.known[word] = self.older[word]
+                else:
+                    new.append((word, *self._stem(word)))
         for stem in {part for _, *parts in new for part in parts} - self.stems.keys():
-            if stem.isalpha() and max(stem) < "\u0100":  # one unbroken run of letters: the vocabulary's own step suffices
+            if stem in self.older_stems:
+                self.stems[stem] = self.older_stems[stem]
+            elif stem.isalpha() and max(stem) < "\u0100":  # one unbroken run of letters: the vocabulary's own step suffices
                 self.stems[stem] = array("I", [x.id for x in self.model.tokenize(stem.translate(self.letters))]).tobytes()
             else:
                 rare.append(stem)
@@ -118,7 +144,6 @@ class WordIds:
             self.stems[stem] = array("I", code.ids).tobytes()
         for word, stem, tail in new:
             self.known[word] = self.stems[stem] + self.stems[tail]
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     @staticmethod
     def _stem(word: str) -> tuple[str, str]:
