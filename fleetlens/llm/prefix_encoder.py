@@ -69,8 +69,8 @@ class PrefixEncoder:
 
     def encode_sorted(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Ids of distinct words in sorted order, as packed 32-bit integers."""
-        # For each prefix: its ids and its last piece, or None where no piece ends; and its longest end that begins a piece.
-        before, states, begun = "", [(b"", "")], [""]
+        # For each prefix: the ids of its last piece, that piece and where it starts, or None where no piece ends; and its longest end that begins a piece.
+        before, states, begun = "", [(b"", "", 0)], [""]
         for word in words:
             n = 0
             for a, b in zip(before, word):
@@ -87,15 +87,19 @@ class PrefixEncoder:
                 while piece:
                     left = states[end - len(piece)]
                     if left and self.whole(piece) and (not left[1] or self.apart(left[1], piece)):
-                        state = left[0] + self.codes[piece], piece
+                        state = self.codes[piece], piece, end - len(piece)
                         break
                     piece = self.shorter[piece]
                 if not state and letter not in self.codes:  # unknown characters are spelled in bytes and never merge
-                    state = states[end - 1][0] + array("i", [self.bytes[b] for b in letter.encode()]).tobytes(), ""
+                    state = array("i", [self.bytes[b] for b in letter.encode()]).tobytes(), "", end - 1
                 states.append(state)
                 begun.append(start)
             before = word
-            yield word, states[-1][0]
+            ids, end = [], len(word)
+            while end:
+                code, _, end = states[end]
+                ids.append(code)
+            yield word, b"".join(reversed(ids))
 
     def encode(self, texts: Iterable[str | None], chunk_chars: int = 2_000_000) -> Iterator[bytes]:
         group, chars = [], 0

@@ -3,6 +3,8 @@
 import random
 import re
 import textwrap
+import tracemalloc
+from array import array
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -28,6 +30,16 @@ def test_pieces_equal_the_library(spark):
     assert prefix_encoder.encode_texts(docs.limit(0), MODEL).count() == 0
 
 
+def test_a_long_run_without_spaces_needs_little_memory():
+    text = "".join(chr(0x4E00 + i * i % 20_000) for i in range(400_000)) + "a" * 400_000
+    encoder = prefix_encoder.PrefixEncoder(MODEL)
+    tracemalloc.start()
+    (ids,) = encoder.encode([text])
+    assert tracemalloc.get_traced_memory()[1] < 600_000_000
+    tracemalloc.stop()
+    assert encoder.decode(array("i", ids)) == text
+
+
 def test_licences(spark):
     rows = [(1, "Some text.\nReleased under the MIT License.\nmore"), (2, "licensed under the APACHE license version 2.0"), (3, None), (4, ""),
             (5, "The license of the driver was released."), (6, "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following\nconditions are met"),
