@@ -94,9 +94,31 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_l
                       "lost", "clean_text", *carry)
 
 
+def paragraphs(text: Column, max_symbols: float = 0.2, boilerplate_chars: int = 120) -> list[tuple[str, Column]]:
+    """Steps to ``_whole``: the lines of a text that pass, each once, with an empty line between paragraphs."""
+    parts = F.split(text, r"\n[\x20\x09-\x0D]*\n")
+    lines = F.flatten(F.transform(parts, lambda part, k: F.transform(F.split(part, "\n"), lambda x: F.struct(x.alias("x"), k.alias("k")))))
+    return [
+        ("_numbered", lines),
+        # In order of their text, repeated lines lie behind the first of them.
+        ("_ordered", F.array_sort(F.transform("_numbered", lambda s, i: F.struct(s["x"].alias("x"), i.alias("i"), s["k"].alias("k"))))),
+        ("_firsts", F.filter("_ordered", lambda s, i: (i == 0) | (s["x"] != F.get("_ordered", i - 1)["x"]))),
+        ("_passed", F.array_sort(F.transform(
+            F.filter("_firsts", lambda s: s["x"].rlike(r"[^\x20\x09-\x0D]") & _line_passes(s["x"], max_symbols, boilerplate_chars)),
+            lambda s: F.struct(s["i"].alias("i"), s["k"].alias("k"), s["x"].alias("x"))))),
+        ("_whole", F.array_join(F.transform("_passed", lambda s, j: F.when(
+            (j > 0) & (s["k"] != F.get("_passed", j - 1)["k"]), F.concat(F.lit("\n"), s["x"])).otherwise(s["x"])), "\n")),
+    ]
+
+
 def keep_clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without rejected rows and without the lines that failed; other columns unchanged."""
+    """``docs`` without rejected rows and without the lines that failed; other columns unchanged.
+
+    Paragraphs stay apart by one empty line.
+    """
     judged = judge(docs.withColumn("_row", F.struct("*")), id_col, text_col, carry=("_row",))
     # A row number in the condition keeps Spark from copying all rules into a filter below them.
     judged = judged.withColumn("_number", F.monotonically_increasing_id()).where("kept and _number >= 0")
-    return judged.select(*(F.col("clean_text").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns))
+    for name, column in paragraphs(F.col("_row")[text_col]):
+        judged = judged.withColumn(name, column)
+    return judged.select(*(F.col("_whole").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns))

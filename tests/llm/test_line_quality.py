@@ -40,3 +40,11 @@ def test_lines_decide(spark):
     assert [got[i].kept for i in (1, 2, 3, 4)] == [True, False, True, False]
     assert got[1].clean_text == got[3].clean_text == prose and got[2].clean_text == ""
     assert line_quality.judge(docs.limit(0)).count() == 0
+
+
+def test_paragraphs_stay_apart(spark):
+    line = lambda i: f"Sentence {i} tells number {i * 7} and then word{i} of the story ends."
+    text = "\n\n" + "\n".join(map(line, range(8))) + "\n \t\n\n" + line(8) + "\n\nHome | News | About\n\n" + line(2) + "\n" + line(9) + "\n" + line(10) + "\n\n"
+    want = "\n".join(map(line, range(8))) + "\n\n" + line(8) + "\n\n" + line(9) + "\n" + line(10)
+    docs = spark.createDataFrame([(1, text, "x"), (2, None, "y"), (3, "short", "z")], "doc_id long, text string, k string")
+    assert [tuple(r) for r in line_quality.keep_clean(docs).collect()] == [(1, want, "x")]
