@@ -10,12 +10,15 @@ and the summed coordinate minima of two points bound the overlap of their
 sets. Points that meet form R-trees, whose corners rule out whole pages.
 Pairs that survive are verified on the shingles themselves.
 
-First every node is only compared with one other under each shingle, which
-joins clusters of near copies without listing their pairs: once with the same
-few nodes, then with one drawn for each shingle, as members of a loose cluster
-need not be close to its first. Then all pairs
-under a shingle that still lie in different components are searched, so no
-link between components is missed.
+Of counts in many more groups only the parity is kept, one bit each. Where two
+sets differ in it, they differ in at least one shingle, so the number of such
+bits bounds their difference from below.
+
+First every node is only compared with a few fixed others, which joins
+clusters of near copies without listing their pairs. Then each task links what
+it finds close under a shingle by the fewest pairs that connect it. At last all
+pairs under a shingle that still lie in different components are searched, so
+no link between components is missed.
 """
 
 from __future__ import annotations
@@ -30,15 +33,15 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.common import BASE, from_planes, mixed, planes, row_key, stored, word_hashes
 
-#: Groups that shingles are hashed into: a few for the trees, more for pairs that a tree finds, many for those left after that.
-GROUPS, PAIR_GROUPS, FINE_GROUPS = 64, 256, 1024
+#: Groups that shingles are hashed into: a few for the pages of a tree, more for its points.
+GROUPS, PAIR_GROUPS = 64, 256
+#: Groups known by parity: so many travel with every node, and large sets have more.
+BITS, MOST_BITS = 1024, 1 << 20
 #: Counts that travel with every node are rounded up to one of these, in 4 bits; the last stands for any greater count.
 STEPS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 13, 17, 24, 36, 60, 1 << 28], np.uint32)
-#: Times that nodes are compared with drawn ones before all pairs are searched. It changes the work, not the result.
-DRAWS = 2
 #: Bits of the bitmap that picks texts to verify: 2 MB, whatever the corpus.
 MARKS = 1 << 24
-FEATURES = "doc_id long, key long, node long, n long, counts binary, fine binary, prefix binary"
+FEATURES = "doc_id long, key long, node long, n long, counts binary, parity binary, fine binary, prefix binary"
 SHARED = "shingle long, node long, pivot long"
 
 
@@ -70,6 +73,29 @@ def points_of(column: pa.Array) -> np.ndarray:
     return STEPS[np.concatenate([packed & 15, packed >> 4], 1)]
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """The parity of the counts by group, in bytes; large sets have about two groups or more for each shingle."""
+    groups = min(max(BITS, 1 << (2 * len(shingles) - 1).bit_length()), MOST_BITS) if len(shingles) else BITS
+    return np.packbits(group_counts(shingles, groups).astype(np.uint8) & 1)
+
+
+def folded_bits(bits: np.ndarray, size: int) -> np.ndarray:
+    """The parity in fewer groups, ``size`` bytes of them."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, size), 0)
+
+
+def near_enough(a: np.ndarray, b: np.ndarray, size_a, size_b, percent: int, likely: bool = False) -> np.ndarray:
+    """Whether parities leave room for a link: sets differ in at least as many shingles as their parities.
+
+    With ``likely``, whether they differ no more than those of two sets that just link would on average.
+    """
+    differ, most = np.bitwise_count(a ^ b).sum(-1, dtype=np.int64), (100 - percent) * (size_a + size_b)
+    if likely:
+        groups = 8 * a.shape[-1] * a.itemsize
+        return differ <= groups / 2 * -np.expm1(-2 * most / (100 + percent) / groups)
+    return (100 + percent) * differ <= most
+
+
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), row_key(F.col(text_col)).alias("key"), text.cast("binary").alias("text"))
@@ -109,9 +135,10 @@ def nodes_of(rows: DataFrame, common: np.ndarray, percent: int, width: int) -> D
                         at = np.minimum(np.searchsorted(known, s), len(known) - 1)
                         rank = np.where(known[at] == s, order[at] + 1, 0)
                     prefix = s[np.argsort(rank, kind="stable")][:n - -(-percent * n // 100) + 1]
-                out.append({"doc_id": doc_id, "key": key, "node": node, "n": n, "counts": rounded_counts(s),
-                            "fine": planes(group_counts(s, FINE_GROUPS)), "prefix": prefix.tobytes()})
-            yield pa.RecordBatch.from_pylist(out, pa.schema([(c, pa.int64()) for c in ("doc_id", "key", "node", "n")] + [(c, pa.binary()) for c in ("counts", "fine", "prefix")]))
+                bits = parity_bits(s)
+                out.append({"doc_id": doc_id, "key": key, "node": node, "n": n, "counts": rounded_counts(s), "parity": folded_bits(bits, BITS // 8).tobytes(),
+                            "fine": bits.tobytes() if len(bits) > BITS // 8 else None, "prefix": prefix.tobytes()})
+            yield pa.RecordBatch.from_pylist(out, pa.schema([(c, pa.int64()) for c in ("doc_id", "key", "node", "n")] + [(c, pa.binary()) for c in ("counts", "parity", "fine", "prefix")]))
 
     return rows.mapInArrow(run, FEATURES)
 
@@ -162,11 +189,14 @@ def may_link(a: np.ndarray, b: np.ndarray, size_a, size_b, percent: int) -> np.n
     return (100 + percent) * np.minimum(a, b).sum(-1, dtype=np.int64) >= percent * (size_a + size_b)
 
 
-def tree_pairs(points: np.ndarray, sizes: np.ndarray, components: np.ndarray, blocks: np.ndarray, percent: int, page: int = 32) -> Iterator[tuple[int, int]]:
+def tree_pairs(points: np.ndarray, parities: np.ndarray, sizes: np.ndarray, components: np.ndarray, blocks: np.ndarray, percent: int,
+               likely: bool = False, page: int = 32) -> Iterator[tuple[int, int]]:
     """Pairs of different components that may link, by an R-tree over the points in order of size.
 
     A page's upper corner bounds the overlap with all its points. If the
-    points come from two blocks, only pairs across them are wanted.
+    points come from two blocks, only pairs across them are wanted. A caller
+    may join components between two pairs; pairs within them are then left out.
+    With ``likely``, so are pairs that could link but probably don't.
     """
     order = np.argsort(sizes, kind="stable")
     starts = np.arange(0, len(order), page)
@@ -179,11 +209,14 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, components: np.ndarray, bl
         # Partners come later in order and are at most 100 / percent times as large.
         pages = np.flatnonzero((starts + page > rank) & (percent * smallest <= 100 * sizes[i]))
         pages = pages[may_link(corners[pages], folded[i], smallest[pages], sizes[i], percent)]
-        for p in pages:
-            js = order[max(rank + 1, starts[p]):starts[p] + page]
-            js = js[(components[js] != components[i]) & ((blocks[js] != blocks[i]) | (not across))]
-            js = js[may_link(folded[js], folded[i], sizes[js], sizes[i], percent)]
-            for j in js[may_link(points[js], points[i], sizes[js], sizes[i], percent)]:
+        if not len(pages):
+            continue
+        later = (starts[pages][:, None] + np.arange(page)).ravel()
+        js = order[later[(later > rank) & (later < len(order))]]
+        js = js[(components[js] != components[i]) & ((blocks[js] != blocks[i]) | (not across))]
+        js = js[near_enough(parities[js], parities[i], sizes[js], sizes[i], percent, likely)]
+        for j in js[may_link(points[js], points[i], sizes[js], sizes[i], percent)]:
+            if components[i] != components[j]:
                 yield int(i), int(j)
 
 
@@ -192,28 +225,45 @@ def with_components(shared: DataFrame, components: DataFrame) -> DataFrame:
     return rows.withColumn("component", F.coalesce("component", "node"))
 
 
-def drawn_pairs(shared: DataFrame, components: DataFrame, seed: int = 0) -> DataFrame:
-    """Nodes with one drawn for each of their shingles, where the two lie in different components: a < b."""
-    rows = with_components(shared, components)
-    drawn = rows.groupBy("shingle").agg(F.min_by(F.struct("node", "component"), F.xxhash64("shingle", "node", F.lit(seed))).alias("drawn"))
-    across = rows.join(drawn, "shingle").where("component != drawn.component")
-    return across.select(F.least("node", "drawn.node").alias("a"), F.greatest("node", "drawn.node").alias("b")).distinct()
+class Joined:
+    """Which components the pairs found so far in a task connect."""
+
+    def __init__(self) -> None:
+        self.to: dict[int, int] = {}
+
+    def of(self, component: int) -> int:
+        while (up := self.to.get(component, component)) != component:
+            self.to[component] = self.to.get(up, up)
+            component = up
+        return component
+
+    def all_of(self, components: np.ndarray) -> np.ndarray:
+        different, at = np.unique(components, return_inverse=True)
+        return np.array([self.of(int(c)) for c in different], np.int64)[at]
 
 
-def pairs_across(shared: DataFrame, nodes: DataFrame, components: DataFrame, percent: int, block: int = 2048) -> DataFrame:
-    """All pairs of nodes under a common shingle that may link and lie in different components: a, b."""
+def pairs_across(shared: DataFrame, nodes: DataFrame, components: DataFrame, percent: int, fewest: bool, block: int = 2048) -> DataFrame:
+    """Pairs of nodes under a common shingle that may link and lie in different components: a, b.
+
+    With ``fewest`` these are pairs that probably link; a task leaves out those
+    whose ends it has already connected, and large groups are only searched
+    block by block. Otherwise these are all pairs.
+    """
     rows = with_components(shared, components)
-    mixed_groups = rows.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("met")).where("lo != hi")
+    mixed_groups = rows.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("met"),
+                                               F.bit_xor(F.xxhash64("node")).alias("nodes")).where("least != most")
+    # Shingles of one passage often have the same nodes, which then meet once.
+    mixed_groups = mixed_groups.groupBy("least", "most", "met", "nodes").agg(F.min("shingle").alias("shingle")).select("shingle", "met")
     # A large group is cut into blocks, and each two blocks meet in a task of their own.
     blocks = F.ceil(F.col("met") / block).cast("long")
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    rows = (rows.join(mixed_groups, "shingle").withColumn("blocks", blocks).withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .join(nodes.select("node", "n", "counts"), "node")
-            .select("shingle", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"), "own", "node", "component", "n", "counts"))
+    others = F.array("own") if fewest else F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    rows = (rows.join(mixed_groups, "shingle").withColumn("blocks", blocks).withColumn("own", own).withColumn("other", F.explode(others))
+            .join(nodes.select("node", "n", "counts", "parity"), "node")
+            .select("shingle", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"), "own", "node", "component", "n", "counts", "parity"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest, seen = None, set()
+        rest, seen, joined = None, set(), Joined()
         for batch in _with_end(batches):
             table = pa.Table.from_batches([x for x in (rest, batch) if x is not None]).combine_chunks() if batch is not None or rest is not None else None
             if table is None or not len(table):
@@ -225,17 +275,23 @@ def pairs_across(shared: DataFrame, nodes: DataFrame, components: DataFrame, per
             if not end:
                 continue
             points = points_of(table["counts"][:end])
+            parities = np.frombuffer(b"".join(table["parity"][:end].to_pylist()), np.uint64).reshape(end, -1)
             node, size, component, own = (table[c].to_numpy() for c in ("node", "n", "component", "own"))
             found = []
             for a, b in zip([0, *cuts], [*cuts, len(table)]):
-                if b <= end and b - a > 1:
-                    for i, j in tree_pairs(points[a:b], size[a:b], component[a:b], own[a:b], percent):
-                        pair = tuple(sorted((int(node[a + i]), int(node[a + j]))))
-                        if pair not in seen:
-                            seen.add(pair)
-                            found.append(pair)
-            if len(seen) > 1_000_000:
-                seen.clear()
+                if b > end or b - a < 2:
+                    continue
+                parts = joined.all_of(component[a:b])
+                for i, j in tree_pairs(points[a:b], parities[a:b], size[a:b], parts, own[a:b], percent, likely=fewest):
+                    pair = tuple(sorted((int(node[a + i]), int(node[a + j]))))
+                    if fewest:
+                        joined.to[int(parts[j])] = int(parts[i])
+                        parts[parts == parts[j]] = parts[i]
+                    if pair not in seen:
+                        seen.add(pair)
+                        found.append(pair)
+            if len(seen) > 1_000_000 or len(joined.to) > 1_000_000:
+                seen, joined = set(), Joined()
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     key = ["shingle", "lo", "hi"]
@@ -248,15 +304,18 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def in_reach(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose points leave room for a link."""
+    """The pairs whose parities leave room for a link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                a, b = (np.stack([from_planes(x.as_py(), np.uint32) for x in batch[c]]) for c in ("at_a", "at_b"))
-                yield batch.select(["a", "b"]).filter(pa.array(may_link(a, b, batch["n_a"].to_numpy(), batch["n_b"].to_numpy(), percent)))
+            good = []
+            for n, a, b in zip((batch["n_a"].to_numpy() + batch["n_b"].to_numpy()).tolist(), batch["at_a"], batch["at_b"]):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint8) for x in (a, b))
+                size = min(len(a), len(b))
+                good.append(bool(near_enough(folded_bits(a, size), folded_bits(b, size), n, 0, percent)))
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     for end in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("fine").alias(f"at_{end}")), end)
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.coalesce("fine", "parity").alias(f"at_{end}")), end)
         if end == "b":
             pairs = pairs.where((percent * F.col("n_a") <= 100 * F.col("n_b")) & (percent * F.col("n_b") <= 100 * F.col("n_a")))
     return pairs.select("a", "b", "n_a", "n_b", "at_a", "at_b").mapInArrow(run, "a long, b long")
@@ -351,7 +410,7 @@ def link_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col: s
     chars = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = stored(shared_shingles(features, common, chars // range_chars + 1), "shared-shingles")
     nodes = stored(features.where("n > 0 and doc_id is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "key")).alias("first"), F.first("n").alias("n"), F.first("counts").alias("counts"), F.first("fine").alias("fine")).select("node", "first.*", "n", "counts", "fine"), "nodes")
+        F.min(F.struct("doc_id", "key")).alias("first"), F.first("n").alias("n"), *(F.first(c).alias(c) for c in ("counts", "parity", "fine"))).select("node", "first.*", "n", "counts", "parity", "fine"), "nodes")
 
     pivots = shared.select("shingle", F.col("pivot").alias("node")).distinct()
     tops = pivots.groupBy("shingle").agg(F.min("node").alias("top"), F.count("*").alias("salted")).where("salted > 1")
@@ -359,15 +418,10 @@ def link_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col: s
     star_pairs = stored(in_reach(star.where("a != b").distinct(), nodes, percent), "star-pairs")
     links = stored(verified(star_pairs, nodes, rows, percent, width), "near-links")
     components = connected(links)
-    tested = star_pairs.select("a", "b").union(star_pairs.select("b", "a"))
-    for draw in range(DRAWS):
-        drawn = stored(in_reach(drawn_pairs(shared, components, draw).join(tested, ["a", "b"], "left_anti"), nodes, percent), "drawn-pairs")
-        components = connected_further(components, stored(verified(drawn, nodes, rows, percent, width), "near-links"))
-        tested = tested.union(drawn.select("a", "b"))
-    rest = pairs_across(shared, nodes, components, percent).join(tested, ["a", "b"], "left_anti")
-    rest = stored(in_reach(rest, nodes, percent), "pairs-across")
-    if not rest.isEmpty():
-        components = connected_further(components, stored(verified(rest, nodes, rows, percent, width), "near-links"))
+    for fewest in (True, False):
+        found = stored(in_reach(pairs_across(shared, nodes, components, percent, fewest), nodes, percent), "pairs-across")
+        if not found.isEmpty():
+            components = connected_further(components, stored(verified(found, nodes, rows, percent, width), "near-links"))
 
     labels = nodes.join(components, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = components.join(labels, "component").select("node", "component_id")

@@ -57,10 +57,26 @@ def test_components_match_all_pairs(spark):
 
 def test_tree_finds_all_pairs_in_reach():
     r = np.random.default_rng(3)
-    points = r.poisson(3, (150, 64)).astype(np.uint32)
-    points[75:] = np.maximum(points[:75].astype(int) + r.integers(-1, 2, (75, 64)), 0)
-    sizes, parts, blocks = points.sum(1).astype(np.int64), np.arange(150) % 7, np.arange(150) % 2
+    sets = [np.unique(r.integers(0, 1 << 62, r.integers(60, 90)).astype(np.uint64)) for _ in range(75)]
+    sets += [np.union1d(s[r.integers(0, 25):], r.integers(0, 1 << 62, 5).astype(np.uint64)) for s in sets]
+    points = np.stack([shingle_join.group_counts(s) for s in sets])
+    parities = np.stack([shingle_join.parity_bits(s) for s in sets]).view(np.uint64)
+    sizes, parts, blocks = np.array([len(s) for s in sets]), np.arange(150) % 7, np.arange(150) % 2
     for b in (blocks, blocks * 0):
-        want = {(i, j) for i in range(150) for j in range(i) if parts[i] != parts[j] and (b[i] != b[j] or not b.any())
-                and shingle_join.may_link(points[i], points[j], sizes[i], sizes[j], 75)}
-        assert {(max(p), min(p)) for p in shingle_join.tree_pairs(points, sizes, parts, b, 75)} == want and want
+        apart = {(i, j) for i in range(150) for j in range(i) if parts[i] != parts[j] and (b[i] != b[j] or not b.any())}
+        want = {(i, j) for i, j in apart if shingle_join.may_link(points[i], points[j], sizes[i], sizes[j], 75)
+                and shingle_join.near_enough(parities[i], parities[j], sizes[i], sizes[j], 75)}
+        linked = {(i, j) for i, j in apart if 175 * len(np.intersect1d(sets[i], sets[j])) >= 75 * (sizes[i] + sizes[j])}
+        assert {(max(p), min(p)) for p in shingle_join.tree_pairs(points, parities, sizes, parts, b, 75)} == want
+        assert linked and linked <= want
+
+
+def test_parity_never_exceeds_the_difference():
+    r = np.random.default_rng(5)
+    for n, other in ((0, 3), (40, 50), (600, 900), (5000, 300)):
+        a = np.unique(r.integers(0, 1 << 62, n).astype(np.uint64))
+        b = np.union1d(a[n // 3:], r.integers(0, 1 << 62, other).astype(np.uint64))
+        bits = [shingle_join.parity_bits(x) for x in (a, b)]
+        size = min(map(len, bits))
+        x, y = (shingle_join.folded_bits(v, size) for v in bits)
+        assert 0 < np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
