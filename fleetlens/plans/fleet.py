@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import nan_to_null
 from fleetlens.operators import anomalies, metrics
-from fleetlens.plans.common import BACKFILL_LOOKBACK_DAYS, Run
+from fleetlens.plans.common import BACKFILL_LOOKBACK_DAYS, PERIOD_END, PERIOD_START, Run
 from fleetlens.plans.sql_parts import FACT_CTES
 from fleetlens.plans.status import CLASSIFIED_CTE, classified_readings
+from fleetlens.sources import store
 
 # percentile_approx accuracy: the rank error is at most 1/accuracy of the
 # group's size, well inside the 1 % a dashboard needs.
@@ -19,6 +21,10 @@ QUANTILE_ACCURACY = 10_000
 # Binary logarithm of the distinct-count sketch's entries: it counts exactly
 # while they suffice and stays within about 1 % beyond.
 SKETCH_ENTRIES_LOG2 = 14
+# Size of the stored quantile sketches: exact for as many values, and within
+# about 0.2 % of the rank beyond, also after merging.
+QUANTILE_SKETCH_SIZE = 2_000
+PROFILE_DAYS = 30
 
 
 def approx_power_quantiles_by_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +54,44 @@ def approx_reporting_turbines_by_day(spark: SparkSession, data_dir: str) -> Data
         F.theta_sketch_estimate(sketch).cast("long").alias("reporting_turbines"), F.count(F.lit(1)).alias("readings"))
 
 
+def summarize_days(fact: DataFrame) -> DataFrame:
+    """One small summary per UTC day: readings, and sketches of who reported and of measured power."""
+    power = nan_to_null("power_output_kw")
+    return fact.groupBy(F.to_date("measurement_at").alias("metric_date")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count(power).alias("power_values"),
+        F.theta_sketch_agg(F.concat(F.lit("T"), "turbine_id"), SKETCH_ENTRIES_LOG2).alias("turbines"),
+        F.kll_sketch_agg_double(power, QUANTILE_SKETCH_SIZE).alias("power"))
+
+
+def profile_windows(summaries: DataFrame, first: date, last: date, days: int = PROFILE_DAYS) -> DataFrame:
+    """For every date from ``first`` to ``last``, the profile of the ``days`` days that end with it.
+
+    Each summary goes to the windows that hold its day. A sketch of several
+    days counts a turbine once, however many of them it reported on. Windows
+    without readings have counts of 0 and no quantiles.
+    """
+    spark = summaries.sparkSession
+    dates = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("metric_date"))
+    ends = F.sequence(F.lit(0), F.lit(days - 1))
+    spread = summaries.withColumn("_later", F.explode(ends)).withColumn("metric_date", F.date_add("metric_date", F.col("_later")))
+    merged = spread.groupBy("metric_date").agg(
+        F.sum("readings").alias("readings"), F.sum("power_values").alias("_values"),
+        F.theta_sketch_estimate(F.theta_union_agg("turbines", SKETCH_ENTRIES_LOG2)).alias("reporting_turbines"),
+        F.kll_merge_agg_double("power", QUANTILE_SKETCH_SIZE).alias("_power"))
+    quantile = lambda q: F.when(F.col("_values") > 0, F.kll_sketch_get_quantile_double("_power", F.lit(q)))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    return dates.join(merged, "metric_date", "left").select(
+        "metric_date", count("readings"), count("reporting_turbines"), quantile(0.5).alias("p50_kw"), quantile(0.95).alias("p95_kw"))
+
+
+def rolling_fleet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active turbines and typical power over the last 30 days, for every day, from stored daily summaries."""
+    run = Run(spark, data_dir, "fleet-profile")
+    path = run.path("daily_summaries")
+    store.replace_table(summarize_days(run.fact()), path)
+    return profile_windows(spark.read.parquet(path), PERIOD_START.date(), PERIOD_END.date() - timedelta(days=1))
+
+
 _Z = "(CASE WHEN isnan({v}) THEN NULL ELSE {v} END)"
 TURBINE_HEALTH_DAILY_SQL = f"""WITH {FACT_CTES}, {CLASSIFIED_CTE},
 ps AS (SELECT turbine_id, avg({_Z.format(v='power_output_mw')}) AS m,

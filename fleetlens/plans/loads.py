@@ -47,6 +47,23 @@ FROM st WHERE status = 'ok'"""
 QUARANTINE_MALFORMED_LINES_SQL = f"""WITH {_PARSED_CTE}
 SELECT file_name, line_no, line, status AS reason FROM st WHERE status NOT IN ('ok', 'skip')"""
 
+_NUMBER = r"'^[+-]?[0-9]+(\.[0-9]+)?$'"
+_US_TIME = "'^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$'"
+RELOAD_QUARANTINED_LINES_SQL = f"""WITH {_PARSED_CTE},
+q AS (SELECT file_name, line_no, len(f) = 8 AND f[8] = '' AS extra, f[1:7] AS g FROM st
+      WHERE status NOT IN ('ok', 'skip') AND (len(f) = 7 OR len(f) = 8 AND f[8] = '')),
+r AS (SELECT *, regexp_matches(g[1], {_US_TIME}) AS us,
+             list_transform(g[3:7], lambda x: CASE WHEN regexp_matches(x, {_NUMBER}) THEN CAST(x AS DOUBLE) END) AS v,
+             len(list_filter(g[3:7], lambda x: x <> '' AND NOT regexp_matches(x, {_NUMBER}))) > 0 AS bad FROM q),
+t AS (SELECT *, CASE WHEN us THEN try_strptime(g[1], '%m/%d/%Y %H:%M')
+                     WHEN regexp_matches(g[1], '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?$')
+                     THEN TRY_CAST(g[1] AS TIMESTAMP) END AS ts FROM r)
+SELECT file_name, line_no, ts AS "timestamp", NULLIF(g[2], '') AS turbine_id, v[1] AS wind_speed_ms, v[2] AS rpm,
+       v[3] AS power_output_kw_, v[4] AS temperature_c, v[5] AS vibration_index,
+       list_filter([CASE WHEN bad THEN 'bad_number' END, CASE WHEN extra THEN 'extra_field' END,
+                    CASE WHEN us THEN 'time_format' END], lambda x: x IS NOT NULL) AS repairs
+FROM t WHERE ts IS NOT NULL"""
+
 LOAD_ASSET_REGISTER_SQL = """
 SELECT turbine_id, model, location, installation_date AT TIME ZONE 'UTC' AS installation_date,
        CAST(capacity_kw AS BIGINT) AS capacity_kw
@@ -101,6 +118,37 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(result["quarantine"])
 
 
+def reload_repaired(spark: SparkSession, telemetry: str, quarantine: str) -> DataFrame:
+    """Move repairable lines from the stored quarantine to the stored telemetry; returns the stored log of all repairs.
+
+    The log is written first, and both tables follow from it by file and
+    line. So a run that dies is completed by the next one, and a repeated run
+    adds nothing. The lines that stay are stored beside the quarantine before
+    they replace it.
+    """
+    log, left, place = f"{telemetry}_repairs", f"{quarantine}_left", ["file_name", "line_no"]
+    if not store.table_exists(spark, quarantine) and store.table_exists(spark, left):
+        store.replace_table(spark.read.parquet(left), quarantine)
+    held = spark.read.parquet(quarantine)
+    repaired = landing.repaired_rows(held)
+    if store.table_exists(spark, log):
+        repaired = repaired.join(spark.read.parquet(log).select(place), place, "left_anti")
+    repaired.write.mode("append").parquet(log)
+    repairs = spark.read.parquet(log)
+    loaded = spark.read.parquet(telemetry)
+    repairs.join(loaded.select(place), place, "left_anti").select(loaded.columns).write.mode("append").parquet(telemetry)
+    store.replace_table(held.join(repairs.select(place), place, "left_anti").select(held.columns), left)
+    rest = store.replace_table(spark.read.parquet(left), quarantine)
+    LOG.info("%d lines stay in %s", rest, quarantine)
+    return repairs
+
+
+def reload_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined gateway lines whose meaning is clear, repaired and loaded, each with the repairs it needed."""
+    result = load_landing(Run(spark, data_dir, "reload"))
+    return reload_repaired(spark, result["telemetry"], result["quarantine"])
+
+
 def widen_integers(df: DataFrame) -> DataFrame:
     """Cast 8-, 16- and 32-bit integer columns to 64 bits."""
     small = (T.ByteType, T.ShortType, T.IntegerType)

@@ -19,7 +19,7 @@ JOBS = {
              "repeated_asset_keys", "range_violations", "orphan_readings", "physics_violations",
              "source_freshness", "turbine_freshness", "quality_report"],
     status: ["classify_reading_status", "status_counts_by_turbine_day"],
-    loads: ["load_telemetry_files", "quarantine_malformed_lines", "load_asset_register", "load_code_lookup"],
+    loads: ["load_telemetry_files", "quarantine_malformed_lines", "reload_quarantined_lines", "load_asset_register", "load_code_lookup"],
     fleet: ["turbine_health_daily"],
     operations: ["energy_by_turbine_day", "silent_periods"],
     incremental: ["incremental_stage_telemetry", "incremental_fact_v2", "upsert_late_readings",
