@@ -34,6 +34,8 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return round(v, 6) if abs(v) < 1e9 else float(f"{v:.9e}")
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, date):
