@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from fleetlens.plans import checks, faults, fleet, history, incremental, loads, maintenance, marts, nightly, operations, restatement, staging, status
+from fleetlens.plans import checks, dashboard, faults, fleet, history, incremental, loads, maintenance, marts, nightly, operations, restatement, staging, status
 
-MODULES = [staging, marts, history, checks, status, loads, incremental, faults, fleet, nightly, operations, restatement, maintenance]
+MODULES = [staging, marts, history, checks, status, loads, incremental, faults, fleet, nightly, operations, restatement, maintenance, dashboard]
 
 
 def jobs() -> dict:

@@ -168,6 +168,21 @@ def join_as_of(facts: DataFrame, history: DataFrame, key: str = "turbine_id", ts
     return joined.select(*[facts[c] for c in facts.columns], *[h[a] for a in attributes], h[valid_from_name])
 
 
+def sites_over_time(history: DataFrame, key: str = "turbine_id", attribute: str = "location") -> DataFrame:
+    """Stretches of time in which a turbine's valid versions stay the same, with their distinct sites.
+
+    Ids are trimmed, which can make versions overlap; stretches never do, so
+    a reading falls into one at most. Returns id, valid_from, valid_to (NULL:
+    open) and ``sites``, an array that may hold NULL.
+    """
+    h = history.select(trim_ws(key).alias(key), F.struct(F.col(attribute).alias("site")).alias("_site"), "valid_from", "valid_to").where(F.col(key).isNotNull())
+    bounds = h.select(key, F.explode(F.array("valid_from", "valid_to")).alias("at")).where("at is not null").distinct()
+    ends = bounds.withColumn("until", F.lead("at").over(Window.partitionBy(key).orderBy("at")))
+    inside = (F.col("valid_from") <= F.col("at")) & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to")))
+    return ends.join(h, key).where(inside).groupBy(key, F.col("at").alias("valid_from"), F.col("until").alias("valid_to")).agg(
+        F.array_sort(F.collect_set("_site"))["site"].alias("sites"))
+
+
 def with_assets(readings: DataFrame, assets: DataFrame, on: str = "turbine_id",
                 attributes: Sequence[str] = ("model", "location", "installation_date", "capacity_kw")) -> DataFrame:
     """Left join every matching register row: unregistered readings keep NULL attributes,

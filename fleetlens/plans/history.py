@@ -210,17 +210,17 @@ def asset_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_register(run, run.path("snapshots/snp_turbine_assets"))
 
 
-def _history(run: Run) -> DataFrame:
+def register_history(run: Run) -> DataFrame:
     return history.history_from_extracts(run.raw("asset_extracts"))
 
 
 def asset_register_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of tracked register changes: old and new values and when each was seen."""
-    return history.register_changes(_history(Run(spark, data_dir, "register-changes")))
+    return history.register_changes(register_history(Run(spark, data_dir, "register-changes")))
 
 
 def _versioned(run: Run) -> DataFrame:
-    return history.join_as_of(run.fact(), _history(run))
+    return history.join_as_of(run.fact(), register_history(run))
 
 
 def readings_with_asset_version(spark: SparkSession, data_dir: str) -> DataFrame:

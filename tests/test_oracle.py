@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, data_dir, rows_of_spark, rows_of_sql
-from fleetlens.plans import checks, fleet, history, incremental, loads, maintenance, marts, operations, restatement, staging, status
+from fleetlens.plans import checks, dashboard, fleet, history, incremental, loads, maintenance, marts, operations, restatement, staging, status
 
 JOBS = {
     staging: ["stage_telemetry", "backfill_staged_telemetry", "stage_assets", "turbine_performance"],
@@ -26,6 +26,7 @@ JOBS = {
                   "lost_late_readings", "corrected_readings"],
     restatement: ["restate_daily_metrics"],
     maintenance: ["maintenance_features"],
+    dashboard: ["executive_monitor"],
 }
 CASES = [(m, n) for m, names in JOBS.items() for n in names]
 
