@@ -3,9 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import data_dir
+from fleetlens.operators import facts, incremental
 from fleetlens.plans import checks, fleet, history, marts, staging, status
+from fleetlens.plans.incremental import cleaned_with_arrival
+from fleetlens.plans.common import AS_OF, Run
+from fleetlens.sources import store
 
 
 def plan(df) -> str:
@@ -59,3 +64,29 @@ def test_register_changes_window_over_versions_only(spark):
 def test_code_lookup_is_broadcast(spark):
     text = plan(status.classify_reading_status(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def shuffled(df) -> list[str]:
+    """What each shuffle of a plan carries, as a list of columns."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", plan(df))
+
+
+@pytest.mark.parametrize("job", [staging.turbine_performance])
+def test_shuffles_carry_no_key_text(spark, job):
+    carried = shuffled(job(spark, data_dir("sf0.001")))
+    assert carried and not any("telemetry_key" in columns or "power_output_mw" in columns for columns in carried)
+
+
+def test_fact_layout_computes_derived_columns_behind_the_shuffle(spark):
+    fact = Run(spark, data_dir("sf0.001")).fact()
+    laid = store._laid_out(fact, "measurement_at", "turbine_id", None, None, facts.derived_columns())
+    assert laid.columns == [*fact.columns, store.DAY_COLUMN]
+    assert not any("telemetry_key" in columns or "power_corrected_mw" in columns for columns in shuffled(laid))
+
+
+def test_latest_of_day_needs_no_shuffle_besides_the_layout(spark):
+    rows = cleaned_with_arrival(Run(spark, data_dir("sf0.001")).raw("turbine_readings"), AS_OF, 92)
+    laid = store._laid_out(rows, "measurement_at", "turbine_id", 4, incremental.latest_of_day, facts.derived_columns())
+    assert len(shuffled(laid)) == 1
+    by_key = incremental.latest_version(rows).withColumn(store.DAY_COLUMN, F.to_date("measurement_at"))
+    assert laid.exceptAll(by_key).isEmpty() and by_key.exceptAll(laid).isEmpty()
