@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions.columns import nan_to_null
-from fleetlens.operators import history, metrics
+from fleetlens.operators import cleaning, facts, history, metrics
 from fleetlens.operators.cleaning import STAGED_TELEMETRY_COLUMNS
-from fleetlens.plans.common import LOOKBACK_DAYS, Run
+from fleetlens.plans.common import BACKFILL_LOOKBACK_DAYS, LOOKBACK_DAYS, Run
 from fleetlens.plans.sql_parts import (KEY_NULL, FACT_CTES, STAGED_CTES, nan_null, staged_assets_cte, trim_sql,
                                     ts_text_sql)
 from fleetlens.session import utc
@@ -220,7 +220,11 @@ def asset_register_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _versioned(run: Run) -> DataFrame:
-    return history.join_as_of(run.fact(), register_history(run))
+    # The other fact columns follow from these four, so they are computed behind the join's shuffle.
+    readings = run.staged(BACKFILL_LOOKBACK_DAYS).select("turbine_id", "measurement_at", "wind_speed_ms", "power_output_kw")
+    joined = history.join_as_of(readings, register_history(run))
+    version = tuple(c for c in joined.columns if c not in readings.columns)
+    return facts.fact_v2(cleaning.performance(cleaning.with_key(joined), carry=version), carry=version)
 
 
 def readings_with_asset_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def shuffled(df) -> list[str]:
     return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", plan(df))
 
 
-@pytest.mark.parametrize("job", [staging.turbine_performance])
+@pytest.mark.parametrize("job", [staging.turbine_performance, history.readings_with_asset_version])
 def test_shuffles_carry_no_key_text(spark, job):
     carried = shuffled(job(spark, data_dir("sf0.001")))
     assert carried and not any("telemetry_key" in columns or "power_output_mw" in columns for columns in carried)
