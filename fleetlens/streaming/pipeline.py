@@ -117,7 +117,7 @@ def start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None]
 def fact_batch(batch: DataFrame, as_of: datetime, lookback_days: int) -> DataFrame:
     """Fact rows of one batch, one per key: the latest arrival, ties by greatest values."""
     cleaned = cleaning.clean_telemetry(batch, as_of, lookback_days, keep=("received_at",))
-    latest = incremental.latest_version(cleaned)
+    latest = incremental.latest_readings(cleaned)
     carry = ("received_at", "temperature_c", "rpm", "vibration_index")  # later batches settle ties by them
     return facts.fact_v2(cleaning.performance(latest, carry=carry), carry=carry)
 
@@ -155,7 +155,7 @@ def upsert_sink(spark: SparkSession, fact_path: str, as_of: datetime, lookback_d
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = fact_batch(batch, as_of, lookback_days).persist()
         try:
-            result = store.upsert_by_day(spark, fact_path, rows, merge=incremental.merge_latest,
+            result = store.upsert_by_day(spark, fact_path, rows, settle=incremental.latest_of_day, derived=facts.derived_columns(),
                                          staging_path=f"{fact_path}_staging_{batch_id}")
             if metrics_path is not None:
                 refresh_window_metrics(spark, fact_path, metrics_path, result.get("days"))
