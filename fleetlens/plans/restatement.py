@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import nan_to_null
-from fleetlens.operators import incremental
+from fleetlens.operators import facts, incremental
 from fleetlens.plans.common import AS_OF, BACKFILL_LOOKBACK_DAYS, INCREMENT_SPLIT, Run
 from fleetlens.plans.incremental import received_before, received_from
 from fleetlens.plans.sql_parts import cleaned_cte, fact_cte, nan_null
@@ -118,7 +118,7 @@ class PublishedMetrics:
         A batch that changes nothing makes no new version.
         """
         if not self.steps():
-            store.upsert_by_day(self.spark, self.fact, batch, merge=incremental.merge_latest)
+            store.upsert_by_day(self.spark, self.fact, batch, settle=incremental.latest_of_day, derived=facts.derived_columns())
             self._write(daily_sums(store.read_partitioned(self.spark, self.fact)), "metrics", 0)
             return 0
         step = self.steps()[-1] + 1
@@ -135,7 +135,7 @@ class PublishedMetrics:
 
     def _finish(self, step: int) -> None:
         changes = self._read("changes", step)
-        store.upsert_by_day(self.spark, self.fact, changes.drop("is_new", "old_value"), merge=incremental.merge_latest)
+        store.upsert_by_day(self.spark, self.fact, changes.drop("is_new", "old_value"), settle=incremental.latest_of_day, derived=facts.derived_columns())
         published, changed = self._read("metrics", step - 1), daily_changes(changes)
         self._write(restated_days(published, changed), "restated", step)
         differences = changed.select("turbine_id", "metric_date", F.col("late_keys").alias("rows"), "power_rows", "power")
