@@ -20,6 +20,8 @@ from fleetlens.operators import cleaning
 from fleetlens.operators.cleaning import STAGED_TELEMETRY_COLUMNS
 from fleetlens.sources import store
 
+VALUES = [c for c in STAGED_TELEMETRY_COLUMNS if c != "telemetry_key"]
+
 
 def with_limits(newest: DataFrame, delay_days: int) -> DataFrame:
     """For each delivery the earliest measurement it may still bring; NULL for the first. One row for each week."""
@@ -52,12 +54,13 @@ def deliveries_sink(spark: SparkSession, path: str, as_of: datetime, lookback_da
             newest.coalesce(1).write.mode("overwrite").parquet(place("newest"))
             limits = with_limits(spark.read.parquet(place("newest")), delay_days)
             in_time = rows.join(F.broadcast(limits), "delivery").where(F.col("earliest").isNull() | (F.col("measurement_at") >= F.col("earliest")))
-            fresh = in_time.select(STAGED_TELEMETRY_COLUMNS).distinct()
+            # The key follows from id and time; it is added when the rows are stored.
+            fresh = in_time.select(VALUES).distinct()
             recent = spark.read.parquet(place("recent", done[-1])) if done else None
             if recent is not None:
                 fresh = fresh.subtract(recent)
-            fresh.write.mode("overwrite").parquet(place("staged"))
-            fresh = spark.read.parquet(place("staged"))
+            cleaning.with_key(fresh).write.mode("overwrite").option("compression", store.COMPRESSION).parquet(place("staged"))
+            fresh = spark.read.parquet(place("staged")).select(VALUES)
             # The last delivery may go on in the next batch, so its own limit still holds.
             limit = limits.agg(F.max_by("earliest", "delivery")).first()[0]
             kept = fresh if recent is None else fresh.unionByName(recent)
