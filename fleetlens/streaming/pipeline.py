@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.columns import nan_to_null, trim_ws
 from fleetlens.operators import anomalies, cleaning, facts, incremental, metrics
-from fleetlens.operators.cleaning import STAGED_TELEMETRY_COLUMNS
 from fleetlens.sources import landing, store
 from fleetlens.sources.tables import READINGS_SCHEMA
 
@@ -73,13 +72,14 @@ def stage_stream(stream: DataFrame, as_of: datetime, lookback_days: int, delay:
 
     Rows measured after their own arrival are clock faults and are dropped
     (they would push the watermark into the future). Repeats are removed
-    with ``dropDuplicatesWithinWatermark`` on every staged column, so state
+    with ``dropDuplicatesWithinWatermark`` on every staged column but the key,
+    which follows from id and time and is added behind the state. So state
     holds about ``delay`` of keys; a correction with other values is not a
     repeat and passes.
     """
     sane = stream.where(F.col("timestamp") <= F.col("received_at"))
-    cleaned = cleaning.clean_telemetry(sane, as_of, lookback_days)
-    return cleaned.withWatermark("measurement_at", delay).dropDuplicatesWithinWatermark(STAGED_TELEMETRY_COLUMNS)
+    cleaned = cleaning.clean_telemetry(sane, as_of, lookback_days).drop("telemetry_key")
+    return cleaning.with_key(cleaned.withWatermark("measurement_at", delay).dropDuplicatesWithinWatermark(cleaned.columns))
 
 
 def append_batches(path: str) -> Callable[[DataFrame, int], None]:
