@@ -50,14 +50,14 @@ def nightly_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     staged_path = run.path("staging/stg_turbine_telemetry")
     staged = cleaning.stage_telemetry(spark.read.parquet(raw_path), AS_OF, BACKFILL_LOOKBACK_DAYS)
-    keep("stage_telemetry", staged_path, store.write_partitioned(staged, staged_path))
+    keep("stage_telemetry", staged_path, store.write_partitioned(staged, staged_path, derived=facts.derived_columns()))
 
     history = snapshot_register(run, run.path("snapshots/snp_turbine_assets"))
     keep("asset_history_snapshot", run.path("snapshots/snp_turbine_assets"), history.count())
 
     fact_path = run.path("marts/fct_turbine_telemetry_v2")
     fact = facts.fact(cleaning.performance(store.read_partitioned(spark, staged_path)), version=2)
-    keep("build_fact_v2", fact_path, store.write_partitioned(fact, fact_path))
+    keep("build_fact_v2", fact_path, store.write_partitioned(fact, fact_path, derived=facts.derived_columns()))
     stored_fact = store.read_partitioned(spark, fact_path, facts.FACT_V2_SCHEMA)
 
     anomalies_path = run.path("intermediate/int_turbine_power_anomalies")
