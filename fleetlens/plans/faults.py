@@ -39,16 +39,19 @@ REPORT_SCHEMA = ("fault string, check_name string, injected_rows bigint, changed
 
 
 def check_counts(df: DataFrame) -> dict:
-    """Failure counts of the raw-level checks that each injected fault must move."""
-    row = df.agg(
+    """Failure counts of the raw-level value checks that injected nulls and outliers must move."""
+    return df.agg(
         F.count_if(F.col("temperature_c").isNull() & F.col("vibration_index").isNull()).alias("null_pairs"),
         F.count_if(F.col("temperature_c") > F.lit(120)).alias("temperature_out_of_range"),
         F.count_if(F.col("rpm") == F.lit(-999.0)).alias("rpm_sentinels"),
     ).first().asDict()
+
+
+def exact_repeats(df: DataFrame) -> int:
+    """How many rows repeat an equal one. It shuffles the table, so it runs only where repeats are reported."""
     repeats = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
         F.sum(F.col("n") - F.lit(1)).alias("r")).first()["r"]
-    row["exact_repeats"] = int(repeats or 0)
-    return row
+    return int(repeats or 0)
 
 
 def changed_rows(before: DataFrame, n: int, seed: int, changes: dict) -> dict:
@@ -58,7 +61,7 @@ def changed_rows(before: DataFrame, n: int, seed: int, changes: dict) -> dict:
     already holds the injected value); the picks are recomputed exactly
     as the injection makes them.
     """
-    picks = faults.pick_rows(before, n, seed)
+    picks = faults.pick_rows(before, n, seed).where(F.col(faults.ORDINAL).isNotNull())
     aggs = [F.count_if(F.col(faults.ORDINAL).between(lo, hi) & ~F.coalesce(already, F.lit(False))).alias(name)
             for name, ((lo, hi), already) in changes.items()]
     return picks.agg(*aggs).first().asDict()
@@ -84,7 +87,7 @@ def fault_injection_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     nulls = stored("nulls", faults.inject_nulls(base, 18, 42))
     outl = stored("outliers", faults.inject_outliers(nulls, {"temperature_c": (550.0, 5), "rpm": (-999.0, 5)}, 43))
     dup = stored("duplicates", faults.inject_duplicates(outl, 15, 44))
-    c_base, c_nulls, c_outl, c_dup = (check_counts(df) for df in (base, nulls, outl, dup))
+    c_base, c_nulls, c_outl = (check_counts(df) for df in (base, nulls, outl))
     ch_nulls = changed_rows(base, 18, 42, {"rows": ((1, 18), F.col("temperature_c").isNull()
                                                            & F.col("vibration_index").isNull())})
     ch_outl = changed_rows(nulls, 10, 43, {"temperature_c": ((1, 5), F.col("temperature_c") == F.lit(550.0)),
@@ -97,7 +100,7 @@ def fault_injection_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         ("inject_outliers", "raw.rpm.sentinel", 5, ch_outl["rpm"],
          c_outl["rpm_sentinels"] - c_nulls["rpm_sentinels"]),
         ("inject_duplicates", "raw.exact_repeats", 15, dup.count() - outl.count(),
-         c_dup["exact_repeats"] - c_outl["exact_repeats"]),
+         exact_repeats(dup) - exact_repeats(outl)),
     ]
     report = [(f, c, i, ch, d, ch == d) for f, c, i, ch, d in rows]
     return spark.createDataFrame(report, REPORT_SCHEMA)
