@@ -114,12 +114,16 @@ def start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None]
 # ---------------------------------------------------------------- fact upsert
 
 
+def fact_versions(cleaned: DataFrame) -> DataFrame:
+    """Cleaned readings as fact rows that keep what tells their versions apart."""
+    carry = ("received_at", "temperature_c", "rpm", "vibration_index")  # later batches settle ties by them
+    return facts.fact_v2(cleaning.performance(cleaned, carry=carry), carry=carry)
+
+
 def fact_batch(batch: DataFrame, as_of: datetime, lookback_days: int) -> DataFrame:
     """Fact rows of one batch, one per key: the latest arrival, ties by greatest values."""
     cleaned = cleaning.clean_telemetry(batch, as_of, lookback_days, keep=("received_at",))
-    latest = incremental.latest_readings(cleaned)
-    carry = ("received_at", "temperature_c", "rpm", "vibration_index")  # later batches settle ties by them
-    return facts.fact_v2(cleaning.performance(latest, carry=carry), carry=carry)
+    return fact_versions(incremental.latest_readings(cleaned))
 
 
 def refresh_window_metrics(spark: SparkSession, fact_path: str, metrics_path: str, days: list | None) -> None:
@@ -150,17 +154,15 @@ def upsert_sink(spark: SparkSession, fact_path: str, as_of: datetime, lookback_d
     """``foreachBatch`` sink merging each batch into the stored fact, latest arrival winning.
 
     The stored fact keeps ``received_at`` so a later batch can tell which
-    version is newer; only the days a batch touches are rewritten.
+    version is newer; only the days a batch touches are rewritten. The merge
+    chooses between all versions at once, those within the batch included.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = fact_batch(batch, as_of, lookback_days).persist()
-        try:
-            result = store.upsert_by_day(spark, fact_path, rows, settle=incremental.latest_of_day, derived=facts.derived_columns(),
-                                         staging_path=f"{fact_path}_staging_{batch_id}")
-            if metrics_path is not None:
-                refresh_window_metrics(spark, fact_path, metrics_path, result.get("days"))
-        finally:
-            rows.unpersist()
+        rows = fact_versions(cleaning.clean_telemetry(batch, as_of, lookback_days, keep=("received_at",)))
+        result = store.upsert_by_day(spark, fact_path, rows, settle=incremental.latest_of_day, derived=facts.derived_columns(),
+                                     staging_path=f"{fact_path}_staging_{batch_id}")
+        if metrics_path is not None:
+            refresh_window_metrics(spark, fact_path, metrics_path, result.get("days"))
     return merge
 
 

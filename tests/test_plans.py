@@ -88,5 +88,7 @@ def test_latest_of_day_needs_no_shuffle_besides_the_layout(spark):
     rows = cleaned_with_arrival(Run(spark, data_dir("sf0.001")).raw("turbine_readings"), AS_OF, 92)
     laid = store._laid_out(rows, "measurement_at", "turbine_id", 4, incremental.latest_of_day, facts.derived_columns())
     assert len(shuffled(laid)) == 1
+    # One sort serves the choice and the files.
+    assert "SortAggregate" not in plan(laid) and len(re.findall(r"\n\(\d+\) Sort\n", plan(laid))) == 1
     by_key = incremental.latest_version(rows).withColumn(store.DAY_COLUMN, F.to_date("measurement_at"))
     assert laid.exceptAll(by_key).isEmpty() and by_key.exceptAll(laid).isEmpty()

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import streaming
-from fleetlens.operators import incremental
+from fleetlens.operators import facts, incremental
+from fleetlens.operators.cleaning import with_key
 from fleetlens.sources import store
 
 SCHEMA = "telemetry_key string, turbine_id string, measurement_at timestamp, power double"
@@ -68,6 +69,25 @@ def test_a_merge_that_dies_before_its_commit_changes_nothing(spark, tmp_path, mo
     assert rows(store.read_partitioned(spark, path)) == MERGED
 
 
+def test_staged_days_hold_no_columns_that_follow_from_others(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "fact")
+    at = lambda day: datetime(2026, 10, day, 12, tzinfo=timezone.utc)
+    schema = "turbine_id string, measurement_at timestamp, wind_speed_ms double, rpm double, received_at timestamp"
+    batch = lambda *found: with_key(spark.createDataFrame([("A", at(d), wind, 1.0, at(d + 1)) for d, wind in found], schema))
+    merge = lambda found: store.upsert_by_day(spark, path, found, settle=incremental.latest_of_day, derived=facts.derived_columns())
+    merge(batch((1, 5.0), (2, 5.0)))
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "remove_staging", lambda *_: None)
+        patched.setattr(store, "finish_merge", lambda *_: None)
+        merge(batch((2, 6.0), (3, 6.0)))
+    staged = spark.read.parquet(store.unfinished_merge(spark, path)["staging"])
+    assert "telemetry_key" not in staged.columns
+    want = sorted(map(tuple, batch((1, 5.0), (2, 6.0), (3, 6.0)).collect()))
+    for _ in range(2):
+        assert sorted(map(tuple, store.read_partitioned(spark, path).select(batch().columns).collect())) == want
+        store.finish_merge(spark, path)
+
+
 def test_a_replayed_batch_keeps_the_rows_of_earlier_ones(spark, tmp_path):
     path = str(tmp_path / "seen")
     sink = streaming.replace_rows_sink(spark, path, "id")
