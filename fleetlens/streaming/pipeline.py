@@ -141,12 +141,9 @@ def refresh_window_metrics(spark: SparkSession, fact_path: str, metrics_path: st
     out = metrics.with_ratio(fact.groupBy("turbine_id", w.alias("w")).agg(*metrics.metric_aggregates()))
     out = out.select("turbine_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                      *metrics.METRIC_COLUMNS, F.to_date(F.col("w.start")).alias(store.DAY_COLUMN))
-    staging = f"{metrics_path}_staging"
-    out.write.mode("overwrite").partitionBy(store.DAY_COLUMN).parquet(staging)
     mode = "dynamic" if days is not None and store.has_data(spark, metrics_path) else "static"
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", mode)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", mode).option("compression", store.COMPRESSION)
      .partitionBy(store.DAY_COLUMN).parquet(metrics_path))
-    store.remove_staging(spark, staging)
 
 
 def upsert_sink(spark: SparkSession, fact_path: str, as_of: datetime, lookback_days: int,

@@ -10,7 +10,7 @@ from helpers import assert_same_rows, data_dir, rows_of_spark
 from fleetlens.plans import history, incremental, maintenance, restatement
 from fleetlens.sources import store
 from fleetlens.sources.tables import ASSET_SCHEMA
-from fleetlens.streaming.pipeline import fact_batch
+from fleetlens.streaming.pipeline import fact_batch, upsert_sink
 
 UTC = timezone.utc
 READING = ("timestamp timestamp, turbine_id string, wind_speed_ms double, rpm double, power_output_kw_ double, "
@@ -48,6 +48,17 @@ def test_late_and_corrected_readings_restate_published_days_once(spark, tmp_path
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, anew.select(kept.columns).collect()))
 
 
+def test_window_metrics_are_written_once_for_each_batch(spark, tmp_path, monkeypatch):
+    staged, remove = [], store.remove_staging
+    monkeypatch.setattr(store, "remove_staging", lambda spark, path: (staged.append(path), remove(spark, path)))
+    sink = upsert_sink(spark, str(tmp_path / "fact"), datetime(2026, 10, 30, tzinfo=UTC), 92, str(tmp_path / "metrics"))
+    for i, rows in enumerate([FIRST, LATE, LATE]):
+        sink(spark.createDataFrame(rows, READING), i)
+    got = {(r.turbine_id, r.window_start.astimezone(UTC).day): (r.telemetry_count, r.total_power_mw) for r in spark.read.parquet(str(tmp_path / "metrics")).collect()}
+    assert got == {("a", 1): (1, 0.98), ("a", 2): (1, 0.98), ("a", 3): (1, 0.98), ("b", 1): (1, None), ("b", 2): (1, 1.96), ("c", 2): (1, 0.49)}
+    assert len(staged) == 2  # by the merges of the fact alone
+
+
 @pytest.mark.parametrize("dies_in", ["upsert_by_day", "restated_days"])
 def test_a_merge_that_dies_is_finished_by_the_next(spark, tmp_path, monkeypatch, dies_in):
     published = restatement.PublishedMetrics(spark, str(tmp_path))
