@@ -1,5 +1,7 @@
 """Hand-worked rows for rules that users rely on: text that survives CSV, line ends, ties, sketches."""
 
+import gzip
+
 from pyspark.sql import functions as F
 
 from fleetlens.operators import incremental
@@ -14,6 +16,13 @@ def test_csv_keeps_blank_and_padded_text(spark, tmp_path):
     assert sorted(map(tuple, csv_io.read_csv(spark, str(tmp_path / "out"), df.schema).collect())) == rows
 
 
+def test_exported_csv_files_are_compressed_text_with_a_header(spark, tmp_path):
+    csv_io.write_csv(spark.range(3).coalesce(1), str(tmp_path / "out"))
+    files = list((tmp_path / "out").glob("part-*"))
+    assert [f.name.endswith(".csv.gz") for f in files] == [True]
+    assert gzip.decompress(files[0].read_bytes()).decode().splitlines() == ["id", "0", "1", "2"]
+
+
 def test_only_one_carriage_return_is_removed(spark):
     # Made-up gateway lines; the second ends in two carriage returns.
     line = "2026-10-29 00:00:00,T-0000002,5.0,10.0,100.0,20.0,1.0"
