@@ -69,10 +69,15 @@ def layout_by_day(df: DataFrame, ts: str = "measurement_at", cluster_by: str = "
 
 def _laid_out(df: DataFrame, ts: str, cluster_by: str, partitions: int | None,
               settle: Callable[[DataFrame], DataFrame] | None, derived: dict[str, Column] | None) -> DataFrame:
-    """``layout_by_day`` with the derived columns of ``df`` left out of the shuffle and computed behind it."""
+    """``layout_by_day`` with the derived columns of ``df`` left out of the shuffle and computed behind it.
+
+    Columns that ``settle`` drops stay dropped.
+    """
     later = {c: value for c, value in (derived or {}).items() if c in df.columns}
     laid = layout_by_day(df.drop(*later), ts, cluster_by, partitions, settle)
-    return laid.withColumns(later).select(*df.columns, DAY_COLUMN) if later else laid
+    if not later:
+        return laid
+    return laid.withColumns(later).select(*[c for c in df.columns if c in later or c in laid.columns], DAY_COLUMN)
 
 
 # Upper bound on rows per written file, so one busy day never becomes one

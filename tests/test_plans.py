@@ -84,6 +84,15 @@ def test_fact_layout_computes_derived_columns_behind_the_shuffle(spark):
     assert not any("telemetry_key" in columns or "power_corrected_mw" in columns for columns in shuffled(laid))
 
 
+def test_a_fact_build_removes_copies_in_the_shuffle_of_its_layout(spark):
+    run = Run(spark, data_dir("sf0.001"))
+    laid = store._laid_out(run.fact_messages(), "measurement_at", "turbine_id", 4, facts.each_message_once, facts.derived_columns())
+    fact = run.fact()
+    assert len(shuffled(laid)) == 1 and laid.columns == [*fact.columns, store.DAY_COLUMN]
+    stored = laid.drop(store.DAY_COLUMN)
+    assert stored.exceptAll(fact).isEmpty() and fact.exceptAll(stored).isEmpty()
+
+
 def test_latest_of_day_needs_no_shuffle_besides_the_layout(spark):
     rows = cleaned_with_arrival(Run(spark, data_dir("sf0.001")).raw("turbine_readings"), AS_OF, 92)
     laid = store._laid_out(rows, "measurement_at", "turbine_id", 4, incremental.latest_of_day, facts.derived_columns())
