@@ -49,8 +49,9 @@ def nightly_build(spark: SparkSession, data_dir: str) -> DataFrame:
     keep("raw_telemetry", raw_path, store.replace_table(feed.unionByName(files), raw_path))
 
     staged_path = run.path("staging/stg_turbine_telemetry")
-    staged = cleaning.stage_telemetry(spark.read.parquet(raw_path), AS_OF, BACKFILL_LOOKBACK_DAYS)
-    keep("stage_telemetry", staged_path, store.write_partitioned(staged, staged_path, derived=facts.derived_columns()))
+    cleaned = cleaning.clean_telemetry(spark.read.parquet(raw_path), AS_OF, BACKFILL_LOOKBACK_DAYS)
+    keep("stage_telemetry", staged_path, store.write_partitioned(cleaned, staged_path, settle=lambda laid: laid.distinct(),
+                                                                derived=facts.derived_columns()))
 
     history = snapshot_register(run, run.path("snapshots/snp_turbine_assets"))
     keep("asset_history_snapshot", run.path("snapshots/snp_turbine_assets"), history.count())

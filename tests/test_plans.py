@@ -93,6 +93,14 @@ def test_a_fact_build_removes_copies_in_the_shuffle_of_its_layout(spark):
     assert stored.exceptAll(fact).isEmpty() and fact.exceptAll(stored).isEmpty()
 
 
+def test_a_staging_merge_joins_nothing(spark):
+    rows = cleaned_with_arrival(Run(spark, data_dir("sf0.001")).raw("turbine_readings"), AS_OF, 92)
+    laid = store._laid_out(rows, "measurement_at", "turbine_id", 4, incremental.latest_delivery, facts.derived_columns())
+    assert len(shuffled(laid)) == 1 and "Join" not in plan(laid)
+    merged, joined = laid.drop(store.DAY_COLUMN), incremental.latest_arrivals(rows).drop("received_at").distinct()
+    assert merged.exceptAll(joined).isEmpty() and joined.exceptAll(merged).isEmpty()
+
+
 def test_latest_of_day_needs_no_shuffle_besides_the_layout(spark):
     rows = cleaned_with_arrival(Run(spark, data_dir("sf0.001")).raw("turbine_readings"), AS_OF, 92)
     laid = store._laid_out(rows, "measurement_at", "turbine_id", 4, incremental.latest_of_day, facts.derived_columns())
