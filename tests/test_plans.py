@@ -93,6 +93,13 @@ def test_a_fact_build_removes_copies_in_the_shuffle_of_its_layout(spark):
     assert stored.exceptAll(fact).isEmpty() and fact.exceptAll(stored).isEmpty()
 
 
+def test_rows_checked_against_the_contract_are_stored_with_one_shuffle(spark, monkeypatch):
+    laid, lay_out = [], store._laid_out
+    monkeypatch.setattr(store, "_laid_out", lambda *args: laid.append(lay_out(*args)) or laid[-1])
+    stored = marts.enforce_fact_contract(spark, data_dir("sf0.001"))
+    assert [len(shuffled(df)) for df in laid] == [1] and stored.columns == facts.FACT_V2_COLUMNS
+
+
 def test_a_staging_merge_joins_nothing(spark):
     rows = cleaned_with_arrival(Run(spark, data_dir("sf0.001")).raw("turbine_readings"), AS_OF, 92)
     laid = store._laid_out(rows, "measurement_at", "turbine_id", 4, incremental.latest_delivery, facts.derived_columns())
