@@ -83,19 +83,31 @@ def _laid_out(df: DataFrame, ts: str, cluster_by: str, partitions: int | None,
 # Upper bound on rows per written file, so one busy day never becomes one
 # huge file.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Rows of a range that a task can compare and sort in memory.
+ROWS_PER_RANGE = 1_000_000
 # Key texts are hexadecimal, which this codec halves and Spark's default leaves as long as they are.
 COMPRESSION = "zstd"
 
 
+def _ranges(df: DataFrame) -> int | None:
+    """How many ranges hold at most ``ROWS_PER_RANGE`` rows each; None for a table that needs only one."""
+    needed = -(-df.count() // ROWS_PER_RANGE)
+    return max(needed, df.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
+
+
 def write_partitioned(df: DataFrame, path: str, ts: str = "measurement_at", cluster_by: str = "turbine_id",
                       mode: str = "overwrite", partitions: int | None = None,
                       settle: Callable[[DataFrame], DataFrame] | None = None, derived: dict[str, Column] | None = None) -> int:
     """Write in daily partitions of ``ts``, clustered by ``cluster_by``; return rows written.
 
     ``settle`` chooses between rows that agree in id and time (see
-    ``layout_by_day``). ``derived`` says how columns follow from others;
-    those are computed after the shuffle.
+    ``layout_by_day``). It holds the rows of a range in memory, so the number
+    of ranges then grows with the table and nothing is spilled to disk.
+    ``derived`` says how columns follow from others; those are computed after
+    the shuffle.
     """
+    if settle and not partitions:
+        partitions = _ranges(df)
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     laid = _laid_out(df, ts, cluster_by, partitions, settle, derived).observe(obs, F.count(F.lit(1)).alias("rows"))
     (laid.write.mode(mode).option("partitionOverwriteMode", "static").option("compression", COMPRESSION)

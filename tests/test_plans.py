@@ -100,6 +100,15 @@ def test_rows_checked_against_the_contract_are_stored_with_one_shuffle(spark, mo
     assert [len(shuffled(df)) for df in laid] == [1] and stored.columns == facts.FACT_V2_COLUMNS
 
 
+def test_a_larger_fact_is_stored_in_more_ranges(spark, monkeypatch):
+    laid, lay_out = [], store._laid_out
+    monkeypatch.setattr(store, "_laid_out", lambda *args: laid.append(lay_out(*args)) or laid[-1])
+    rows = Run(spark, data_dir("sf0.001")).fact_messages().count()
+    monkeypatch.setattr(store, "ROWS_PER_RANGE", rows // 40)
+    marts.enforce_fact_contract(spark, data_dir("sf0.001"))
+    assert laid[0].rdd.getNumPartitions() >= 40
+
+
 def test_a_staging_merge_joins_nothing(spark):
     rows = cleaned_with_arrival(Run(spark, data_dir("sf0.001")).raw("turbine_readings"), AS_OF, 92)
     laid = store._laid_out(rows, "measurement_at", "turbine_id", 4, incremental.latest_delivery, facts.derived_columns())
