@@ -1,7 +1,7 @@
 """SentencePiece encoding that shares work between words with common prefixes.
 
-A text's words, each marked by the spaces before it, are made distinct and
-sorted, which is the depth-first order of their trie. Going through them, the
+A text's words, each marked by the spaces before it and apart from the
+punctuation around it, are made distinct and sorted, which is the depth-first order of their trie. Going through them, the
 forward states of a word's prefixes are kept on a stack and reused by the next
 word as far as the two agree.
 
@@ -46,10 +46,23 @@ class PrefixEncoder:
         self.ending = {p: tail(p, 0) for p in {c[:k] for c in self.codes for k in range(len(c) + 1)}}
         self.shorter = {c: tail(c, 1) for c in self.codes}
         self.text = {i: model.id_to_piece(i).replace(SPACE, " ").encode() for i in plain} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        self.parts = self._parts(self.codes)
         self.keep, self.words, self.older = keep, {}, {}
         self.apart = lru_cache(1 << 18)(lambda a, b: self.merge(a + b) == [a, b])
         self.whole = lru_cache(None)(lambda a: self.merge(a) == [a])
 
+    @staticmethod
+    def _parts(pieces: Iterable[str]) -> re.Pattern:
+        """Cuts texts at spaces and where no piece joins two characters, as mostly between letters and punctuation."""
+        joined: dict[str, set[str]] = {}
+        for piece in pieces:
+            letters = set(piece) - {SPACE}
+            if letters and not letters <= joined.get(piece[-1], set()):
+                group = letters.union(*(joined.get(c, ()) for c in letters))
+                joined.update(dict.fromkeys(group, group))
+        largest = "".join(map(re.escape, sorted(max(joined.values(), key=len))))
+        return re.compile(f" *[{largest}]+| *[^ {largest}]+| +")
+
     @classmethod
     def load(cls, model_file: str) -> PrefixEncoder:
         """One instance for each Python worker."""
@@ -69,8 +82,9 @@ class PrefixEncoder:
 
     def encode_sorted(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Ids of distinct words in sorted order, as packed 32-bit integers."""
-        # For each prefix: the ids of its last piece, that piece and where it starts, or None where no piece ends; and its longest end that begins a piece.
-        before, states, begun = "", [(b"", "", 0)], [""]
+        codes, ending, shorter, whole, apart = self.codes, self.ending, self.shorter, self.whole, self.apart
+        # For each prefix: its last piece ("" for a character spelled in bytes) and where that starts, or None where no piece ends; and its longest end that begins a piece.
+        before, states, begun = "", [("", 0)], [""]
         for word in words:
             n = 0
             for a, b in zip(before, word):
@@ -78,28 +92,31 @@ class PrefixEncoder:
                     break
                 n += 1
             del states[n + 1:], begun[n + 1:]
-            for end in range(n + 1, len(word) + 1):
-                letter, state = word[end - 1], None
-                start = begun[-1] + letter
-                while start not in self.ending:
+            start = begun[n]
+            for end, letter in enumerate(word[n:], n + 1):
+                start += letter
+                while start not in ending:
                     start = start[1:]
-                piece = self.ending[start]
+                piece, state = ending[start], None
                 while piece:
-                    left = states[end - len(piece)]
-                    if left and self.whole(piece) and (not left[1] or self.apart(left[1], piece)):
-                        state = self.codes[piece], piece, end - len(piece)
+                    at = end - len(piece)
+                    left = states[at]
+                    if left and whole(piece) and (not left[0] or apart(left[0], piece)):
+                        state = piece, at
                         break
-                    piece = self.shorter[piece]
-                if not state and letter not in self.codes:  # unknown characters are spelled in bytes and never merge
-                    state = array("i", [self.bytes[b] for b in letter.encode()]).tobytes(), "", end - 1
+                    piece = shorter[piece]
+                if not state and letter not in codes:  # unknown characters are spelled in bytes and never merge
+                    state = "", end - 1
                 states.append(state)
                 begun.append(start)
             before = word
             ids, end = [], len(word)
             while end:
-                code, _, end = states[end]
-                ids.append(code)
-            yield word, b"".join(reversed(ids))
+                piece, at = states[end]
+                ids.append(codes[piece] if piece else array("i", [self.bytes[b] for b in word[at].encode()]).tobytes())
+                end = at
+            ids.reverse()
+            yield word, b"".join(ids)
 
     def encode(self, texts: Iterable[str | None], chunk_chars: int = 2_000_000) -> Iterator[bytes]:
         group, chars = [], 0
@@ -112,8 +129,8 @@ class PrefixEncoder:
         yield from self._encode(group)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        # No piece has a space after another character, so a word with the spaces before it stands for itself.
-        split = [re.findall(" +[^ ]*", " " + t.replace(SPACE, " ")) if t else [] for t in texts]
+        # No piece has a space after another character or reaches across a cut, so a part with the spaces before it stands for itself.
+        split = [self.parts.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         if len(self.words) > self.keep:  # words met again since the last change stay known
             self.words, self.older = {}, self.words
         unknown = set().union(*split) - self.words.keys()
@@ -125,7 +142,7 @@ class PrefixEncoder:
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``, without the space that encoding puts in front."""
-        return b"".join(self.text.get(i, b"") for i in ids).removeprefix(b" ").decode(errors="replace")
+        return b"".join(filter(None, map(self.text.get, ids))).removeprefix(b" ").decode(errors="replace")
 
 
 def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -30,6 +30,12 @@ def test_pieces_equal_the_library(spark):
     assert prefix_encoder.encode_texts(docs.limit(0), MODEL).count() == 0
 
 
+def test_a_word_is_encoded_once_whatever_punctuation_follows():
+    encoder = prefix_encoder.PrefixEncoder(MODEL)
+    list(encoder.encode(["tree, tree.\nTree; (tree) tree"]))
+    assert sorted(w for w in encoder.words if "ree" in w) == [" tree", "Tree", "tree"]
+
+
 def test_a_long_run_without_spaces_needs_little_memory():
     text = "".join(chr(0x4E00 + i * i % 20_000) for i in range(400_000)) + "a" * 400_000
     encoder = prefix_encoder.PrefixEncoder(MODEL)
