@@ -70,19 +70,22 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class WordIds:
     """Token ids of texts, for tokenizers that drop white space and never merge across it.
 
-    Each distinct run of characters between spaces is encoded once and kept.
-    After ``limit`` new ones, only runs met again since the last time stay.
+    Each distinct run of characters between spaces is encoded once and kept,
+    plain words without regard to case and to the marks that follow them.
+    After ``limit`` new ones, only those met again since the last time stay.
     Ids are little-endian unsigned 32-bit integers.
     """
 
     _loaded: dict[str, WordIds] = {}
+    #: Letters below U+0100, then ASCII marks: the vocabulary encodes the two apart, and letters in lower case.
+    PLAIN = r"^(?P<word>[A-Za-zªµºÀ-ÖØ-öø-ÿ]*)(?P<marks>[!-/:-@\[-`{-~]*)$"
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.model = self.tokenizer.model
-        self.known, self.older, self.stems, self.older_stems = {}, {}, {}, {}
+        self.known, self.older = {}, {}
         # How byte-level vocabularies write bytes: printable ones as themselves, the others from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         signs = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*shown}))}
@@ -111,44 +114,37 @@ class WordIds:
             return []
         runs = pc.split_pattern(pa.array([t.replace("\n", " ") for t in texts], pa.large_string()), " ")
         coded = runs.values.dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        self._learn(words)
-        ids = pa.array(map(self.known.__getitem__, words), pa.large_binary(), size=len(words)).take(coded.indices)
+        plain = pc.extract_regex(coded.dictionary, self.PLAIN)
+        words = pc.coalesce(pc.utf8_lower(pc.struct_field(plain, "word")), coded.dictionary)
+        marks = pc.fill_null(pc.struct_field(plain, "marks"), "")
+        joined = pc.binary_join_element_wise(self._ids(words), self._ids(marks), pa.scalar(b"", pa.large_binary()))
+        ids = joined.take(coded.indices)
         # The ids of all texts lie in one buffer, cut where the texts end.
         _, ends, data = ids.buffers()
         cuts = np.frombuffer(ends, np.int64)[runs.offsets.to_numpy()].tolist()
         data = data.to_pybytes() if data else b""
         return [data[i:j] for i, j in zip(cuts, cuts[1:])]
 
+    def _ids(self, parts: pa.Array) -> pa.Array:
+        coded = parts.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(words)
+        return pa.array(list(map(self.known.__getitem__, words)), pa.large_binary()).take(coded.indices)
+
     def _learn(self, words: list[str]) -> None:
         """Make sure that all words are known."""
         if len(self.known) > self.limit:
             self.known, self.older = {}, self.known
-        if len(self.stems) > self.limit:
-            self.stems, self.older_stems = {}, self.stems
-        new, rare = [], []
+        rare = []
         for word in words:
-            if word not in self.known:
-                if word in self.older:
-                    self.known[word] = self.older[word]
-                else:
-                    new.append((word, *self._stem(word)))
-        for stem in {part for _, *parts in new for part in parts} - self.stems.keys():
-            if stem in self.older_stems:
-                self.stems[stem] = self.older_stems[stem]
-            elif stem.isalpha() and max(stem) < "\u0100":  # one unbroken run of letters: the vocabulary's own step suffices
-                self.stems[stem] = array("I", [x.id for x in self.model.tokenize(stem.translate(self.letters))]).tobytes()
+            if word in self.known:
+                continue
+            if word in self.older:
+                self.known[word] = self.older[word]
+            elif word.isalpha() and (word.isascii() or max(word) < "\u0100"):
+                # One unbroken run of letters: the vocabulary's own step suffices.
+                self.known[word] = array("I", [x.id for x in self.model.tokenize(word.translate(self.letters))]).tobytes()
             else:
-                rare.append(stem)
-        for stem, code in zip(rare, self.tokenizer.encode_batch_fast(rare, add_special_tokens=False)):
-            self.stems[stem] = array("I", code.ids).tobytes()
-        for word, stem, tail in new:
-            self.known[word] = self.stems[stem] + self.stems[tail]
-
-    @staticmethod
-    def _stem(word: str) -> tuple[str, str]:
-        """A plain word in lower case, which the vocabulary uses throughout, and the full stops and commas after it."""
-        stem = word.rstrip(".,")
-        if stem.isalpha() and max(stem) < "\u0100":
-            return stem.lower(), word[len(stem):]
-        return word, ""
+                rare.append(word)
+        for word, code in zip(rare, self.tokenizer.encode_batch_fast(rare, add_special_tokens=False)):
+            self.known[word] = array("I", code.ids).tobytes()

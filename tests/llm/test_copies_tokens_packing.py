@@ -54,6 +54,14 @@ def test_word_ids_equal_whole_text_encoding():
     assert got == [TOKENIZER.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_word_ids_encode_a_word_once_in_all_its_forms():
+    words, marks = ["stone", "river", "été"], ["", ".", ",", "!!", '.")', "%%%"]
+    text = " ".join(form(w) + m for w in words for form in (str.lower, str.title, str.upper) for m in marks)
+    encoder = WordIds(VOCABULARY)
+    assert np.frombuffer(b"".join(encoder.encode([text])), np.uint32).tolist() == encode(text, 1)[:-1]
+    assert sorted(encoder.known) == sorted(words + marks)
+
+
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
 def test_copies_match_brute_force(spark, keep):
     rows = corpus() + [(7, None), (9, None)]
