stream_upsert_fact: copy a day into the fact once batches leave it alone

Symptom: every batch wrote each touched day twice, to staging and then into the table, although the next batch often replaced the same day again.
Evidence: on 5.5 million readings in seven batches the copies read 8.3 million rows; about half of a batch's days were touched again by the next one.
Fix: a stream may leave merged days in staging, where readers already look for them, until a merge no longer touches them; the rest is copied when the stream stops. The note that names the staged days is kept twice, so a writer that dies never loses it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2286 -> 2200 s, shuffle 6.59 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 15.98 -> 15.18 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 1040 -> 1007 MB; at 6 GB of input CPU 11629 -> 9120 s, shuffle 39.67 -> 39.67 GB, spill 33.33 -> 6.08 GB, read 90.37 -> 85.85 GB, longest task 92 -> 38 s, peak JVM execution memory of a task 1275 -> 1242 MB; with hot keys, at 1 GB of input CPU 2461 -> 1934 s, shuffle 6.27 -> 6.27 GB, spill 0.00 -> 0.00 GB, read 15.31 -> 14.57 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 1007 -> 940 MB.

@@ -10,7 +10,8 @@ Merged days are first written to a staging folder. A small file in the table
 then names that folder and its days, which commits the merge: from then on
 readers take these days from staging, until they are all copied into the
 table. Columns that follow from others are not staged but computed anew. A run that dies before leaves the table as it was; one that dies after
-is finished by the next merge.
+is finished by the next merge. A stream of merges may leave days in staging
+until a merge no longer touches them, so they are not copied each time.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from fleetlens.operators.facts import ContractError, derived_columns, enforce_co
 
 DAY_COLUMN = "metric_day"
 MERGE_FILE = "_merge.json"
+MERGE_COPY = "_merge_copy.json"
 
 
 def _file(spark: SparkSession, path: str):
@@ -207,28 +209,31 @@ def stored_high_water_mark(spark: SparkSession, path: str, ts: str = "measuremen
 
 def unfinished_merge(spark: SparkSession, path: str) -> dict | None:
     """The staging folder and days of a committed merge that is not copied into the table yet."""
-    fs, hpath = _file(spark, f"{path}/{MERGE_FILE}")
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    try:
-        return json.loads(text) or None
-    except ValueError:
-        # Cut off while being written: the merge was not committed, or its copy was complete.
-        return None
+    for name in (MERGE_FILE, MERGE_COPY):
+        fs, hpath = _file(spark, f"{path}/{name}")
+        if not fs.exists(hpath):
+            return None
+        stream = fs.open(hpath)
+        try:
+            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        try:
+            return json.loads(text) or None
+        except ValueError:
+            continue  # cut off while being written, after the copy was complete
+    return None
 
 
 def _note_merge(spark: SparkSession, path: str, merge: dict) -> None:
-    fs, hpath = _file(spark, f"{path}/{MERGE_FILE}")
-    stream = fs.create(hpath, True)
-    try:
-        stream.writeBytes(json.dumps(merge))
-    finally:
-        stream.close()
+    """Name the merge whose days are read from staging; one of the two files is whole at any time."""
+    for name in (MERGE_COPY, MERGE_FILE):
+        fs, hpath = _file(spark, f"{path}/{name}")
+        stream = fs.create(hpath, True)
+        try:
+            stream.writeBytes(json.dumps(merge))
+        finally:
+            stream.close()
 
 
 def _staged_days(spark: SparkSession, merge: dict) -> DataFrame:
@@ -237,13 +242,18 @@ def _staged_days(spark: SparkSession, merge: dict) -> DataFrame:
     return staged.withColumns({c: value for c, value in derived_columns().items() if c in merge.get("left_out", [])})
 
 
+def _copy_days(staged: DataFrame, path: str, ts: str, cluster_by: str) -> None:
+    """Replace days of the table by those that a merge staged."""
+    (staged.sortWithinPartitions(DAY_COLUMN, cluster_by, ts)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(DAY_COLUMN).parquet(path))
+
+
 def finish_merge(spark: SparkSession, path: str, ts: str = "measurement_at", cluster_by: str = "turbine_id") -> None:
     """Copy the days of a committed merge into the table; copying them again changes nothing."""
     merge = unfinished_merge(spark, path)
     if merge:
-        (_staged_days(spark, merge).sortWithinPartitions(DAY_COLUMN, cluster_by, ts)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
-         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(DAY_COLUMN).parquet(path))
+        _copy_days(_staged_days(spark, merge), path, ts, cluster_by)
         _note_merge(spark, path, {})
 
 
@@ -252,7 +262,8 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
                   staging_path: str | None = None,
                   merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
                   unique_key: bool = False, settle: Callable[[DataFrame], DataFrame] | None = None,
-                  settle_by: Sequence[str] = (), derived: dict[str, Column] | None = None) -> dict:
+                  settle_by: Sequence[str] = (), derived: dict[str, Column] | None = None,
+                  copy_later: bool = False) -> dict:
     """Merge ``delta`` into a day-partitioned table on ``key``.
 
     Stored rows whose key occurs in the delta are replaced, other delta rows
@@ -267,6 +278,11 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
     one key twice is refused before any write, for callers that give no
     order to choose between them. Returns the touched days and row counts.
     A merge that an earlier run committed but did not finish is finished first.
+
+    With ``copy_later`` the merged days stay in staging, where readers find
+    them, until a merge leaves them alone or ``finish_merge`` is called. So a
+    day that one merge after another touches is copied once. The result names
+    the ``staging`` folder, which is free once the next merge is committed.
     """
     if unique_key:
         repeated = delta.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
@@ -278,7 +294,9 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
         rows = write_partitioned(delta, path, ts, cluster_by, settle=settle, derived=derived)
         return {"days": None, "inserted": rows}
     check_same_schema(delta.drop(*settle_by), stored_schema(spark, path))
-    finish_merge(spark, path, ts, cluster_by)
+    if not copy_later:
+        finish_merge(spark, path, ts, cluster_by)
+    earlier = unfinished_merge(spark, path)
     # A merge on the key needs it; a rule for rows of one id and time does not.
     left_out = [c for c in derived or {} if settle and c in delta.columns and c in derived_columns()]
     delta = delta.drop(*left_out)
@@ -293,7 +311,7 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
         if not days:
             return {"days": [], "inserted": 0}
         names = ["" if day is None else str(day) for day in days]
-        stored = spark.read.parquet(path).where(_in_days(names)).select(*columns)
+        stored = read_days(spark, path).where(_in_days(names)).select(*columns)
         if settle:
             merged = stored.unionByName(delta, allowMissingColumns=True)
         else:
@@ -302,7 +320,11 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
         rows = write_partitioned(merged, staging, ts, cluster_by, settle=settle, derived=derived)
     finally:
         delta.unpersist()
+    if earlier and not set(earlier["days"]) <= set(names):
+        _copy_days(_staged_days(spark, earlier).where(~_in_days(names)), path, ts, cluster_by)
     _note_merge(spark, path, {"staging": staging, "days": names, "left_out": left_out})
+    if copy_later:
+        return {"days": days, "rows_in_touched_days": rows, "staging": staging}
     finish_merge(spark, path, ts, cluster_by)
     remove_staging(spark, staging)
     return {"days": days, "rows_in_touched_days": rows}

@@ -4,6 +4,7 @@ from fleetlens.streaming.pipeline import (
     anomaly_sink,
     append_batches,
     fact_batch,
+    finish_fact,
     landing_sink,
     landing_stream,
     last_seen,
@@ -20,7 +21,7 @@ from fleetlens.streaming.pipeline import (
 )
 
 __all__ = [
-    "anomaly_sink", "append_batches", "fact_batch", "landing_sink", "landing_stream", "last_seen", "newest_version",
-    "readings_stream", "refresh_window_metrics", "replace_rows_sink", "run_to_end", "stage_stream", "start", "stored_fact",
+    "anomaly_sink", "append_batches", "fact_batch", "finish_fact", "landing_sink", "landing_stream", "last_seen",
+    "newest_version", "readings_stream", "refresh_window_metrics", "replace_rows_sink", "run_to_end", "stage_stream", "start", "stored_fact",
     "upsert_sink", "window_metrics_stream",
 ]

@@ -147,22 +147,38 @@ def refresh_window_metrics(spark: SparkSession, fact_path: str, metrics_path: st
 
 
 def upsert_sink(spark: SparkSession, fact_path: str, as_of: datetime, lookback_days: int,
-                metrics_path: str | None = None) -> Callable[[DataFrame, int], None]:
+                metrics_path: str | None = None, in_staging: list[str] | None = None) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` sink merging each batch into the stored fact, latest arrival winning.
 
     The stored fact keeps ``received_at`` so a later batch can tell which
     version is newer; only the days a batch touches are rewritten. The merge
     chooses between all versions at once, those within the batch included.
+
+    Given a list ``in_staging``, a day is copied into the table only once a
+    batch leaves it alone, which suits streams that keep adding to the same
+    days. The list then names the staging folder in use; ``finish_fact``
+    copies the rest when the stream has stopped.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = fact_versions(cleaning.clean_telemetry(batch, as_of, lookback_days, keep=("received_at",)))
         result = store.upsert_by_day(spark, fact_path, rows, settle=incremental.latest_of_day, derived=facts.derived_columns(),
-                                     staging_path=f"{fact_path}_staging_{batch_id}")
+                                     copy_later=in_staging is not None)
+        if "staging" in result:
+            while in_staging:
+                store.remove_staging(spark, in_staging.pop())
+            in_staging.append(result["staging"])
         if metrics_path is not None:
             refresh_window_metrics(spark, fact_path, metrics_path, result.get("days"))
     return merge
 
 
+def finish_fact(spark: SparkSession, fact_path: str, in_staging: list[str]) -> None:
+    """Copy the days that a stopped stream left in staging into the fact table (see ``upsert_sink``)."""
+    store.finish_merge(spark, fact_path)
+    while in_staging:
+        store.remove_staging(spark, in_staging.pop())
+
+
 def stored_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The stream-maintained fact in version 2 column order."""
     return store.read_partitioned(spark, fact_path).select(*facts.FACT_V2_COLUMNS)

@@ -10,7 +10,7 @@ from helpers import assert_same_rows, data_dir, rows_of_spark
 from fleetlens.plans import history, incremental, maintenance, restatement
 from fleetlens.sources import store
 from fleetlens.sources.tables import ASSET_SCHEMA
-from fleetlens.streaming.pipeline import fact_batch, upsert_sink
+from fleetlens.streaming.pipeline import fact_batch, finish_fact, stored_fact, upsert_sink
 
 UTC = timezone.utc
 READING = ("timestamp timestamp, turbine_id string, wind_speed_ms double, rpm double, power_output_kw_ double, "
@@ -59,6 +59,27 @@ def test_window_metrics_are_written_once_for_each_batch(spark, tmp_path, monkeyp
     assert len(staged) == 2  # by the merges of the fact alone
 
 
+def test_a_stream_that_copies_days_later_keeps_the_same_tables(spark, tmp_path):
+    """Batches with copies, nulls and no rows at all, one of them sent again after a restart."""
+    as_of, odd = datetime(2026, 10, 30, tzinfo=UTC), [message(4, None, None, 4), message(4, None, None, 4), message(1, "a", 3.0, 9)]
+    results = []
+    for name, in_staging in (("at_once", None), ("later", [])):
+        fact, metrics = str(tmp_path / name / "fact"), str(tmp_path / name / "metrics")
+        sink = lambda: upsert_sink(spark, fact, as_of, 92, metrics, in_staging)
+        for write, found in ((sink(), [FIRST, LATE, [], odd]), (sink(), [odd, LATE])):
+            for i, rows in enumerate(found):
+                write(spark.createDataFrame(rows, READING), i)
+        seen = [rows_of_spark(stored_fact(spark, fact)), rows_of_spark(spark.read.parquet(metrics))]
+        if in_staging is not None:
+            assert store.unfinished_merge(spark, fact)["staging"] == in_staging[0]
+            finish_fact(spark, fact, in_staging)
+            assert in_staging == [] and not list(tmp_path.glob("later/*_staging_*"))
+            assert_same_rows(rows_of_spark(spark.read.parquet(fact).select(stored_fact(spark, fact).columns)), seen[0])
+        results.append(seen)
+    for one, other in zip(*results):
+        assert_same_rows(other, one)
+
+
 @pytest.mark.parametrize("dies_in", ["upsert_by_day", "restated_days"])
 def test_a_merge_that_dies_is_finished_by_the_next(spark, tmp_path, monkeypatch, dies_in):
     published = restatement.PublishedMetrics(spark, str(tmp_path))

@@ -88,6 +88,57 @@ def test_staged_days_hold_no_columns_that_follow_from_others(spark, tmp_path, mo
         store.finish_merge(spark, path)
 
 
+def test_a_day_is_copied_once_merges_leave_it_alone(spark, tmp_path, monkeypatch):
+    path, copied, copy = str(tmp_path / "fact"), [], store._copy_days
+    monkeypatch.setattr(store, "_copy_days", lambda staged, *to: (copied.append([r[0] and r[0].day for r in staged.select(store.DAY_COLUMN).distinct().collect()]), copy(staged, *to)))
+    merge = lambda *found: store.upsert_by_day(spark, path, spark.createDataFrame(list(found), SCHEMA), copy_later=True)
+    store.upsert_by_day(spark, path, spark.createDataFrame(FIRST, SCHEMA))
+    merge(reading(1, "B", 2.0), reading(2, "B", 2.0))
+    merge(reading(2, "B", 3.0), reading(3, "C", 2.0))
+    merge(reading(2, "C", 4.0))
+    assert copied == [[1], [3]]
+    want = sorted([reading(1, "A", 1.0), reading(1, "B", 2.0), reading(2, "A", 1.0), reading(2, "B", 3.0), reading(2, "C", 4.0), reading(3, "C", 2.0)])
+    assert rows(store.read_partitioned(spark, path)) == want
+    merge(("none", "A", None, 1.0), reading(5, "A", 1.0))  # a row without a time has a day of its own
+    assert copied == [[1], [3], [2]] and store.read_partitioned(spark, path).count() == len(want) + 2
+    # A merge that copies at once finishes the open one first.
+    store.upsert_by_day(spark, path, spark.createDataFrame([reading(4, "A", 1.0)], SCHEMA))
+    assert store.unfinished_merge(spark, path) is None
+    stored = spark.read.parquet(path)
+    assert rows(stored.where("measurement_at is not null")) == sorted([*want, reading(4, "A", 1.0), reading(5, "A", 1.0)])
+    assert stored.where("measurement_at is null").count() == 1
+
+
+@pytest.mark.parametrize("dies_in", ["_copy_days", "_note_merge", "write_partitioned", "half a note"])
+def test_a_merge_that_dies_keeps_the_days_still_in_staging(spark, tmp_path, monkeypatch, dies_in):
+    path = str(tmp_path / "fact")
+    merge = lambda found: store.upsert_by_day(spark, path, spark.createDataFrame(found, SCHEMA), copy_later=True)
+    store.upsert_by_day(spark, path, spark.createDataFrame(FIRST, SCHEMA))
+    merge(LATER)
+
+    def dies(*_, **__):
+        raise OSError("made-up failure")
+
+    again = [reading(1, "B", 5.0), reading(5, "B", 5.0)]
+    merged = sorted([*(r for r in MERGED if r[0] != "B-1"), *again])
+    if dies_in == "half a note":
+        merge(again)
+        for name in (store.MERGE_FILE, f".{store.MERGE_FILE}.crc"):
+            (tmp_path / "fact" / name).unlink()
+        (tmp_path / "fact" / store.MERGE_FILE).write_text('{"staging": "')  # made up: as if its writer had died
+        assert rows(store.read_partitioned(spark, path)) == merged
+    else:
+        with monkeypatch.context() as patched:
+            patched.setattr(store, dies_in, dies)
+            with pytest.raises(OSError):
+                merge(again)
+        assert rows(store.read_partitioned(spark, path)) == MERGED
+    merge(again)
+    assert rows(store.read_partitioned(spark, path)) == merged
+    store.finish_merge(spark, path)
+    assert rows(spark.read.parquet(path)) == merged
+
+
 def test_a_replayed_batch_keeps_the_rows_of_earlier_ones(spark, tmp_path):
     path = str(tmp_path / "seen")
     sink = streaming.replace_rows_sink(spark, path, "id")
