@@ -125,11 +125,13 @@ def _in_days(days: list[str]) -> F.Column:
 
 def read_days(spark: SparkSession, path: str) -> DataFrame:
     """A day-partitioned table with its day column; days of an unfinished merge come from its staging folder."""
-    df = spark.read.parquet(path)
     merge = unfinished_merge(spark, path)
-    if merge:
-        df = df.where(~_in_days(merge["days"])).unionByName(_staged_days(spark, merge))
-    return df
+    return _current(spark.read.parquet(path), merge, _staged_days(spark, merge) if merge else None)
+
+
+def _current(table: DataFrame, merge: dict | None, staged: DataFrame | None) -> DataFrame:
+    """The table's folders with the days of an unfinished merge replaced by the staged ones."""
+    return table.where(~_in_days(merge["days"])).unionByName(staged) if merge else table
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -152,9 +154,9 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
-def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    fields = [f for f in spark.read.parquet(path).schema.fields if f.name != DAY_COLUMN]
-    return T.StructType(fields)
+def stored_schema(table: DataFrame) -> T.StructType:
+    """The columns of a day-partitioned table without its day."""
+    return T.StructType([f for f in table.schema.fields if f.name != DAY_COLUMN])
 
 
 def check_same_schema(delta: DataFrame, stored: T.StructType) -> None:
@@ -293,10 +295,12 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
         # the increment into nothing is the increment.
         rows = write_partitioned(delta, path, ts, cluster_by, settle=settle, derived=derived)
         return {"days": None, "inserted": rows}
-    check_same_schema(delta.drop(*settle_by), stored_schema(spark, path))
     if not copy_later:
         finish_merge(spark, path, ts, cluster_by)
+    table = spark.read.parquet(path)
+    check_same_schema(delta.drop(*settle_by), stored_schema(table))
     earlier = unfinished_merge(spark, path)
+    in_staging = _staged_days(spark, earlier) if earlier else None
     # A merge on the key needs it; a rule for rows of one id and time does not.
     left_out = [c for c in derived or {} if settle and c in delta.columns and c in derived_columns()]
     delta = delta.drop(*left_out)
@@ -311,7 +315,7 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
         if not days:
             return {"days": [], "inserted": 0}
         names = ["" if day is None else str(day) for day in days]
-        stored = read_days(spark, path).where(_in_days(names)).select(*columns)
+        stored = _current(table, earlier, in_staging).where(_in_days(names)).select(*columns)
         if settle:
             merged = stored.unionByName(delta, allowMissingColumns=True)
         else:
@@ -321,7 +325,7 @@ def upsert_by_day(spark: SparkSession, path: str, delta: DataFrame, key: str = "
     finally:
         delta.unpersist()
     if earlier and not set(earlier["days"]) <= set(names):
-        _copy_days(_staged_days(spark, earlier).where(~_in_days(names)), path, ts, cluster_by)
+        _copy_days(in_staging.where(~_in_days(names)), path, ts, cluster_by)
     _note_merge(spark, path, {"staging": staging, "days": names, "left_out": left_out})
     if copy_later:
         return {"days": days, "rows_in_touched_days": rows, "staging": staging}

@@ -139,6 +139,16 @@ def test_a_merge_that_dies_keeps_the_days_still_in_staging(spark, tmp_path, monk
     assert rows(spark.read.parquet(path)) == merged
 
 
+def test_a_merge_lists_the_folders_of_the_table_once(spark, tmp_path, monkeypatch):
+    path, opened, reader = str(tmp_path / "fact"), [], type(spark.read)
+    store.upsert_by_day(spark, path, spark.createDataFrame(FIRST, SCHEMA))
+    parquet = reader.parquet
+    monkeypatch.setattr(reader, "parquet", lambda self, *paths: (opened.append(paths[0]), parquet(self, *paths))[1])
+    store.upsert_by_day(spark, path, spark.createDataFrame(LATER, SCHEMA))
+    assert opened.count(path) == 1
+    assert rows(store.read_partitioned(spark, path)) == MERGED
+
+
 def test_a_replayed_batch_keeps_the_rows_of_earlier_ones(spark, tmp_path):
     path = str(tmp_path / "seen")
     sink = streaming.replace_rows_sink(spark, path, "id")
