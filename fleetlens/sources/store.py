@@ -123,10 +123,19 @@ def _in_days(days: list[str]) -> F.Column:
     return F.coalesce(F.col(DAY_COLUMN).cast("string"), F.lit("")).isin(days)
 
 
-def read_days(spark: SparkSession, path: str) -> DataFrame:
-    """A day-partitioned table with its day column; days of an unfinished merge come from its staging folder."""
+def read_days(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:
+    """A day-partitioned table with its day column; days of an unfinished merge come from its staging folder.
+
+    With ``days`` only these are read, and the table's folders are not even
+    listed if all of them are in staging.
+    """
     merge = unfinished_merge(spark, path)
-    return _current(spark.read.parquet(path), merge, _staged_days(spark, merge) if merge else None)
+    staged = _staged_days(spark, merge) if merge else None
+    if merge and days is not None and set(days) <= set(merge["days"]):
+        df = staged
+    else:
+        df = _current(spark.read.parquet(path), merge, staged)
+    return df if days is None else df.where(_in_days(days))
 
 
 def _current(table: DataFrame, merge: dict | None, staged: DataFrame | None) -> DataFrame:

@@ -134,9 +134,7 @@ def refresh_window_metrics(spark: SparkSession, fact_path: str, metrics_path: st
     """
     if days == [] or not store.has_data(spark, fact_path):
         return
-    fact = store.read_days(spark, fact_path)
-    if days is not None:
-        fact = fact.where(F.col(store.DAY_COLUMN).isin(days))
+    fact = store.read_days(spark, fact_path, None if days is None else [str(day) for day in days if day])
     w = F.window("measurement_at", "1 day")
     out = metrics.with_ratio(fact.groupBy("turbine_id", w.alias("w")).agg(*metrics.metric_aggregates()))
     out = out.select("turbine_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

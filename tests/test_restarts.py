@@ -99,6 +99,8 @@ def test_a_day_is_copied_once_merges_leave_it_alone(spark, tmp_path, monkeypatch
     assert copied == [[1], [3]]
     want = sorted([reading(1, "A", 1.0), reading(1, "B", 2.0), reading(2, "A", 1.0), reading(2, "B", 3.0), reading(2, "C", 4.0), reading(3, "C", 2.0)])
     assert rows(store.read_partitioned(spark, path)) == want
+    assert rows(store.read_days(spark, path, ["2026-10-02", "2026-10-03"])) == [r for r in want if r[2].day > 1]
+    assert rows(store.read_days(spark, path, ["2026-10-02"])) == [r for r in want if r[2].day == 2]
     merge(("none", "A", None, 1.0), reading(5, "A", 1.0))  # a row without a time has a day of its own
     assert copied == [[1], [3], [2]] and store.read_partitioned(spark, path).count() == len(want) + 2
     # A merge that copies at once finishes the open one first.
